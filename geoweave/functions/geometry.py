@@ -21,6 +21,15 @@ def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
+def let(value: Column, body) -> Column:
+    """Evaluate ``value`` once and pass it to ``body`` (a lambda-bound variable).
+
+    Referencing one large expression several times would otherwise copy
+    the whole subtree into the plan each time.
+    """
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
 # ---------------------------------------------------------------- structure
 
 def rings(g: Column | str) -> Column:
@@ -153,18 +162,18 @@ def centroid_xy(g: Column | str) -> Column:
                         lambda acc, t: F.struct((acc["a"] + t["c"]).alias("a"),
                                                 (acc["mx"] + t["c"] * t["sx"]).alias("mx"),
                                                 (acc["my"] + t["c"] * t["sy"]).alias("my")))
-        k = sign * F.signum(s["a"])
         # moments about the origin from moments about o: M = M_o + A * o (times 6 for 2A scaling)
-        return F.struct((k * s["a"]).alias("a"),
-                        (k * (s["mx"] + 3.0 * s["a"] * o["x"])).alias("mx"),
-                        (k * (s["my"] + 3.0 * s["a"] * o["y"])).alias("my"))
+        return let(s, lambda s: F.struct(
+            (sign * F.signum(s["a"]) * s["a"]).alias("a"),
+            (sign * F.signum(s["a"]) * (s["mx"] + 3.0 * s["a"] * o["x"])).alias("mx"),
+            (sign * F.signum(s["a"]) * (s["my"] + 3.0 * s["a"] * o["y"])).alias("my")))
 
     zero = F.struct(F.lit(0.0).alias("a"), F.lit(0.0).alias("mx"), F.lit(0.0).alias("my"))
     tot = F.aggregate(g["parts"], zero, lambda acc, p: F.aggregate(
         F.transform(p, lambda r, i: ring_moments(r, F.when(i == 0, 1.0).otherwise(-1.0))), acc,
         lambda a2, m: F.struct((a2["a"] + m["a"]).alias("a"), (a2["mx"] + m["mx"]).alias("mx"),
                                (a2["my"] + m["my"]).alias("my"))))
-    poly = F.struct((tot["mx"] / (3.0 * tot["a"])).alias("x"), (tot["my"] / (3.0 * tot["a"])).alias("y"))
+    poly = let(tot, lambda t: F.struct((t["mx"] / (3.0 * t["a"])).alias("x"), (t["my"] / (3.0 * t["a"])).alias("y")))
 
     def seg_moments(r):
         return _pairs(r, lambda a, b: F.struct(
@@ -175,7 +184,7 @@ def centroid_xy(g: Column | str) -> Column:
     ls = F.aggregate(segs, zero, lambda acc, s: F.struct(
         (acc["a"] + s["l"]).alias("a"), (acc["mx"] + s["l"] * s["x"]).alias("mx"),
         (acc["my"] + s["l"] * s["y"]).alias("my")))
-    line = F.struct((ls["mx"] / ls["a"]).alias("x"), (ls["my"] / ls["a"]).alias("y"))
+    line = let(ls, lambda t: F.struct((t["mx"] / t["a"]).alias("x"), (t["my"] / t["a"]).alias("y")))
     vs = vertices(g)
     pts = F.struct((_sum(F.transform(vs, lambda v: v["x"])) / F.size(vs)).alias("x"),
                    (_sum(F.transform(vs, lambda v: v["y"])) / F.size(vs)).alias("y"))

@@ -1,0 +1,101 @@
+"""Reference SQL (DuckDB dialect) for jobs whose result plain SQL can state.
+
+Each statement runs over the tables registered as views under their own
+names. The tests compare the Spark jobs with them.
+"""
+
+from __future__ import annotations
+
+# A usable report, one per ping_id, as the jobs define it.
+_CLEAN = """
+clean AS (
+  SELECT ping_id, arg_min(device_id, received_at) AS device_id,
+         arg_min(recorded_at, received_at) AS recorded_at, arg_min(lon, received_at) AS lon,
+         arg_min(lat, received_at) AS lat, arg_min(speed_kmh, received_at) AS speed_kmh,
+         arg_min(alt_m, received_at) AS alt_m
+  FROM gps_pings
+  WHERE lon IS NOT NULL AND lat IS NOT NULL AND lon BETWEEN -180 AND 180 AND lat BETWEEN -90 AND 90
+    AND NOT (lon = 0 AND lat = 0)
+  GROUP BY ping_id)"""
+
+PINGS_PER_DEVICE_DAY = """
+WITH per_ping AS (
+  SELECT device_id, CAST(recorded_at AS DATE) AS day, ping_id, count(*) AS n,
+         bool_or(lon IS NOT NULL AND lat IS NOT NULL AND lon BETWEEN -180 AND 180 AND lat BETWEEN -90 AND 90
+                 AND NOT (lon = 0 AND lat = 0)) AS ok,
+         min(received_at) AS first_rx, min(recorded_at) AS rec
+  FROM gps_pings GROUP BY ALL)
+SELECT device_id, day, sum(n)::BIGINT AS n_rows, count(*) FILTER (WHERE ok) AS n_clean,
+       count(*) FILTER (WHERE first_rx > rec + INTERVAL 1 HOUR) AS n_late
+FROM per_ping GROUP BY device_id, day"""
+
+BUSIEST_DEVICES = f"""
+WITH {_CLEAN},
+per AS (SELECT device_id, count(*) AS n_pings, count(DISTINCT CAST(recorded_at AS DATE)) AS n_days
+        FROM clean GROUP BY device_id)
+SELECT CAST(row_number() OVER (ORDER BY n_pings DESC, device_id) AS INTEGER) AS rank, device_id, n_pings, n_days
+FROM per ORDER BY n_pings DESC, device_id LIMIT 10"""
+
+PARCEL_VALUE_BY_LAND_USE = """
+SELECT lower(trim(land_use)) AS land_use, count(*) AS n_parcels, sum(assessed_value) AS total_value,
+       avg(assessed_value) AS mean_value
+FROM land_parcels GROUP BY 1"""
+
+_TILE12 = """
+WITH {clean},
+t AS (SELECT *, CAST(least(greatest(floor((lon + 180) / 360 * 4096), 0), 4095) AS INTEGER) AS tile_x,
+             CAST(least(greatest(floor((1 - ln(tan(radians(least(greatest(lat, -85.05112878), 85.05112878)))
+                  + 1 / cos(radians(least(greatest(lat, -85.05112878), 85.05112878)))) / pi()) / 2 * 4096), 0), 4095)
+                  AS INTEGER) AS tile_y
+      FROM clean)"""
+
+TILE_XY_COUNTS = _TILE12.format(clean=_CLEAN) + """
+SELECT tile_x, tile_y, count(*) AS n_pings, count(DISTINCT device_id) AS n_devices FROM t GROUP BY ALL"""
+
+SWAPPED_PING_REPAIR = f"""
+WITH {_CLEAN}
+SELECT ping_id, device_id, lat AS lon, lon AS lat FROM clean
+WHERE NOT (lon BETWEEN 5 AND 9 AND lat BETWEEN 45 AND 48) AND (lat BETWEEN 5 AND 9 AND lon BETWEEN 45 AND 48)"""
+
+PING_POINTS_3D = f"""
+WITH {_CLEAN}
+SELECT ping_id, lon AS x, lat * cos(pi() / 2) - alt_m * sin(pi() / 2) AS y,
+       lat * sin(pi() / 2) + alt_m * cos(pi() / 2) AS z
+FROM clean WHERE alt_m IS NOT NULL"""
+
+_SITES = """
+s AS (SELECT site_id, lon, lat FROM service_sites WHERE lon IS NOT NULL AND lat IS NOT NULL)"""
+
+SITE_DISTANCE_HAVERSINE = f"""
+WITH {_SITES}
+SELECT x.site_id AS id_x, y.site_id AS id_y,
+       2 * 6371000 * asin(sqrt(least(1, pow(sin(radians(y.lat - x.lat) / 2), 2)
+         + cos(radians(x.lat)) * cos(radians(y.lat)) * pow(sin(radians(y.lon - x.lon) / 2), 2)))) AS distance_m
+FROM s x, s y"""
+
+SITE_DISTANCE_PLANAR = f"""
+WITH {_SITES}, m AS (SELECT site_id, 6378137 * radians(lon) AS x,
+                            6378137 * ln(tan(pi() / 4 + radians(lat) / 2)) AS y FROM s)
+SELECT a.site_id AS id_x, b.site_id AS id_y, sqrt(pow(b.x - a.x, 2) + pow(b.y - a.y, 2)) AS distance
+FROM m a, m b"""
+
+SITE_BEARINGS = f"""
+WITH {_SITES}
+SELECT x.site_id AS id_x, y.site_id AS id_y,
+       CASE WHEN x.lon = y.lon AND x.lat = y.lat THEN NULL
+            ELSE degrees(CASE WHEN atan2(y.lon - x.lon, y.lat - x.lat) < 0
+                              THEN atan2(y.lon - x.lon, y.lat - x.lat) + 2 * pi()
+                              ELSE atan2(y.lon - x.lon, y.lat - x.lat) END) END AS bearing_deg
+FROM s x, s y"""
+
+ORACLES = {
+    "pings_per_device_day": PINGS_PER_DEVICE_DAY,
+    "busiest_devices": BUSIEST_DEVICES,
+    "parcel_value_by_land_use": PARCEL_VALUE_BY_LAND_USE,
+    "tile_xy_counts": TILE_XY_COUNTS,
+    "swapped_ping_repair": SWAPPED_PING_REPAIR,
+    "ping_points_3d": PING_POINTS_3D,
+    "site_distance_haversine": SITE_DISTANCE_HAVERSINE,
+    "site_distance_planar": SITE_DISTANCE_PLANAR,
+    "site_bearings": SITE_BEARINGS,
+}

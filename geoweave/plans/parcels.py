@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from geoweave.functions import geometry as G
 from geoweave.layer import make_geometry, rectangle, tag
 from geoweave.plans import tables as tb
-from geoweave.sources.codec import as_geojson, as_hexwkb, as_wkb, as_wkt
+from geoweave.sources.codec import as_geojson, as_hexwkb, as_wkt, encode_wkb
 
 
 def _present(df: DataFrame, g: str = "geom") -> DataFrame:
@@ -41,9 +41,9 @@ def parcel_envelopes(spark: SparkSession, folder: str) -> DataFrame:
     """Axis-aligned bounding rectangle of every non-empty parcel."""
     p = G.with_bbox(_present(tb.parcels(spark, folder).select("parcel_id", "geom")))
     rect = rectangle(F.col("xmin"), F.col("ymin"), F.col("xmax"), F.col("ymax"))
-    return p.select("parcel_id", "xmin", "ymin", "xmax", "ymax",
+    return encode_wkb(p.select("parcel_id", "xmin", "ymin", "xmax", "ymax",
                     ((F.col("xmax") - F.col("xmin")) * (F.col("ymax") - F.col("ymin"))).alias("envelope_m2"),
-                    as_wkb(rect).alias("geom"))
+                    rect.alias("geom")), "geom")
 
 
 def layer_bounds(df: DataFrame, g: str = "geom") -> DataFrame:
@@ -59,14 +59,14 @@ def parcel_envelope_layer(spark: SparkSession, folder: str) -> DataFrame:
     rect = rectangle(F.col("xmin"), F.col("ymin"), F.col("xmax"), F.col("ymax"))
     out = b.select("xmin", "ymin", "xmax", "ymax",
                    ((F.col("xmax") - F.col("xmin")) * (F.col("ymax") - F.col("ymin"))).alias("area_m2"),
-                   as_wkb(rect).alias("geometry"))
-    return out
+                   rect.alias("geometry"))
+    return encode_wkb(out, "geometry")
 
 
 def _moved(df: DataFrame, moved, names=("xmin", "ymin", "xmax", "ymax")) -> DataFrame:
     m = df.where(F.col("geom").isNotNull()).select("parcel_id", moved.alias("g"))
-    return m.select("parcel_id", G.xmin("g").alias(names[0]), G.ymin("g").alias(names[1]),
-                    G.xmax("g").alias(names[2]), G.ymax("g").alias(names[3]), as_wkb("g").alias("geom"))
+    return encode_wkb(m.select("parcel_id", G.xmin("g").alias(names[0]), G.ymin("g").alias(names[1]),
+                    G.xmax("g").alias(names[2]), G.ymax("g").alias(names[3]), F.col("g").alias("geom")), "geom")
 
 
 def parcel_shift(spark: SparkSession, folder: str, dx: float = 12.5, dy: float = -7.25) -> DataFrame:
@@ -96,8 +96,8 @@ def parcel_promote_multi(spark: SparkSession, folder: str) -> DataFrame:
     """Every parcel stored as a MULTIPOLYGON so the layer has one kind."""
     p = tb.parcels(spark, folder).where(F.col("geom").isNotNull()).select("parcel_id", "geom")
     m = p.select("parcel_id", G.promote_multi("geom").alias("g"))
-    return m.select("parcel_id", G.geometry_type("g").alias("geometry_type"),
-                    G.ngeometries("g").alias("ngeometries"), as_wkb("g").alias("geom"))
+    return encode_wkb(m.select("parcel_id", G.geometry_type("g").alias("geometry_type"),
+                    G.ngeometries("g").alias("ngeometries"), F.col("g").alias("geom")), "geom")
 
 
 def parcel_parts(spark: SparkSession, folder: str) -> DataFrame:
@@ -106,8 +106,8 @@ def parcel_parts(spark: SparkSession, folder: str) -> DataFrame:
     e = p.select("parcel_id", "land_use", F.explode(F.col("geom")["parts"]).alias("part"))
     g = make_geometry(3, F.array(F.col("part")))
     e = e.withColumn("g", g)
-    return e.select("parcel_id", "land_use", G.area("g").alias("part_m2"), G.npoints("g").alias("npoints"),
-                    as_wkb("g").alias("geom"))
+    return encode_wkb(e.select("parcel_id", "land_use", G.area("g").alias("part_m2"), G.npoints("g").alias("npoints"),
+                    F.col("g").alias("geom")), "geom")
 
 
 def parcel_vertex_dedupe(spark: SparkSession, folder: str) -> DataFrame:
@@ -115,7 +115,7 @@ def parcel_vertex_dedupe(spark: SparkSession, folder: str) -> DataFrame:
     p = tb.parcels(spark, folder).where(F.col("geom").isNotNull()).select("parcel_id", "geom")
     d = p.select("parcel_id", G.npoints("geom").alias("npoints_before"),
                  G.remove_repeated_points("geom", 0.0).alias("g"))
-    return d.select("parcel_id", "npoints_before", G.npoints("g").alias("npoints_after"), as_wkb("g").alias("geom"))
+    return encode_wkb(d.select("parcel_id", "npoints_before", G.npoints("g").alias("npoints_after"), F.col("g").alias("geom")), "geom")
 
 
 def parcel_wkt_export(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,7 +17,7 @@ from geoweave.functions import tiles as TL
 from geoweave.layer import point, tag
 from geoweave.operators.join import points_in_polygons
 from geoweave.plans import tables as tb
-from geoweave.sources.codec import as_wkb
+from geoweave.sources.codec import encode_wkb
 
 
 # ---------------------------------------------------------------- counts
@@ -62,7 +62,7 @@ def swapped_ping_repair(spark: SparkSession, folder: str, box=(5.0, 45.0, 9.0, 4
 
     sw = p.where(~inside(F.col("lon"), F.col("lat")) & inside(F.col("lat"), F.col("lon")))
     out = sw.select("ping_id", "device_id", F.col("lat").alias("lon"), F.col("lon").alias("lat"))
-    return out.withColumn("geom", as_wkb(point(F.col("lon"), F.col("lat"))))
+    return encode_wkb(out.withColumn("geom", point(F.col("lon"), F.col("lat"))), "geom")
 
 
 def ping_points_3d(spark: SparkSession, folder: str, angle_deg: float = 90.0) -> DataFrame:
@@ -72,7 +72,7 @@ def ping_points_3d(spark: SparkSession, folder: str, angle_deg: float = 90.0) ->
     c, s = math.cos(t), math.sin(t)
     x, y, z = F.col("lon"), F.col("lat"), F.col("alt_m")
     out = p.select("ping_id", x.alias("x"), (y * c - z * s).alias("y"), (y * s + z * c).alias("z"))
-    return out.withColumn("geom", as_wkb(point(F.col("x"), F.col("y"), F.col("z"))))
+    return encode_wkb(out.withColumn("geom", point(F.col("x"), F.col("y"), F.col("z"))), "geom")
 
 
 # ---------------------------------------------------------------- areas
@@ -161,7 +161,7 @@ def tile_footprints(spark: SparkSession, folder: str, level: int = 12) -> DataFr
     out = agg.select(TL.quadkey(F.col("tile_x"), F.col("tile_y"), level).alias("quadkey"),
                      *[v.alias(k) for k, v in b.items()], "n_pings")
     g = rectangle(F.col("west"), F.col("south"), F.col("east"), F.col("north"))
-    return out.select("quadkey", "west", "south", "east", "north", "n_pings", as_wkb(g).alias("geom"))
+    return encode_wkb(out.select("quadkey", "west", "south", "east", "north", "n_pings", g.alias("geom")), "geom")
 
 
 def tile_speed_raster(spark: SparkSession, folder: str, level: int = 10) -> DataFrame:
@@ -219,8 +219,8 @@ def device_tracks(spark: SparkSession, folder: str) -> DataFrame:
         F.max("recorded_at").alias("end_at"), F.coalesce(F.sum("seg"), F.lit(0.0)).alias("planar_length"),
         F.array_sort(F.collect_list(F.struct("recorded_at", "ping_id", "lon", "lat"))).alias("pts"))
     line = make_geometry(2, F.array(F.array(F.transform("pts", lambda p: vertex(p["lon"], p["lat"])))))
-    return agg.select("device_id", "day", "n_points", "start_at", "end_at", "planar_length",
-                      as_wkb(line).alias("geom"))
+    return encode_wkb(agg.select("device_id", "day", "n_points", "start_at", "end_at", "planar_length",
+                      line.alias("geom")), "geom")
 
 
 # ---------------------------------------------------------------- ingest

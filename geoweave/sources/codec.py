@@ -444,14 +444,20 @@ def _to_geojson_udf(col: pa.Array) -> pa.Array:
                     pa.string())
 
 
+# Decoding is marked non-deterministic so the optimizer never copies the call
+# into a pushed-down filter: each value is decoded exactly once.
+_from_wkb_once = _from_wkb_udf.asNondeterministic()
+_from_wkt_once = _from_wkt_udf.asNondeterministic()
+
+
 def from_wkb(col: Column | str) -> Column:
     """WKB (ISO or EWKB, either byte order) to the geometry struct; bad bytes give NULL."""
-    return _from_wkb_udf(F.col(col) if isinstance(col, str) else col)
+    return _from_wkb_once(F.col(col) if isinstance(col, str) else col)
 
 
 def from_wkt(col: Column | str) -> Column:
     """WKT to the geometry struct; text that does not parse gives NULL."""
-    return _from_wkt_udf(F.col(col) if isinstance(col, str) else col)
+    return _from_wkt_once(F.col(col) if isinstance(col, str) else col)
 
 
 def wkt_problem(col: Column | str) -> Column:
@@ -476,3 +482,33 @@ def as_hexwkb(col: Column | str) -> Column:
 def as_geojson(col: Column | str) -> Column:
     """Geometry struct to a GeoJSON geometry object as text."""
     return _to_geojson_udf(F.col(col) if isinstance(col, str) else col)
+
+
+def _encode_batches(cols: list[str], encoder):
+    def run(batches):
+        for b in batches:
+            arrays, names = [], []
+            for name in b.schema.names:
+                a = b.column(name)
+                if name in cols:
+                    a = encoder(a)
+                arrays.append(a)
+                names.append(name)
+            yield pa.RecordBatch.from_arrays(arrays, names=names)
+    return run
+
+
+def _wkb_array(a):
+    return pa.array([None if g is None else _wkb_bytes(g) for g in _iter_geoms(a)], pa.binary())
+
+
+def encode_wkb(df, *cols: str):
+    """Replace geometry struct columns of ``df`` by WKB, in one Arrow pass per partition.
+
+    Encoding runs as its own plan node, so the expressions that build the
+    geometries are evaluated once by Spark before the batch is handed over.
+    """
+    cols = list(cols) or ["geom"]
+    schema = T.StructType([T.StructField(f.name, T.BinaryType(), True, f.metadata) if f.name in cols else f
+                           for f in df.schema.fields])
+    return df.mapInArrow(_encode_batches(cols, _wkb_array), schema)
