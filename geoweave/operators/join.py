@@ -90,18 +90,16 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
 
 def box_pairs(left: DataFrame, right: DataFrame, *, cell: float | None = None,
               lbox=("xmin", "ymin", "xmax", "ymax"), rbox=("xmin", "ymin", "xmax", "ymax"),
-              broadcast_right: bool = True, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-              how: str = "inner") -> DataFrame:
+              broadcast_right: bool = True, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """All (left, right) row pairs whose closed boxes share a point, each exactly once.
 
     Column names of the two sides must not clash. Rows with a NULL box take
-    no part (they are kept unmatched by ``how='left'``).
+    no part. Callers needing unmatched rows join the pairs back on a key.
     """
     lx0, ly0, lx1, ly1 = (F.col(c) for c in lbox)
     rx0, ry0, rx1, ry1 = (F.col(c) for c in rbox)
     if cell is None:
         cell = auto_cell_size(right, *rbox)
-    lcells = left.withColumn("_lc", F.explode_outer(cells(lx0, ly0, lx1, ly1, cell)))
     rsel = right.where(rx0.isNotNull() & ry0.isNotNull()) \
         .withColumn("_rc", F.explode(cells(rx0, ry0, rx1, ry1, cell)))
     if broadcast_right:
@@ -110,10 +108,8 @@ def box_pairs(left: DataFrame, right: DataFrame, *, cell: float | None = None,
     ref_x, ref_y = F.greatest(lx0, rx0), F.greatest(ly0, ry0)
     once = (F.floor(ref_x / cell) == F.col("_lc.cx")) & (F.floor(ref_y / cell) == F.col("_lc.cy"))
     cond = ((F.col("_lc.cx") == F.col("_rc.cx")) & (F.col("_lc.cy") == F.col("_rc.cy")) & overlap & once)
-    if how == "inner":
-        return left.withColumn("_lc", F.explode(cells(lx0, ly0, lx1, ly1, cell))) \
-            .join(rsel, cond, "inner").drop("_lc", "_rc")
-    return lcells.join(rsel, cond, how).drop("_lc", "_rc")
+    return left.withColumn("_lc", F.explode(cells(lx0, ly0, lx1, ly1, cell))) \
+        .join(rsel, cond, "inner").drop("_lc", "_rc")
 
 
 def points_in_polygons(points: DataFrame, polygons: DataFrame, *, x: str, y: str,

@@ -9,14 +9,11 @@ from __future__ import annotations
 # A usable report, one per ping_id, as the jobs define it.
 _CLEAN = """
 clean AS (
-  SELECT ping_id, arg_min(device_id, received_at) AS device_id,
-         arg_min(recorded_at, received_at) AS recorded_at, arg_min(lon, received_at) AS lon,
-         arg_min(lat, received_at) AS lat, arg_min(speed_kmh, received_at) AS speed_kmh,
-         arg_min(alt_m, received_at) AS alt_m
+  SELECT ping_id, device_id, recorded_at, lon, lat, speed_kmh, alt_m
   FROM gps_pings
   WHERE lon IS NOT NULL AND lat IS NOT NULL AND lon BETWEEN -180 AND 180 AND lat BETWEEN -90 AND 90
     AND NOT (lon = 0 AND lat = 0)
-  GROUP BY ping_id)"""
+  QUALIFY row_number() OVER (PARTITION BY ping_id ORDER BY received_at) = 1)"""
 
 PINGS_PER_DEVICE_DAY = """
 WITH per_ping AS (
