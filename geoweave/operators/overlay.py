@@ -66,13 +66,42 @@ def _union_group(key_cols: list[str]):
     return run
 
 
-def dissolve(df: DataFrame, by: list[str], geom: str = "geom") -> DataFrame:
-    """One unioned geometry per group of ``by`` (inner boundaries removed); other columns dropped."""
+def dissolve(df: DataFrame, by: list[str], geom: str = "geom", cell: float | None = None) -> DataFrame:
+    """One unioned geometry per group of ``by`` (inner boundaries removed); other columns dropped.
+
+    The union runs in two rounds so no single task receives a whole large
+    group: shapes are first unioned per (group, grid cell of their box
+    centre), which removes most inner boundaries close to where they occur,
+    and only those partial outlines are unioned per group in the second round.
+    """
     key_fields = [df.schema[k] for k in by]
     schema = T.StructType([T.StructField(f.name, f.dataType) for f in key_fields]
                           + [T.StructField("geom", GEOMETRY)])
     src = df.select(*by, F.col(geom).alias("_g")).where(F.col("_g").isNotNull())
-    if not by:
+    keys = list(by)
+    if not keys:
         src = src.withColumn("_all", F.lit(1))
-        return src.groupBy("_all").applyInArrow(_union_group([]), schema)
-    return src.groupBy(*by).applyInArrow(_union_group(by), schema)
+        keys = ["_all"]
+    boxed = with_box(src, "_g", "_b")
+    if cell is None:
+        from geoweave.operators.join import auto_cell_size
+        cell = auto_cell_size(boxed, "_bxmin", "_bymin", "_bxmax", "_bymax") * 8.0
+    boxed = boxed.withColumns({
+        "_cx": F.floor((F.col("_bxmin") + F.col("_bxmax")) / 2 / cell),
+        "_cy": F.floor((F.col("_bymin") + F.col("_bymax")) / 2 / cell)})
+    stage1_schema = T.StructType(schema.fields[:-1] + [T.StructField("_cx", T.LongType()),
+                                                       T.StructField("_cy", T.LongType()),
+                                                       T.StructField("geom", GEOMETRY)]) if by else None
+    if by:
+        part = boxed.select(*keys, "_cx", "_cy", "_g").groupBy(*keys, "_cx", "_cy") \
+            .applyInArrow(_union_group(keys + ["_cx", "_cy"]), stage1_schema)
+    else:
+        s1 = T.StructType([T.StructField("_all", T.IntegerType()), T.StructField("_cx", T.LongType()),
+                           T.StructField("_cy", T.LongType()), T.StructField("geom", GEOMETRY)])
+        part = boxed.select("_all", "_cx", "_cy", "_g").groupBy("_all", "_cx", "_cy") \
+            .applyInArrow(_union_group(["_all", "_cx", "_cy"]), s1)
+    part = part.select(*keys, F.col("geom").alias("_g"))
+    if by:
+        return part.groupBy(*keys).applyInArrow(_union_group(keys), schema)
+    out_schema = T.StructType([T.StructField("_all", T.IntegerType()), T.StructField("geom", GEOMETRY)])
+    return part.groupBy("_all").applyInArrow(_union_group(["_all"]), out_schema).drop("_all")
