@@ -7,13 +7,16 @@ again only for geometry output columns.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from geoweave.functions import geometry as G
-from geoweave.layer import make_geometry, rectangle, tag
+from geoweave.layer import crs_of, make_geometry, point, rectangle, tag
+from geoweave.operators import topology as TP
 from geoweave.plans import tables as tb
+from geoweave.session import scratch_dir
 from geoweave.sources.codec import as_geojson, as_hexwkb, as_wkt, encode_wkb
+from geoweave.sources.geoparquet_sink import write_geoparquet
 
 
 def _present(df: DataFrame, g: str = "geom") -> DataFrame:
@@ -131,3 +134,145 @@ def parcel_value_by_land_use(spark: SparkSession, folder: str) -> DataFrame:
     return p.groupBy(F.lower(F.trim("land_use")).alias("land_use")).agg(
         F.count("*").alias("n_parcels"), F.sum("assessed_value").alias("total_value"),
         F.avg("assessed_value").alias("mean_value"))
+
+
+# ---------------------------------------------------------------- regions, outlines, rankings
+
+def parcel_label_points(spark: SparkSession, folder: str) -> DataFrame:
+    """Centre of mass of each parcel's even-odd region and a point guaranteed inside it."""
+    p = _present(tb.parcels(spark, folder).select("parcel_id", "geom"))
+    r = p.select("parcel_id", TP.region(F.col("geom")).alias("r"))
+    out = r.select("parcel_id", F.col("r.cx").alias("cx"), F.col("r.cy").alias("cy"),
+                   F.col("r.sx").alias("sx"), F.col("r.sy").alias("sy"))
+    return encode_wkb(out.withColumn("geom", point(F.col("sx"), F.col("sy"))), "geom")
+
+
+def _single_polygons(spark, folder):
+    return _present(tb.parcels(spark, folder).select("parcel_id", "geom"))
+
+
+def parcel_outline_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Parcels the outline job sets aside: multi-part shapes, with the reason."""
+    p = _single_polygons(spark, folder)
+    return p.where(F.col("geom")["kind"] != 3).select("parcel_id", F.lit("multipolygon").alias("reason"))
+
+
+def parcel_outlines(spark: SparkSession, folder: str) -> DataFrame:
+    """Boundary linework (all rings) and exterior ring of every single-polygon parcel."""
+    p = _single_polygons(spark, folder).where(F.col("geom")["kind"] == 3)
+    rs = F.col("geom")["parts"][0]
+    lines = F.transform(rs, lambda r: F.array(r))
+    boundary = F.when(F.size(rs) > 1, make_geometry(5, lines)).otherwise(make_geometry(2, lines))
+    exterior = make_geometry(2, F.array(F.array(rs[0])))
+    out = p.select("parcel_id", (F.size(rs) - 1).cast("int").alias("n_holes"),
+                   G.perimeter("geom").alias("boundary_m"), G.line_length(rs[0]).alias("exterior_m"),
+                   boundary.alias("boundary"), exterior.alias("exterior"))
+    return encode_wkb(out, "boundary", "exterior")
+
+
+def largest_parcels_per_claimed_area(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
+    """The ``k`` largest parcels (even-odd region area) per claimed area code, ties by parcel_id.
+
+    ``row_number() <= k`` lets Spark keep a partial top-k per group in each
+    map task before the shuffle, so a very large group ships only k rows per task.
+    """
+    p = _present(tb.parcels(spark, folder).select("parcel_id", "area_code_claimed", "geom")) \
+        .where(F.col("area_code_claimed").isNotNull())
+    a = p.select("area_code_claimed", "parcel_id", TP.region(F.col("geom"))["area"].alias("area_m2"))
+    w = Window.partitionBy("area_code_claimed").orderBy(F.col("area_m2").desc(), F.col("parcel_id").asc())
+    return a.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k) \
+        .select("area_code_claimed", "rank", "parcel_id", "area_m2")
+
+
+def parcel_oriented_boxes(spark: SparkSession, folder: str) -> DataFrame:
+    """Least-area rectangle at any rotation enclosing each parcel."""
+    p = _present(tb.parcels(spark, folder).select("parcel_id", "geom"))
+    b = p.select("parcel_id", TP.min_rotated_rectangle(F.col("geom")).alias("g"))
+    return encode_wkb(b.select("parcel_id", G.area("g").alias("box_m2"), F.col("g").alias("geom")), "geom")
+
+
+def parcel_clearance(spark: SparkSession, folder: str) -> DataFrame:
+    """Centre and radius of the largest disc inside each parcel (to 1/1000 of its box)."""
+    p = _present(tb.parcels(spark, folder).select("parcel_id", "geom"))
+    c = p.select("parcel_id", TP.max_inscribed_circle(F.col("geom")).alias("c"))
+    out = c.select("parcel_id", F.col("c.radius").alias("geom_radius"), point(F.col("c.x"), F.col("c.y")).alias("geom"))
+    return encode_wkb(out, "geom")
+
+
+def parcels_combined_by_claimed_area(spark: SparkSession, folder: str, salt: int = 64) -> DataFrame:
+    """One MULTIPOLYGON per claimed area code holding every member polygon, boundaries kept.
+
+    Counts and areas are ordinary aggregates. Polygons are gathered in two
+    rounds, first per (group, salt) and then per group, so the work of a very
+    large group is spread before its single output row is assembled.
+    """
+    p = _present(tb.parcels(spark, folder).select("parcel_id", "area_code_claimed", "geom"))
+    p = p.select("area_code_claimed", F.col("geom")["parts"].alias("parts"),
+                 G.npoints("geom").alias("npts"), TP.region(F.col("geom"))["area"].alias("m2"),
+                 F.pmod(F.xxhash64("parcel_id"), F.lit(salt)).alias("_s"))
+    first = p.groupBy("area_code_claimed", "_s").agg(
+        F.count("*").alias("n"), F.sum(F.size("parts")).alias("np"), F.sum("npts").alias("nv"),
+        F.sum("m2").alias("m2"), F.flatten(F.collect_list("parts")).alias("parts"))
+    out = first.groupBy("area_code_claimed").agg(
+        F.sum("n").alias("n_parcels"), F.sum("np").cast("bigint").alias("n_parts"),
+        F.sum("nv").cast("bigint").alias("n_points"), F.sum("m2").alias("total_m2"),
+        F.flatten(F.collect_list("parts")).alias("parts"))
+    return encode_wkb(out.select("area_code_claimed", "n_parcels", "n_parts", "n_points", "total_m2",
+                                 make_geometry(6, F.col("parts")).alias("geom")), "geom")
+
+
+# ---------------------------------------------------------------- validity, repair and ingest
+
+def parcel_quality_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """OGC validity, simplicity and emptiness of every parcel shape (NULL flags for NULL shapes)."""
+    p = tb.parcels(spark, folder).select("parcel_id", "geom")
+    g = F.col("geom")
+    return p.select("parcel_id", TP.is_valid(g).alias("is_valid"), TP.is_simple(g).alias("is_simple"),
+                    G.is_empty(g).alias("is_empty"))
+
+
+def parcel_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """Every non-null parcel made valid without changing the region its rings enclose."""
+    p = tb.parcels(spark, folder).where(F.col("geom").isNotNull()).select("parcel_id", "geom")
+    fixed = p.select("parcel_id", TP.make_valid(F.col("geom")).alias("g"))
+    out = fixed.select("parcel_id", F.size(F.col("g")["parts"]).cast("int").alias("n_parts"),
+                       G.area("g").alias("area_m2"), TP.is_valid(F.col("g")).alias("is_valid"),
+                       F.col("g").alias("geom"))
+    return encode_wkb(out, "geom")
+
+
+def parcel_quarantine(df: DataFrame) -> DataFrame:
+    """Snapshot rows without a usable shape, with the reason."""
+    g = F.col("geom")
+    reason = F.when(g.isNull(), "null geometry").when(F.size(g["parts"]) == 0, "empty geometry")
+    return df.withColumn("reason", reason).where(F.col("reason").isNotNull())
+
+
+def parcel_layer(df: DataFrame) -> DataFrame:
+    """Snapshot rows with a shape, repaired to valid polygons, with validity before repair and measures."""
+    g = F.col("geom")
+    ok = _present(df).withColumn("was_valid", TP.is_valid(g)).withColumn("g", TP.make_valid(g))
+    return ok.select("parcel_id", "cadastral_ref", F.lower(F.trim("land_use")).alias("land_use"),
+                     "assessed_value", "area_code_claimed", "valid_from", "was_valid",
+                     G.area("g").alias("area_m2"), G.perimeter("g").alias("perimeter_m"),
+                     F.size(F.col("g")["parts"]).cast("int").alias("n_parts"), F.col("g").alias("geom"))
+
+
+def ingest_parcels(spark: SparkSession, folder: str, layer_path: str, quarantine_path: str,
+                   overwrite: bool = False) -> DataFrame:
+    """Write the repaired parcel layer (GeoParquet, CRS from the source file) and its quarantine.
+
+    Returns the layer as read back from ``layer_path``.
+    """
+    src = tb.parcels(spark, folder)
+    crs = crs_of(src, "geom")
+    write_geoparquet(encode_wkb(parcel_layer(src), "geom"), layer_path, crs=crs, overwrite=overwrite)
+    parcel_quarantine(src).drop("geom").write.mode("overwrite" if overwrite else "errorifexists") \
+        .parquet(quarantine_path)
+    return spark.read.parquet(layer_path)
+
+
+def parcel_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """The cadastral snapshot as a valid polygon layer with areas; missing shapes set aside."""
+    base = scratch_dir(spark, "parcel-ingest")
+    return ingest_parcels(spark, folder, f"{base}/layer", f"{base}/quarantine")
