@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from geoweave.functions import geometry as G
 from geoweave.functions import lines as LN
 from geoweave.layer import make_geometry, tag, vertex
+from geoweave.operators import topology as TP
+from geoweave.operators.graph import connected_components
+from geoweave.operators.join import box_pairs
 from geoweave.plans import tables as tb
 from geoweave.sources.codec import encode_wkb, wkt_problem
 
@@ -128,3 +131,123 @@ def closed_roads_to_polygons(spark: SparkSession, folder: str) -> DataFrame:
     ring = F.transform("line", lambda v: vertex(v["x"], v["y"]))
     poly = make_geometry(3, F.array(F.array(ring)))
     return encode_wkb(r.select("road_id", G.area(poly).alias("area_m2"), poly.alias("geom")), "geom")
+
+
+# ---------------------------------------------------------------- audits and edits
+
+def road_closure_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each link is closed, simple, a ring, or empty (NULL flags for unparseable text)."""
+    r = tb.roads(spark, folder).select("road_id", "geom")
+    g = F.col("geom")
+    closed = F.when(F.size(g["parts"]) == 0, False).otherwise(
+        F.forall(G.rings(g), lambda ln: G.is_closed_ring(ln)))
+    simple = TP.is_simple(g)
+    ring = closed & simple & (g["kind"] == 2)
+    return r.select("road_id", F.when(g.isNotNull(), closed).alias("is_closed"), simple.alias("is_simple"),
+                    F.when(g.isNotNull(), ring).alias("is_ring"), G.is_empty(g).alias("is_empty"))
+
+
+def road_simplify(spark: SparkSession, folder: str, tolerance: float = 10.0) -> DataFrame:
+    """Douglas-Peucker generalisation of every part (ends kept, M carried by kept vertices)."""
+    r = _parsed(spark, folder).select("road_id", "geom")
+    s = r.select("road_id", G.npoints("geom").cast("int").alias("n_points_before"),
+                 TP.simplify(F.col("geom"), tolerance).alias("g"))
+    return encode_wkb(s.select("road_id", "n_points_before", G.npoints("g").cast("int").alias("n_points_after"),
+                               F.col("g").alias("geom")), "geom")
+
+
+# ---------------------------------------------------------------- roads against areas
+
+def _road_area_pairs(spark, folder) -> DataFrame:
+    """(road, area) pairs whose boxes meet, with the line inside length and crossing flag."""
+    r = _parsed(spark, folder).select("road_id", F.lower(F.trim("road_class")).alias("road_class"),
+                                      F.col("geom").alias("line"))
+    r = G.with_bbox(r, "line", "r_")
+    a = tb.areas(spark, folder).select("area_id", G.to_web_mercator("geom").alias("poly"))
+    a = G.with_bbox(a, "poly", "a_")
+    pairs = box_pairs(r, a, lbox=("r_xmin", "r_ymin", "r_xmax", "r_ymax"),
+                      rbox=("a_xmin", "a_ymin", "a_xmax", "a_ymax"))
+    return pairs.select("road_id", "road_class", "area_id",
+                        TP.line_in_polygon(F.col("line"), F.col("poly")).alias("lp"))
+
+
+def road_length_by_area(spark: SparkSession, folder: str) -> DataFrame:
+    """Planar road length inside each area (closed polygon), per normalised road class."""
+    p = _road_area_pairs(spark, folder).where(F.col("lp.inside") > 0)
+    return p.groupBy("area_id", "road_class").agg(F.sum("lp.inside").alias("length_m"),
+                                                  F.countDistinct("road_id").alias("n_roads"))
+
+
+def roads_crossing_area_edges(spark: SparkSession, folder: str) -> DataFrame:
+    """(road, area) pairs where the line runs partly inside the area's interior and partly outside."""
+    p = _road_area_pairs(spark, folder).where(F.col("lp.crosses"))
+    return p.select("road_id", "area_id", F.col("lp.inside").alias("length_inside"))
+
+
+# ---------------------------------------------------------------- network
+
+def endpoint_key(v) -> F.Column:
+    """Graph node id of a line end (X and Y exactly, M ignored): a negative 62-bit hash."""
+    return -(F.pmod(F.xxhash64(v["x"], v["y"]), F.lit(1 << 62)) + 1)
+
+
+def road_network_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Connected parts of the network, links joining at shared endpoints.
+
+    Links and their end points form a bipartite graph (a link is linked to
+    its ends, never to every other link at a junction), whose components
+    come from ``graph.connected_components``.
+    """
+    r = _parsed(spark, folder).select("road_id", "geom", G.length("geom").alias("len"))
+    ends = r.select("road_id", F.explode(F.transform(G.rings("geom"), lambda ln: F.array(
+        F.element_at(ln, 1), F.element_at(ln, -1)))).alias("pair")).select("road_id", F.explode("pair").alias("v"))
+    ends = ends.select("road_id", F.col("v.x").alias("x"), F.col("v.y").alias("y"),
+                       endpoint_key(F.col("v")).alias("node"))
+    check = ends.agg(F.countDistinct("x", "y").alias("a"), F.countDistinct("node").alias("b")).first()
+    if check["a"] != check["b"]:
+        raise RuntimeError("endpoint key collision; use exact endpoint ids")
+    edges = ends.select(F.col("road_id").alias("src"), F.col("node").alias("dst")).distinct()
+    comp = connected_components(edges).where(F.col("node") >= 0).withColumnRenamed("node", "road_id")
+    comp = comp.join(r.select("road_id", "len"), "road_id")
+    stats = comp.groupBy("component").agg(F.min("road_id").alias("component_id"),
+                                          F.count("*").alias("component_size"), F.sum("len").alias("component_length_m"))
+    return comp.join(stats, "component").select("road_id", "component_id", "component_size", "component_length_m")
+
+
+def road_sites_default(spark: SparkSession, folder: str) -> int:
+    """The smallest road_id holding a parseable single LINESTRING."""
+    row = _single_lines(spark, folder).agg(F.min("road_id").alias("r")).first()
+    if row is None or row["r"] is None:
+        raise ValueError("no LINESTRING road link to locate sites on")
+    return int(row["r"])
+
+
+def sites_on_road(spark: SparkSession, folder: str, road_id: int | None = None) -> DataFrame:
+    """Fraction of one road link's length at the point nearest each located service site.
+
+    The chosen link must match exactly one LINESTRING row; it is joined to
+    the sites as a one-row broadcast constant.
+    """
+    if road_id is None:
+        road_id = road_sites_default(spark, folder)
+    road = _single_lines(spark, folder).where(F.col("road_id") == road_id)
+    n = road.count()
+    if n != 1:
+        raise ValueError(f"road_id {road_id} matches {n} LINESTRING rows, expected exactly one")
+    road = F.broadcast(road.select(LN.segments(F.col("line")).alias("segs")))
+    s = tb.sites(spark, folder).where(F.col("lon").isNotNull() & F.col("lat").isNotNull())
+    x, y = G.lonlat_to_mercator_xy(F.col("lon"), F.col("lat"))
+    s = s.select("site_id", x.alias("px"), y.alias("py")).crossJoin(road)
+    px, py = F.col("px"), F.col("py")
+
+    def proj(sg):
+        dx, dy = sg["bx"] - sg["ax"], sg["by"] - sg["ay"]
+        ll = dx * dx + dy * dy
+        t = F.when(ll == 0, 0.0).otherwise(F.least(F.greatest(((px - sg["ax"]) * dx + (py - sg["ay"]) * dy) / ll,
+                                                               F.lit(0.0)), F.lit(1.0)))
+        d = F.hypot(px - (sg["ax"] + t * dx), py - (sg["ay"] + t * dy))
+        return F.struct(d.alias("d"), (sg["end"] - sg["len"] + t * sg["len"]).alias("at"))
+
+    best = F.array_min(F.transform("segs", proj))  # least distance, then least position
+    total = LN.line_total(F.col("segs"))
+    return s.select("site_id", F.when(total > 0, best["at"] / total).otherwise(0.0).alias("line_fraction"))
