@@ -274,3 +274,31 @@ def ping_distance_to_sites(spark: SparkSession, folder: str, max_m: float = 150.
 def pings_at_sites(spark: SparkSession, folder: str) -> DataFrame:
     """Reports within 150 metres of a service site (ellipsoidal distance), with the distance."""
     return ping_distance_to_sites(spark, folder, 150.0)
+
+
+def ingest_pings(raw: DataFrame, layer_path: str, quarantine_path: str, overwrite: bool = True) -> None:
+    """Write clean reports as a day-partitioned GeoParquet layer (EPSG:4326) and bad rows with a reason.
+
+    The layer is a pure function of the input, so running the ingest again
+    with ``overwrite`` writes the same layer.
+    """
+    from geoweave.sources.geoparquet_sink import write_geoparquet
+    layer = encode_wkb(ping_layer(raw), "geom")
+    write_geoparquet(layer, layer_path, crs=tb.WGS84, partition_by=["day"], overwrite=overwrite)
+    ping_quarantine(raw).write.mode("overwrite" if overwrite else "errorifexists").parquet(quarantine_path)
+
+
+def read_ping_layer(spark: SparkSession, layer_path: str) -> DataFrame:
+    """The written report layer with its columns in their ingest order."""
+    cols = ["ping_id", "device_id", "recorded_at", "received_at", "lon", "lat", "alt_m", "speed_kmh",
+            "heading_deg", "accuracy_m", "fix_kind", "battery_pct", "note", "day", "geom"]
+    back = spark.read.option("basePath", layer_path).parquet(layer_path)
+    return back.select(*[c for c in cols if c in back.columns])
+
+
+def ping_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean, de-duplicated reports written as a day-partitioned point layer, then read back."""
+    from geoweave.session import scratch_dir
+    base = scratch_dir(spark, "ping-ingest")
+    ingest_pings(tb.raw_pings(spark, folder), f"{base}/layer", f"{base}/quarantine", overwrite=False)
+    return read_ping_layer(spark, f"{base}/layer")
