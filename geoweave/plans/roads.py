@@ -251,3 +251,43 @@ def sites_on_road(spark: SparkSession, folder: str, road_id: int | None = None)
     best = F.array_min(F.transform("segs", proj))  # least distance, then least position
     total = LN.line_total(F.col("segs"))
     return s.select("site_id", F.when(total > 0, best["at"] / total).otherwise(0.0).alias("line_fraction"))
+
+
+# ---------------------------------------------------------------- faces, areas, merged names
+
+def road_faces(spark: SparkSession, folder: str) -> DataFrame:
+    """Bounded faces of the whole road linework, links meeting only at shared end points."""
+    from geoweave.operators.polygonize import faces, faces_with_holes, line_parts
+    lines = line_parts(_parsed(spark, folder), [], "road_id")
+    f = faces_with_holes(faces(lines, []))
+    return encode_wkb(f.select(G.area("geom").alias("area_m2"), G.npoints("geom").cast("int").alias("n_points"),
+                               "geom"), "geom")
+
+
+def road_build_areas(spark: SparkSession, folder: str) -> DataFrame:
+    """Per road row, the area its own parts enclose, nested faces alternating by the even-odd rule."""
+    from geoweave.operators.polygonize import faces, line_parts
+    lines = line_parts(_parsed(spark, folder), ["road_id"], "road_id")
+    f = faces(lines, ["road_id"]).where(F.col("area") > 0)
+    shells = f.groupBy("road_id").agg(F.collect_list(F.array(F.transform(
+        "ring", lambda v: vertex(v["x"], v["y"])))).alias("parts"))
+    built = shells.select("road_id", TP.make_valid(make_geometry(6, F.col("parts"))).alias("g"))
+    out = built.select("road_id", F.size(F.col("g")["parts"]).cast("int").alias("n_parts"), G.area("g").alias("area_m2"),
+                       F.when(F.size(F.col("g")["parts"]) == 1, make_geometry(3, F.col("g")["parts"]))
+                       .otherwise(F.col("g")).alias("geom"))
+    return encode_wkb(out.where(F.col("n_parts") > 0), "geom")
+
+
+def road_name_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Links of each named road stitched end to start into as few directed lines as possible."""
+    from geoweave.operators.polygonize import line_parts, merge_chains
+    r = _parsed(spark, folder).where(F.col("road_name").isNotNull())
+    lines = line_parts(r, ["road_name"], "road_id")
+    chains = merge_chains(lines, ["road_name"])
+    seg = F.aggregate(F.zip_with(F.slice("coords", 1, F.size("coords") - 1), F.slice("coords", 2, F.size("coords")),
+                                 lambda a, b: F.hypot(b["x"] - a["x"], b["y"] - a["y"])), F.lit(0.0), lambda s, t: s + t)
+    per = chains.groupBy("road_name").agg(
+        F.count("*").cast("int").alias("n_lines"), F.sum(seg).alias("total_m"),
+        F.collect_list(F.array(F.transform("coords", lambda v: vertex(v["x"], v["y"])))).alias("parts"))
+    g = F.when(F.col("n_lines") == 1, make_geometry(2, F.col("parts"))).otherwise(make_geometry(5, F.col("parts")))
+    return encode_wkb(per.select("road_name", "n_lines", "total_m", g.alias("geom")), "geom")
