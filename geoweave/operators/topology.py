@@ -417,3 +417,26 @@ def polygon_area_of(g) -> float:
 __all__ = ["region", "make_valid", "is_valid", "is_simple", "simplify", "min_rotated_rectangle",
            "max_inscribed_circle", "pair_relation", "relation_predicate", "overlay", "line_in_polygon",
            "distance", "math"]
+
+
+def _buffer_factory(r: float, quad_segs: int):
+    def buf(g):
+        kind, _, _, parts = g
+        if not parts:
+            return (3, False, False, [])
+        if kind in (2, 5):
+            lines = [p[0] for p in parts]
+        elif kind in (1, 4):
+            lines = [p[0][:1] for p in parts]
+        else:
+            lines = [r_ for p in parts for r_ in p]
+        polys = P.buffer_lines(lines, r, quad_segs)
+        return _poly_geometry(polys) if polys else (3, False, False, [])
+    return buf
+
+
+def buffer(g, distance: float, quad_segs: int = 8) -> Column:
+    """Points within ``distance`` of a line or point shape (round caps and joins), as polygons.
+
+    For polygons this buffers the rings only (the outline's corridor)."""
+    return _udf_geom_from(_buffer_factory(float(distance), int(quad_segs)))(_col(g))

@@ -291,3 +291,10 @@ def road_name_merge(spark: SparkSession, folder: str) -> DataFrame:
         F.collect_list(F.array(F.transform("coords", lambda v: vertex(v["x"], v["y"])))).alias("parts"))
     g = F.when(F.col("n_lines") == 1, make_geometry(2, F.col("parts"))).otherwise(make_geometry(5, F.col("parts")))
     return encode_wkb(per.select("road_name", "n_lines", "total_m", g.alias("geom")), "geom")
+
+
+def road_corridors(spark: SparkSession, folder: str, distance: float = 15.0) -> DataFrame:
+    """Each link buffered into a corridor polygon (round caps and joins, 8 segments per quarter circle)."""
+    r = _parsed(spark, folder).select("road_id", "geom")
+    b = r.select("road_id", TP.buffer(F.col("geom"), distance, 8).alias("g"))
+    return encode_wkb(b.select("road_id", G.area("g").alias("area_m2"), F.col("g").alias("geom")), "geom")
