@@ -101,8 +101,6 @@ def _voronoi_cell(gx: float, gy: float, others: np.ndarray, box: tuple[float, fl
     return poly
 
 
-_CELL_IN = T.StructType([T.StructField("x", T.DoubleType()), T.StructField("y", T.DoubleType())])
-
 
 @F.arrow_udf(GEOMETRY)
 def _cells_udf(gx: pa.Array, gy: pa.Array, all_x: pa.Array, all_y: pa.Array, box: pa.Array) -> pa.Array:
@@ -156,3 +154,43 @@ def site_catchments(spark: SparkSession, folder: str) -> DataFrame:
         "site_id", F.coalesce("n_pings", F.lit(0)).alias("n_pings"), F.coalesce("n_devices", F.lit(0)).alias("n_devices"),
         "cell_geom")
     return encode_wkb(out, "cell_geom")
+
+
+# ---------------------------------------------------------------- concave ranges
+
+_CONCAVE = T.StructType([T.StructField("device_id", T.LongType()), T.StructField("day", T.DateType()),
+                         T.StructField("n_points", T.IntegerType()), T.StructField("n_holes", T.IntegerType()),
+                         T.StructField("area_deg2", T.DoubleType()), T.StructField("geom", GEOMETRY)])
+
+
+def _concave_group(ratio: float, allow_holes: bool):
+    def run(table: pa.Table) -> pa.Table:
+        pts = np.column_stack([table.column("lon").to_numpy(), table.column("lat").to_numpy()])
+        polys = P.concave_hull(pts, ratio, allow_holes)
+        b = _Builder()
+        if polys:
+            full = [[np.column_stack([r, np.full((len(r), 2), np.nan)]) for r in poly] for poly in polys]
+            b.add((3, False, False, full) if len(full) == 1 else (6, False, False, full))
+            area = sum(abs(P.signed_area(p[0])) - sum(abs(P.signed_area(h)) for h in p[1:]) for p in polys)
+            holes = sum(len(p) - 1 for p in polys)
+        else:  # fewer than three points or all on one line: the convex hull (a point or a line)
+            b.add(_hull_shape(P.convex_hull(pts)))
+            area, holes = 0.0, 0
+        return pa.table({"device_id": pa.array([table.column("device_id")[0].as_py()], pa.int64()),
+                         "day": pa.array([table.column("day")[0].as_py()], pa.date32()),
+                         "n_points": pa.array([len(pts)], pa.int32()), "n_holes": pa.array([holes], pa.int32()),
+                         "area_deg2": pa.array([float(area)], pa.float64()), "geom": b.finish()})
+    return run
+
+
+def device_concave_ranges(spark: SparkSession, folder: str, ratio: float = 0.5, allow_holes: bool = True) -> DataFrame:
+    """Concave hull of each tracker's distinct daily report positions (Delaunay edge-length ratio, holes allowed).
+
+    Repeated positions are collapsed by a map-side aggregate first; the
+    triangulation of one tracker-day then runs in one task, since a concave
+    hull, unlike a convex one, cannot be assembled from partial hulls.
+    """
+    p = tb.clean_pings(spark, folder, ["device_id", "recorded_at", "lon", "lat"])
+    pts = p.select("device_id", F.to_date("recorded_at").alias("day"), "lon", "lat").distinct()
+    out = pts.groupBy("device_id", "day").applyInArrow(_concave_group(ratio, allow_holes), _CONCAVE)
+    return encode_wkb(out, "geom")
