@@ -78,3 +78,32 @@ def edit_geometry_change(spark: SparkSession, folder: str) -> DataFrame:
     return j.select("edit_id", "parcel_id", F.col("rel.a_only").alias("removed_m2"),
                     F.col("rel.b_only").alias("added_m2"), (F.col("rel.a_only") + F.col("rel.b_only")).alias("sym_m2"),
                     (F.col("rel.inter") + F.col("rel.a_only") + F.col("rel.b_only")).alias("union_m2"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB) stating results
+
+PARCEL_EDITS_MERGE_SQL = """
+WITH e AS (SELECT *, lower(trim(op)) AS opn FROM parcel_edits
+           QUALIFY row_number() OVER (PARTITION BY edit_id ORDER BY ingested_at) = 1),
+r AS (SELECT *, row_number() OVER (PARTITION BY parcel_id ORDER BY edited_at, edit_id) AS rn FROM e),
+d AS (SELECT parcel_id, max(rn) FILTER (WHERE opn = 'delete') AS del_rn FROM r GROUP BY parcel_id),
+a AS (SELECT r.parcel_id, any_value(d.del_rn) AS del_rn, arg_max(r.opn, r.rn) AS last_op,
+             arg_max(r.edited_at, r.rn) AS last_at, count(*) AS n_edits,
+             arg_max(r.land_use, r.rn) FILTER (WHERE r.opn = 'upsert' AND r.land_use IS NOT NULL
+                                               AND r.rn > coalesce(d.del_rn, 0)) AS e_land_use,
+             arg_max(r.assessed_value, r.rn) FILTER (WHERE r.opn = 'upsert' AND r.assessed_value IS NOT NULL
+                                                     AND r.rn > coalesce(d.del_rn, 0)) AS e_value,
+             arg_max(r.geom, r.rn) FILTER (WHERE r.opn = 'upsert' AND r.geom IS NOT NULL
+                                           AND r.rn > coalesce(d.del_rn, 0)) AS e_geom
+      FROM r JOIN d USING (parcel_id) GROUP BY r.parcel_id),
+j AS (SELECT coalesce(s.parcel_id, a.parcel_id) AS parcel_id, s.parcel_id IS NOT NULL AS in_snap,
+             a.del_rn IS NULL AND s.parcel_id IS NOT NULL AS keep_base, s.*, a.* EXCLUDE (parcel_id)
+      FROM land_parcels s FULL OUTER JOIN a ON s.parcel_id = a.parcel_id)
+SELECT parcel_id, CASE WHEN keep_base THEN cadastral_ref END AS cadastral_ref,
+       coalesce(e_land_use, CASE WHEN keep_base THEN land_use END) AS land_use,
+       coalesce(e_value, CASE WHEN keep_base THEN assessed_value END) AS assessed_value,
+       CASE WHEN keep_base THEN area_code_claimed END AS area_code_claimed,
+       coalesce(last_at, valid_from) AS valid_from,
+       coalesce(e_geom, CASE WHEN keep_base THEN geom END) AS geom,
+       CAST(coalesce(n_edits, 0) AS INTEGER) AS n_edits
+FROM j WHERE CASE WHEN last_op IS NULL THEN in_snap ELSE last_op = 'upsert' END"""

@@ -198,3 +198,10 @@ def parcel_geoparquet_export(spark: SparkSession, folder: str) -> DataFrame:
     back = spark.read.parquet(path)
     return back.groupBy("land_use").agg(F.count("*").alias("n_rows"),
                                         F.count(F.when(F.col("geom").isNull(), 1)).alias("n_null_geom"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB) stating results
+
+PARCEL_GEOPARQUET_EXPORT_SQL = """
+SELECT lower(trim(land_use)) AS land_use, count(*) AS n_rows, count(*) FILTER (WHERE geom IS NULL) AS n_null_geom
+FROM land_parcels GROUP BY 1"""

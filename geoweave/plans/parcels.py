@@ -276,3 +276,11 @@ def parcel_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """The cadastral snapshot as a valid polygon layer with areas; missing shapes set aside."""
     base = scratch_dir(spark, "parcel-ingest")
     return ingest_parcels(spark, folder, f"{base}/layer", f"{base}/quarantine")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB) stating results
+
+PARCEL_VALUE_BY_LAND_USE_SQL = """
+SELECT lower(trim(land_use)) AS land_use, count(*) AS n_parcels, sum(assessed_value) AS total_value,
+       avg(assessed_value) AS mean_value
+FROM land_parcels GROUP BY 1"""

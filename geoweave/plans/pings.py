@@ -302,3 +302,79 @@ def ping_ingest(spark: SparkSession, folder: str) -> DataFrame:
     base = scratch_dir(spark, "ping-ingest")
     ingest_pings(tb.raw_pings(spark, folder), f"{base}/layer", f"{base}/quarantine", overwrite=False)
     return read_ping_layer(spark, f"{base}/layer")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB) stating results
+
+PINGS_PER_DEVICE_DAY_SQL = """
+WITH per_ping AS (
+  SELECT device_id, CAST(recorded_at AS DATE) AS day, ping_id, count(*) AS n,
+         bool_or(lon IS NOT NULL AND lat IS NOT NULL AND lon BETWEEN -180 AND 180 AND lat BETWEEN -90 AND 90
+                 AND NOT (lon = 0 AND lat = 0)) AS ok,
+         min(received_at) AS first_rx, min(recorded_at) AS rec
+  FROM gps_pings GROUP BY ALL)
+SELECT device_id, day, sum(n)::BIGINT AS n_rows, count(*) FILTER (WHERE ok) AS n_clean,
+       count(*) FILTER (WHERE first_rx > rec + INTERVAL 1 HOUR) AS n_late
+FROM per_ping GROUP BY device_id, day"""
+
+BUSIEST_DEVICES_SQL = f"""
+WITH {tb.CLEAN_PINGS_SQL},
+per AS (SELECT device_id, count(*) AS n_pings, count(DISTINCT CAST(recorded_at AS DATE)) AS n_days
+        FROM clean GROUP BY device_id)
+SELECT CAST(row_number() OVER (ORDER BY n_pings DESC, device_id) AS INTEGER) AS rank, device_id, n_pings, n_days
+FROM per ORDER BY n_pings DESC, device_id LIMIT 10"""
+
+_TILE12_SQL = """
+WITH {clean},
+t AS (SELECT *, CAST(least(greatest(floor((lon + 180) / 360 * 4096), 0), 4095) AS INTEGER) AS tile_x,
+             CAST(least(greatest(floor((1 - ln(tan(radians(least(greatest(lat, -85.05112878), 85.05112878)))
+                  + 1 / cos(radians(least(greatest(lat, -85.05112878), 85.05112878)))) / pi()) / 2 * 4096), 0), 4095)
+                  AS INTEGER) AS tile_y
+      FROM clean)"""
+
+TILE_XY_COUNTS_SQL = _TILE12_SQL.format(clean=tb.CLEAN_PINGS_SQL) + """
+SELECT tile_x, tile_y, count(*) AS n_pings, count(DISTINCT device_id) AS n_devices FROM t GROUP BY ALL"""
+
+SWAPPED_PING_REPAIR_SQL = f"""
+WITH {tb.CLEAN_PINGS_SQL}
+SELECT ping_id, device_id, lat AS lon, lon AS lat FROM clean
+WHERE NOT (lon BETWEEN 5 AND 9 AND lat BETWEEN 45 AND 48) AND (lat BETWEEN 5 AND 9 AND lon BETWEEN 45 AND 48)"""
+
+PING_POINTS_3D_SQL = f"""
+WITH {tb.CLEAN_PINGS_SQL}
+SELECT ping_id, lon AS x, lat * cos(pi() / 2) - alt_m * sin(pi() / 2) AS y,
+       lat * sin(pi() / 2) + alt_m * cos(pi() / 2) AS z
+FROM clean WHERE alt_m IS NOT NULL"""
+
+# Tile column and row of usable reports at zoom level {level} (n = {n} tiles per side), as in ``tiles.tile_xy``.
+_TILE_SQL = """
+WITH {clean},
+t AS (SELECT *, CAST(least(greatest(floor((lon + 180) / 360 * {n}), 0), {n} - 1) AS INTEGER) AS tile_x,
+             CAST(least(greatest(floor((1 - ln(tan(radians(least(greatest(lat, -85.05112878), 85.05112878)))
+                  + 1 / cos(radians(least(greatest(lat, -85.05112878), 85.05112878)))) / pi()) / 2 * {n}), 0), {n} - 1)
+                  AS INTEGER) AS tile_y
+      FROM clean)"""
+
+# Quadkey digits, most significant first: x bit + 2 * y bit per level.
+_QUADKEY_SQL = "array_to_string(list_transform(range({level} - 1, -1, -1), lambda k: ((tile_x >> k) & 1) + 2 * ((tile_y >> k) & 1)), '')"
+
+PING_QUADKEYS_SQL = _TILE_SQL.format(clean=tb.CLEAN_PINGS_SQL, n=1 << 14) + f"""
+SELECT ping_id, device_id, recorded_at, {_QUADKEY_SQL.format(level=14)} AS quadkey FROM t"""
+
+TILE_SPEED_MEAN_SQL = _TILE_SQL.format(clean=tb.CLEAN_PINGS_SQL, n=1 << 12) + f"""
+SELECT {_QUADKEY_SQL.format(level=12)} AS quadkey, avg(speed_kmh) AS speed_kmh FROM t GROUP BY tile_x, tile_y"""
+
+TILE_SPEED_RASTER_SQL = _TILE_SQL.format(clean=tb.CLEAN_PINGS_SQL, n=1 << 10) + """,
+m AS (SELECT tile_x, tile_y, avg(speed_kmh) AS speed_kmh FROM t GROUP BY ALL),
+b AS (SELECT min(tile_x) AS x0, max(tile_x) AS x1, min(tile_y) AS y0, max(tile_y) AS y1 FROM m),
+g AS (SELECT CAST(x.x AS INTEGER) AS tile_x, CAST(y.y AS INTEGER) AS tile_y
+      FROM b, generate_series(b.x0, b.x1) AS x(x), generate_series(b.y0, b.y1) AS y(y))
+SELECT g.tile_x, g.tile_y, m.speed_kmh FROM g LEFT JOIN m USING (tile_x, tile_y)"""
+
+PING_INGEST_SQL = """
+SELECT ping_id, device_id, recorded_at, received_at, lon, lat, alt_m, speed_kmh, heading_deg, accuracy_m,
+       lower(trim(fix_kind)) AS fix_kind, battery_pct, note, CAST(recorded_at AS DATE) AS day
+FROM gps_pings
+WHERE lon IS NOT NULL AND lat IS NOT NULL AND lon BETWEEN -180 AND 180 AND lat BETWEEN -90 AND 90
+  AND NOT (lon = 0 AND lat = 0)
+QUALIFY row_number() OVER (PARTITION BY ping_id ORDER BY received_at) = 1"""

@@ -194,3 +194,17 @@ def device_concave_ranges(spark: SparkSession, folder: str, ratio: float = 0.5,
     pts = p.select("device_id", F.to_date("recorded_at").alias("day"), "lon", "lat").distinct()
     out = pts.groupBy("device_id", "day").applyInArrow(_concave_group(ratio, allow_holes), _CONCAVE)
     return encode_wkb(out, "geom")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB) stating results
+
+SITE_CATCHMENT_COUNTS_SQL = f"""
+WITH {tb.CLEAN_PINGS_SQL},
+g AS (SELECT lon, lat, min(site_id) AS site_id FROM service_sites
+      WHERE lon IS NOT NULL AND lat IS NOT NULL GROUP BY lon, lat),
+near AS (SELECT c.ping_id, c.device_id, g.site_id FROM clean c, g
+         QUALIFY row_number() OVER (PARTITION BY c.ping_id
+                                    ORDER BY (g.lon - c.lon) * (g.lon - c.lon) + (g.lat - c.lat) * (g.lat - c.lat),
+                                             g.site_id) = 1)
+SELECT g.site_id, count(near.ping_id) AS n_pings, count(DISTINCT near.device_id) AS n_devices
+FROM g LEFT JOIN near USING (site_id) GROUP BY g.site_id"""

@@ -108,3 +108,31 @@ def site_area_connectors(spark: SparkSession, folder: str) -> DataFrame:
                      .otherwise(near))
     line = make_geometry(2, F.array(F.array(F.array(vertex(px, py), vertex(F.col("near.x"), F.col("near.y"))))))
     return encode_wkb(p.select("site_id", "area_id", "area_code", F.col("near.d").alias("length"), line.alias("geom")), "geom")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB) stating results
+
+_SITES_SQL = """
+s AS (SELECT site_id, lon, lat FROM service_sites WHERE lon IS NOT NULL AND lat IS NOT NULL)"""
+
+SITE_DISTANCE_HAVERSINE_SQL = f"""
+WITH {_SITES_SQL}
+SELECT x.site_id AS id_x, y.site_id AS id_y,
+       2 * 6371000 * asin(sqrt(least(1, pow(sin(radians(y.lat - x.lat) / 2), 2)
+         + cos(radians(x.lat)) * cos(radians(y.lat)) * pow(sin(radians(y.lon - x.lon) / 2), 2)))) AS distance_m
+FROM s x, s y"""
+
+SITE_DISTANCE_PLANAR_SQL = f"""
+WITH {_SITES_SQL}, m AS (SELECT site_id, 6378137 * radians(lon) AS x,
+                            6378137 * ln(tan(pi() / 4 + radians(lat) / 2)) AS y FROM s)
+SELECT a.site_id AS id_x, b.site_id AS id_y, sqrt(pow(b.x - a.x, 2) + pow(b.y - a.y, 2)) AS distance
+FROM m a, m b"""
+
+SITE_BEARINGS_SQL = f"""
+WITH {_SITES_SQL}
+SELECT x.site_id AS id_x, y.site_id AS id_y,
+       CASE WHEN x.lon = y.lon AND x.lat = y.lat THEN NULL
+            ELSE degrees(CASE WHEN atan2(y.lon - x.lon, y.lat - x.lat) < 0
+                              THEN atan2(y.lon - x.lon, y.lat - x.lat) + 2 * pi()
+                              ELSE atan2(y.lon - x.lon, y.lat - x.lat) END) END AS bearing_deg
+FROM s x, s y"""

@@ -107,3 +107,13 @@ def areas(spark: SparkSession, folder: str) -> DataFrame:
 
 def sites(spark: SparkSession, folder: str) -> DataFrame:
     return read(spark, folder, "service_sites")
+
+
+# Reference SQL (DuckDB) fragment: usable reports, one per ping_id, as the jobs define them.
+CLEAN_PINGS_SQL = """
+clean AS (
+  SELECT ping_id, device_id, recorded_at, lon, lat, speed_kmh, alt_m
+  FROM gps_pings
+  WHERE lon IS NOT NULL AND lat IS NOT NULL AND lon BETWEEN -180 AND 180 AND lat BETWEEN -90 AND 90
+    AND NOT (lon = 0 AND lat = 0)
+  QUALIFY row_number() OVER (PARTITION BY ping_id ORDER BY received_at) = 1)"""
