@@ -57,7 +57,7 @@ def _region_udf(col: pa.Array) -> pa.Array:
             for k in vals:
                 vals[k].append(None if g is None or g[0] not in (3, 6) else (0.0 if k == "area" else None))
             continue
-        a, mx, my = P.integrate([P.edges_of(rs)], lambda f: f[0])
+        a, mx, my = P.region_moments(rs)
         ip = P.interior_point(rs)
         vals["area"].append(float(a))
         vals["cx"].append(float(mx / a) if a > 0 else None)

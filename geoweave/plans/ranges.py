@@ -1,9 +1,12 @@
 """Tracker ranges and service catchments: hulls of daily reports and Voronoi cells.
 
-Hulls are decomposable (the hull of a union is the hull of the parts'
-hulls), so each tracker-day is first reduced per (tracker, day, salt) on
-many tasks and only the partial hull corners meet in the final round. A
-tracker sending a tenth of all reports is thereby spread like any other.
+Convex hulls need only the reports that can be hull corners. One native
+aggregate finds each tracker-day's eight extreme reports (least and greatest
+x, y, x + y and x − y); every report strictly inside the octagon they span
+is dropped by a native test (the Akl–Toussaint filter), so only the few
+survivors per tracker-day are gathered, and one Arrow batch step builds
+many hulls at a time. A tracker sending a tenth of all reports is reduced on
+every executor like any other.
 
 Catchments assign every report to its nearest site with a native expression
 over the (small, counted) array of site generators; cells are the sites'
@@ -24,19 +27,6 @@ from geoweave.operators.join import DEFAULT_BROADCAST_ROWS
 from geoweave.plans import tables as tb
 from geoweave.sources.codec import _Builder, encode_wkb
 
-SALT = 32
-
-
-def _partial_hull(table: pa.Table) -> pa.Table:
-    pts = np.column_stack([table.column("lon").to_numpy(), table.column("lat").to_numpy()])
-    h = P.convex_hull(pts) if len(pts) else np.zeros((0, 2))
-    n = len(h)
-    return pa.table({"device_id": pa.array([table.column("device_id")[0].as_py()] * n, pa.int64()),
-                     "day": pa.array([table.column("day")[0].as_py()] * n, pa.date32()),
-                     "lon": pa.array(h[:, 0] if n else [], pa.float64()),
-                     "lat": pa.array(h[:, 1] if n else [], pa.float64())})
-
-
 def _hull_shape(h: np.ndarray):
     full = np.full((len(h), 4), np.nan)
     full[:, 0:2] = h
@@ -47,32 +37,53 @@ def _hull_shape(h: np.ndarray):
     return (3, False, False, [[np.vstack([full, full[:1]])]])
 
 
-def _final_hull(table: pa.Table) -> pa.Table:
-    pts = np.column_stack([table.column("lon").to_numpy(), table.column("lat").to_numpy()])
-    h = P.convex_hull(pts)
-    area = abs(P.signed_area(np.vstack([h, h[:1]]))) if len(h) >= 3 else 0.0
-    b = _Builder()
-    b.add(_hull_shape(h))
-    return pa.table({"device_id": pa.array([table.column("device_id")[0].as_py()], pa.int64()),
-                     "day": pa.array([table.column("day")[0].as_py()], pa.date32()),
-                     "n_vertices": pa.array([len(h)], pa.int32()), "area_deg2": pa.array([float(area)], pa.float64()),
-                     "geom": b.finish()})
+_HULL = T.StructType([T.StructField("n_vertices", T.IntegerType()), T.StructField("area_deg2", T.DoubleType()),
+                      T.StructField("geom", GEOMETRY)])
 
 
-_PARTIAL = "device_id bigint, day date, lon double, lat double"
-_HULL = T.StructType([T.StructField("device_id", T.LongType()), T.StructField("day", T.DateType()),
-                      T.StructField("n_vertices", T.IntegerType()), T.StructField("area_deg2", T.DoubleType()),
-                      T.StructField("geom", GEOMETRY)])
+@F.arrow_udf(_HULL)
+def _hull_udf(xs: pa.Array, ys: pa.Array) -> pa.Array:
+    b, nv, ar = _Builder(), [], []
+    for x, y in zip(xs.to_pylist(), ys.to_pylist()):
+        h = P.convex_hull(np.column_stack([np.asarray(x, dtype=float), np.asarray(y, dtype=float)]))
+        b.add(_hull_shape(h))
+        nv.append(len(h))
+        ar.append(abs(P.signed_area(np.vstack([h, h[:1]]))) if len(h) >= 3 else 0.0)
+    g = b.finish()
+    return pa.StructArray.from_arrays([pa.array(nv, pa.int32()), pa.array(ar, pa.float64()), g],
+                                      fields=[pa.field("n_vertices", pa.int32()), pa.field("area_deg2", pa.float64()),
+                                              pa.field("geom", g.type)])
+
+
+def hull_candidates(points: DataFrame, keys: list[str], x: str = "lon", y: str = "lat") -> DataFrame:
+    """The points of each group that can be corners of its convex hull.
+
+    Points strictly inside the octagon of the group's extreme points in x,
+    y, x + y and x − y are dropped; what remains contains every hull corner.
+    """
+    px, py = F.col(x), F.col(y)
+    pt = F.struct(px.alias("x"), py.alias("y"))
+    ext = points.groupBy(*keys).agg(
+        F.min_by(pt, px).alias("e0"), F.min_by(pt, px + py).alias("e1"), F.min_by(pt, py).alias("e2"),
+        F.max_by(pt, px - py).alias("e3"), F.max_by(pt, px).alias("e4"), F.max_by(pt, px + py).alias("e5"),
+        F.max_by(pt, py).alias("e6"), F.min_by(pt, px - py).alias("e7"))
+    corners = [F.col(f"e{k}") for k in range(8)]
+    inside = None
+    for k in range(8):  # counter-clockwise octagon: strictly left of every edge
+        a, b = corners[k], corners[(k + 1) % 8]
+        left = (b["x"] - a["x"]) * (py - a["y"]) - (b["y"] - a["y"]) * (px - a["x"]) > 0
+        inside = left if inside is None else inside & left
+    return points.join(ext, keys).where(~inside).select(*keys, x, y)
 
 
 def device_range_hulls(spark: SparkSession, folder: str) -> DataFrame:
     """Convex hull of each tracker's clean reports per day (polygon, line or point)."""
     p = tb.clean_pings(spark, folder, ["device_id", "recorded_at", "lon", "lat"])
-    p = p.select("device_id", F.to_date("recorded_at").alias("day"), "lon", "lat",
-                 F.pmod(F.xxhash64("ping_id"), F.lit(SALT)).alias("_s"))
-    partial = p.groupBy("device_id", "day", "_s").applyInArrow(_partial_hull, _PARTIAL)
-    hulls = partial.groupBy("device_id", "day").applyInArrow(_final_hull, _HULL)
-    return encode_wkb(hulls, "geom")
+    p = p.select("device_id", F.to_date("recorded_at").alias("day"), "lon", "lat")
+    cand = hull_candidates(p, ["device_id", "day"])
+    grouped = cand.groupBy("device_id", "day").agg(F.collect_list("lon").alias("xs"), F.collect_list("lat").alias("ys"))
+    h = grouped.select("device_id", "day", _hull_udf(F.col("xs"), F.col("ys")).alias("h"))
+    return encode_wkb(h.select("device_id", "day", "h.n_vertices", "h.area_deg2", F.col("h.geom").alias("geom")), "geom")
 
 
 # ---------------------------------------------------------------- catchments
@@ -158,42 +169,48 @@ def site_catchments(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- concave ranges
 
-_CONCAVE = T.StructType([T.StructField("device_id", T.LongType()), T.StructField("day", T.DateType()),
-                         T.StructField("n_points", T.IntegerType()), T.StructField("n_holes", T.IntegerType()),
-                         T.StructField("area_deg2", T.DoubleType()), T.StructField("geom", GEOMETRY)])
-
-
-def _concave_group(ratio: float, allow_holes: bool):
-    def run(table: pa.Table) -> pa.Table:
-        pts = np.column_stack([table.column("lon").to_numpy(), table.column("lat").to_numpy()])
-        polys = P.concave_hull(pts, ratio, allow_holes)
-        b = _Builder()
-        if polys:
-            full = [[np.column_stack([r, np.full((len(r), 2), np.nan)]) for r in poly] for poly in polys]
-            b.add((3, False, False, full) if len(full) == 1 else (6, False, False, full))
-            area = sum(abs(P.signed_area(p[0])) - sum(abs(P.signed_area(h)) for h in p[1:]) for p in polys)
-            holes = sum(len(p) - 1 for p in polys)
-        else:  # fewer than three points or all on one line: the convex hull (a point or a line)
-            b.add(_hull_shape(P.convex_hull(pts)))
-            area, holes = 0.0, 0
-        return pa.table({"device_id": pa.array([table.column("device_id")[0].as_py()], pa.int64()),
-                         "day": pa.array([table.column("day")[0].as_py()], pa.date32()),
-                         "n_points": pa.array([len(pts)], pa.int32()), "n_holes": pa.array([holes], pa.int32()),
-                         "area_deg2": pa.array([float(area)], pa.float64()), "geom": b.finish()})
+_CONCAVE = T.StructType([T.StructField("n_holes", T.IntegerType()), T.StructField("area_deg2", T.DoubleType()),
+                         T.StructField("geom", GEOMETRY)])
+
+
+def _concave_udf(ratio: float, allow_holes: bool):
+    @F.arrow_udf(_CONCAVE)
+    def run(xs: pa.Array, ys: pa.Array) -> pa.Array:
+        b, nh, ar = _Builder(), [], []
+        for x, y in zip(xs.to_pylist(), ys.to_pylist()):
+            pts = np.column_stack([np.asarray(x, dtype=float), np.asarray(y, dtype=float)])
+            polys = P.concave_hull(pts, ratio, allow_holes)
+            if polys:
+                full = [[np.column_stack([r, np.full((len(r), 2), np.nan)]) for r in poly] for poly in polys]
+                b.add((3, False, False, full) if len(full) == 1 else (6, False, False, full))
+                ar.append(sum(abs(P.signed_area(p[0])) - sum(abs(P.signed_area(h)) for h in p[1:]) for p in polys))
+                nh.append(sum(len(p) - 1 for p in polys))
+            else:  # fewer than three points or all on one line: the convex hull (a point or a line)
+                b.add(_hull_shape(P.convex_hull(pts)))
+                ar.append(0.0)
+                nh.append(0)
+        g = b.finish()
+        return pa.StructArray.from_arrays([pa.array(nh, pa.int32()), pa.array(ar, pa.float64()), g],
+                                          fields=[pa.field("n_holes", pa.int32()), pa.field("area_deg2", pa.float64()),
+                                                  pa.field("geom", g.type)])
     return run
 
 
 def device_concave_ranges(spark: SparkSession, folder: str, ratio: float = 0.5, allow_holes: bool = True) -> DataFrame:
     """Concave hull of each tracker's distinct daily report positions (Delaunay edge-length ratio, holes allowed).
 
-    Repeated positions are collapsed by a map-side aggregate first; the
-    triangulation of one tracker-day then runs in one task, since a concave
-    hull, unlike a convex one, cannot be assembled from partial hulls.
+    Repeated positions are collapsed by a map-side aggregate first. The
+    triangulation of one tracker-day then runs on one row, since a concave
+    hull, unlike a convex one, cannot be assembled from partial hulls; many
+    tracker-days share each Arrow batch.
     """
     p = tb.clean_pings(spark, folder, ["device_id", "recorded_at", "lon", "lat"])
     pts = p.select("device_id", F.to_date("recorded_at").alias("day"), "lon", "lat").distinct()
-    out = pts.groupBy("device_id", "day").applyInArrow(_concave_group(ratio, allow_holes), _CONCAVE)
-    return encode_wkb(out, "geom")
+    grouped = pts.groupBy("device_id", "day").agg(F.collect_list("lon").alias("xs"), F.collect_list("lat").alias("ys"))
+    h = grouped.select("device_id", "day", F.size("xs").cast("int").alias("n_points"),
+                       _concave_udf(ratio, allow_holes)(F.col("xs"), F.col("ys")).alias("h"))
+    return encode_wkb(h.select("device_id", "day", "n_points", "h.n_holes", "h.area_deg2",
+                               F.col("h.geom").alias("geom")), "geom")
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB) stating results

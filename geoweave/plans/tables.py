@@ -25,10 +25,22 @@ def path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan over the session's cores when it yields fewer splits than cores.
+
+    A table held in one small file is one split, and the per-row geometry
+    steps after it would then run on one core. Large inputs already have many
+    splits and pass unchanged; filters and column selections are still pushed
+    below the repartition into the scan.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Scan one table of the folder (and make the package importable on executors)."""
     ensure_package_on_executors(spark)
-    return spark.read.parquet(path(folder, name))
+    return spread(spark.read.parquet(path(folder, name)))
 
 
 def valid_lonlat(lon: Column | str = "lon", lat: Column | str = "lat") -> Column:
@@ -78,7 +90,7 @@ def clean_pings(spark: SparkSession, folder: str, columns: list[str] | None = No
 
 def _geo(spark, folder, name, decode=True):
     ensure_package_on_executors(spark)
-    return read_geoparquet(spark, path(folder, name), decode=decode)
+    return read_geoparquet(spark, path(folder, name), decode=decode, prepare=spread)
 
 
 def parcels(spark: SparkSession, folder: str, decode: bool = True) -> DataFrame:

@@ -67,22 +67,34 @@ def crs_from_geo(geo: dict, column: str) -> str | None:
     return normalize_crs(crs.get("name"))
 
 
+_GEO_CACHE: dict[tuple, dict] = {}
+
+
 def geo_metadata(spark: SparkSession, path: str) -> dict:
-    """The ``geo`` metadata of the first file of a dataset (the files of one dataset agree)."""
-    first = footers(spark, path).where(F.col("geo").isNotNull()).select("geo").limit(1).collect()
-    return json.loads(first[0]["geo"]) if first else {}
+    """The ``geo`` metadata of the first file of a dataset (the files of one dataset agree).
+
+    Remembered per set of input files, so reading the same layer again in a
+    session does not run another footer job.
+    """
+    key = (path, tuple(sorted(spark.read.parquet(path).inputFiles())))
+    if key not in _GEO_CACHE:
+        first = footers(spark, path).where(F.col("geo").isNotNull()).select("geo").limit(1).collect()
+        _GEO_CACHE[key] = json.loads(first[0]["geo"]) if first else {}
+    return _GEO_CACHE[key]
 
 
 def read_geoparquet(spark: SparkSession, path: str, geom_col: str | None = None,
-                    crs: str | None = None, decode: bool = True) -> DataFrame:
+                    crs: str | None = None, decode: bool = True, prepare=None) -> DataFrame:
     """Scan a GeoParquet file or folder as a layer.
 
     The geometry column is ``geom_col`` or the file's primary column; the CRS
     is ``crs`` or the file's. With ``decode`` the WKB becomes the geometry
     struct in place; otherwise the raw WKB stays (cheaper when the job only
-    needs attributes).
+    needs attributes). ``prepare`` may reshape the scan before decoding.
     """
     df = spark.read.parquet(path)
+    if prepare is not None:
+        df = prepare(df)
     if geom_col is None or crs is None:
         geo = geo_metadata(spark, path)
         geom_col = geom_col or geo.get("primary_column") or _guess_geom(df)
