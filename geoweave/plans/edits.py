@@ -107,3 +107,21 @@ SELECT parcel_id, CASE WHEN keep_base THEN cadastral_ref END AS cadastral_ref,
        coalesce(e_geom, CASE WHEN keep_base THEN geom END) AS geom,
        CAST(coalesce(n_edits, 0) AS INTEGER) AS n_edits
 FROM j WHERE CASE WHEN last_op IS NULL THEN in_snap ELSE last_op = 'upsert' END"""
+
+
+def parcel_edit_unions(spark: SparkSession, folder: str) -> DataFrame:
+    """Row-wise union of each parcel's snapshot shape with the last shape an upsert gave it.
+
+    Parcels without a shape edit keep their snapshot shape; areas are of the
+    repaired union.
+    """
+    from geoweave.functions import geometry as G
+    from geoweave.sources.codec import encode_wkb
+    e = distinct_edits(tb.edits(spark, folder)).where((F.col("op") == "upsert") & F.col("geom").isNotNull())
+    last = e.groupBy("parcel_id").agg(F.max_by("geom", F.struct("edited_at", "edit_id")).alias("new"))
+    p = tb.parcels(spark, folder).where(F.col("geom").isNotNull()).select("parcel_id", F.col("geom").alias("old"))
+    j = p.join(last, "parcel_id", "left")
+    u = F.when(F.col("new").isNull(), TP.make_valid(F.col("old"))).otherwise(
+        TP.overlay(TP.make_valid(F.col("old")), TP.make_valid(F.col("new")), "union"))
+    out = j.select("parcel_id", F.col("new").isNotNull().alias("edited"), u.alias("geom"))
+    return encode_wkb(out.select("parcel_id", "edited", G.area("geom").alias("union_m2"), "geom"), "geom")

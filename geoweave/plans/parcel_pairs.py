@@ -202,3 +202,15 @@ def parcel_value_density_by_area(spark: SparkSession, folder: str) -> DataFrame:
     total = F.coalesce(F.col("total_value"), F.lit(0.0))
     return j.select("area_id", F.coalesce(F.col("n_parcels"), F.lit(0)).alias("n_parcels"), total.alias("total_value"),
                     (total / F.col("km2")).alias("value_per_km2"))
+
+
+def parcel_road_distances(spark: SparkSession, folder: str, within: float = 100.0) -> DataFrame:
+    """Least planar distance between each parcel and every road link within ``within`` metres.
+
+    The distance table of two non-point layers, limited to pairs whose grown
+    boxes meet; the exact distance is the least segment distance, 0 when
+    the shapes touch, cross or nest.
+    """
+    c = _parcel_road_candidates(spark, folder, within)
+    d = c.select("parcel_id", "road_id", TP.distance(F.col("pg"), F.col("rg")).alias("distance"))
+    return d.where(F.col("distance") <= within)

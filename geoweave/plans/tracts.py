@@ -161,3 +161,18 @@ def tracts_covering_parcels(spark: SparkSession, folder: str) -> DataFrame:
 def parcels_inside_tract_interior(spark: SparkSession, folder: str) -> DataFrame:
     """(parcel, tract) pairs where the whole parcel, boundary included, is in the tract's interior."""
     return _parcel_tract_pairs(spark, folder, "within_properly").select("parcel_id", "tract_id")
+
+
+def tract_area_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """Each tract minus each administrative area it meets, pairwise, with the tract's attributes.
+
+    Both shapes are repaired first; results that are empty (a tract wholly
+    inside the area) are dropped.
+    """
+    a = _areas_mercator(spark, folder).select("area_id", F.col("geom").alias("geom_y"))
+    t = tb.tracts(spark, folder).select("tract_id", "geoid", "total_pop", F.col("geom").alias("geom_x"))
+    pairs = polygon_pairs(t, a, predicate="intersects")
+    rest = TP.overlay(TP.make_valid(F.col("geom_x")), TP.make_valid(F.col("geom_y")), "difference")
+    out = pairs.select("tract_id", "geoid", "total_pop", "area_id", F.col("rel.a_only").alias("remaining_m2"),
+                       rest.alias("geom"))
+    return encode_wkb(out.where(F.size(F.col("geom")["parts"]) > 0), "geom")
