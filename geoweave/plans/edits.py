@@ -80,7 +80,7 @@ def edit_geometry_change(spark: SparkSession, folder: str) -> DataFrame:
                     (F.col("rel.inter") + F.col("rel.a_only") + F.col("rel.b_only")).alias("union_m2"))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB) stating results
+# ---------------------------------------------------------------- SQL (DuckDB) stating the results
 
 PARCEL_EDITS_MERGE_SQL = """
 WITH e AS (SELECT *, lower(trim(op)) AS opn FROM parcel_edits

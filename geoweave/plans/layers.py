@@ -200,7 +200,7 @@ def parcel_geoparquet_export(spark: SparkSession, folder: str) -> DataFrame:
                                         F.count(F.when(F.col("geom").isNull(), 1)).alias("n_null_geom"))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB) stating results
+# ---------------------------------------------------------------- SQL (DuckDB) stating the results
 
 PARCEL_GEOPARQUET_EXPORT_SQL = """
 SELECT lower(trim(land_use)) AS land_use, count(*) AS n_rows, count(*) FILTER (WHERE geom IS NULL) AS n_null_geom

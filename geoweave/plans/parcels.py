@@ -278,7 +278,7 @@ def parcel_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return ingest_parcels(spark, folder, f"{base}/layer", f"{base}/quarantine")
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB) stating results
+# ---------------------------------------------------------------- SQL (DuckDB) stating the results
 
 PARCEL_VALUE_BY_LAND_USE_SQL = """
 SELECT lower(trim(land_use)) AS land_use, count(*) AS n_parcels, sum(assessed_value) AS total_value,

@@ -304,7 +304,7 @@ def ping_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return read_ping_layer(spark, f"{base}/layer")
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB) stating results
+# ---------------------------------------------------------------- SQL (DuckDB) stating the results
 
 PINGS_PER_DEVICE_DAY_SQL = """
 WITH per_ping AS (

@@ -213,7 +213,7 @@ def device_concave_ranges(spark: SparkSession, folder: str, ratio: float = 0.5,
                                F.col("h.geom").alias("geom")), "geom")
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB) stating results
+# ---------------------------------------------------------------- SQL (DuckDB) stating the results
 
 SITE_CATCHMENT_COUNTS_SQL = f"""
 WITH {tb.CLEAN_PINGS_SQL},

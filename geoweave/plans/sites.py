@@ -110,7 +110,7 @@ def site_area_connectors(spark: SparkSession, folder: str) -> DataFrame:
     return encode_wkb(p.select("site_id", "area_id", "area_code", F.col("near.d").alias("length"), line.alias("geom")), "geom")
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB) stating results
+# ---------------------------------------------------------------- SQL (DuckDB) stating the results
 
 _SITES_SQL = """
 s AS (SELECT site_id, lon, lat FROM service_sites WHERE lon IS NOT NULL AND lat IS NOT NULL)"""
