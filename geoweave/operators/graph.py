@@ -80,18 +80,24 @@ def rank_chains(succ: DataFrame, node: str = "node", nxt: str = "next") -> DataF
     its head) and the node's 0-based position from the head.
     """
     s = succ.select(F.col(node).alias("n"), F.col(nxt).alias("x"))
-    # 1. least node of each cycle: pointer doubling with min. After ceil(log2 N) rounds every
-    #    chain pointer has run off its end, so the pointers still set are exactly those on cycles.
+    # 1. least node of each cycle: pointer doubling with min, where lo(n) is the least node in the
+    #    window of 2^k nodes from n and j(n) the node after it. The state is final once every live
+    #    pointer agrees with the node it points to, lo(n) == lo(j(n)): on a chain the two windows are
+    #    disjoint and can never agree, so chain pointers must first run off their ends; on a cycle,
+    #    agreement means the two windows together cover it, so lo is the cycle's least node. This
+    #    stops after log2 of the longest chain or cycle rounds, not log2 of the table.
     n_nodes = s.count()
     rounds = max(1, (n_nodes + 1).bit_length())
     st = s.select("n", F.col("n").alias("lo"), F.col("x").alias("j"))
-    for k in range(rounds):
-        if st.where(F.col("j").isNotNull()).limit(1).count() == 0:
+    for k in range(rounds + 1):
+        step = st.alias("a").join(st.alias("b"), F.col("a.j") == F.col("b.n"), "left").select(
+            F.col("a.n").alias("n"), F.col("a.lo").alias("lo"), F.col("a.j").alias("j"),
+            (F.col("a.j").isNull() | (F.col("a.lo") == F.col("b.lo"))).alias("settled"),
+            F.least(F.col("a.lo"), F.coalesce(F.col("b.lo"), F.col("a.lo"))).alias("lo2"), F.col("b.j").alias("j2"))
+        step = _cut(step, k)
+        if step.where(~F.col("settled")).limit(1).count() == 0:
             break
-        st = st.alias("a").join(st.alias("b"), F.col("a.j") == F.col("b.n"), "left").select(
-            F.col("a.n").alias("n"), F.least(F.col("a.lo"), F.coalesce(F.col("b.lo"), F.col("a.lo"))).alias("lo"),
-            F.col("b.j").alias("j"))
-        st = _cut(st, k)
+        st = step.select("n", F.col("lo2").alias("lo"), F.col("j2").alias("j"))
     on_cycle = st.where(F.col("j").isNotNull()).select("n", "lo")
     # 2. cut every cycle before its least node, then rank chains by doubling distances to the end
     cut = s.join(on_cycle, "n", "left").select(

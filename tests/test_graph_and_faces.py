@@ -81,3 +81,22 @@ def test_merge_chains_keeps_direction_and_stops_at_branches(spark):
     got = sorted(tuple((v.x, v.y) for v in r.coords) for r in chains.collect())
     assert got == sorted([((0.0, 0.0), (1.0, 0.0), (2.0, 0.0), (3.0, 0.0)), ((3.0, 0.0), (3.0, 1.0)),
                           ((3.0, 0.0), (4.0, 0.0)), ((5.0, 5.0), (6.0, 6.0)), ((5.0, 5.0), (4.0, 4.0))])
+
+
+def test_rank_chains_long_cycles_and_chains(spark):
+    rnd = random.Random(9)
+    ids = rnd.sample(range(10_000), 50 + 37 + 5)
+    chain, cycle, small = ids[:50], ids[50:87], ids[87:]
+    succ = {a: b for a, b in zip(chain, chain[1:])}
+    succ[chain[-1]] = None
+    for group in (cycle, small):
+        for a, b in zip(group, group[1:] + group[:1]):
+            succ[a] = b
+    df = spark.createDataFrame(list(succ.items()), "node long, next long")
+    got = {r.node: (r.head, r.pos) for r in rank_chains(df).collect()}
+    want = {n: (chain[0], k) for k, n in enumerate(chain)}
+    for group in (cycle, small):
+        lo = group.index(min(group))
+        order = group[lo:] + group[:lo]
+        want.update({n: (order[0], k) for k, n in enumerate(order)})
+    assert got == want
