@@ -67,13 +67,14 @@ def raw_pings(spark: SparkSession, folder: str) -> DataFrame:
 def dedupe_pings(df: DataFrame) -> DataFrame:
     """One row per ping_id: the copy received first (copies agree otherwise).
 
-    A hash aggregate on ping_id with map-side partial aggregation; ids are
-    unique apart from resends, so the shuffle has no hot key.
+    One aggregate on ping_id taking each column at the least received_at
+    (``min_by``); with fixed-width columns it is a hash aggregate with
+    map-side partial combining. Ids are unique apart from resends, so the
+    shuffle has no hot key.
     """
     others = [c for c in df.columns if c not in ("ping_id", "received_at")]
-    best = F.min(F.struct("received_at", *others)).alias("_b")
-    return df.groupBy("ping_id").agg(best).select(
-        "ping_id", *[F.col(f"_b.{c}").alias(c) for c in ["received_at", *others]]).select(*df.columns)
+    aggs = [F.min("received_at").alias("received_at")] + [F.min_by(c, "received_at").alias(c) for c in others]
+    return df.groupBy("ping_id").agg(*aggs).select(*df.columns)
 
 
 def clean_pings(spark: SparkSession, folder: str, columns: list[str] | None = None) -> DataFrame:
