@@ -18,15 +18,20 @@ DEFAULT_MAX_PAIRS = 500_000_000
 
 def all_pairs(x: DataFrame, y: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
               max_pairs: int = DEFAULT_MAX_PAIRS) -> DataFrame:
-    """Every (x row, y row) combination, with ``y`` broadcast after a size check."""
+    """Every (x row, y row) combination.
+
+    ``y`` is broadcast when counting proves it at most ``max_broadcast_rows``
+    rows; otherwise both sides are split into blocks and the block pairs are
+    joined (a shuffled cartesian product). A product above ``max_pairs`` is
+    refused rather than built.
+    """
     ny = y.count()
-    if ny > max_broadcast_rows:
-        raise ValueError(f"all-pairs table: the y side has {ny} rows, above the broadcast bound "
-                         f"{max_broadcast_rows}; filter or tile the inputs first")
     nx = x.count()
     if nx * ny > max_pairs:
         raise ValueError(f"all-pairs table of {nx} x {ny} rows exceeds {max_pairs} pairs")
-    return x.crossJoin(F.broadcast(y))
+    if ny <= max_broadcast_rows:
+        return x.crossJoin(F.broadcast(y))
+    return x.crossJoin(y)
 
 
 def nearest_on_edges(es: Column, px: Column, py: Column) -> Column:
