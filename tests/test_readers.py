@@ -117,3 +117,13 @@ def test_catalog_tables_keep_the_crs(spark, tiny):
     assert crs_of(back) == "EPSG:4326"
     assert _areas(back, "area_id") == pytest.approx(_areas(tb.areas(spark, tiny), "area_id"))
     spark.sql(f"DROP TABLE {name}")
+
+
+def test_sql_functions(spark):
+    from geoweave.functions import sql
+    names = sql.register(spark)
+    assert "gw_area" in names
+    r = spark.sql("SELECT gw_area(g) AS a, gw_is_valid(g) AS v, gw_xmax(g) AS x, gw_as_wkt(gw_make_valid(b)) AS w "
+                  "FROM (SELECT gw_geom_from_wkt('POLYGON ((0 0, 4 0, 4 3, 0 3, 0 0))') AS g, "
+                  "gw_geom_from_wkt('POLYGON ((0 0, 2 2, 2 0, 0 2, 0 0))') AS b)").first()
+    assert (r.a, r.v, r.x) == (12.0, True, 4.0) and r.w.startswith("MULTIPOLYGON")
