@@ -167,15 +167,24 @@ def tile_footprints(spark: SparkSession, folder: str, level: int = 12) -> DataFr
 def tile_speed_raster(spark: SparkSession, folder: str, level: int = 10) -> DataFrame:
     """Mean speed over the full block of tiles spanned by the reports; empty cells NULL.
 
-    The grid is generated from the block's bounds by ``sequence`` + ``explode``
-    and left-joined to the per-tile means; values are aggregated once.
+    The block's bounds are one small aggregate; its cells come from
+    ``spark.range`` (spread over tasks) and are left-joined to the per-tile
+    means, which are aggregated once.
     """
     p = _tiled(spark, folder, level, ["speed_kmh"])
     means = p.groupBy("tile_x", "tile_y").agg(F.avg("speed_kmh").alias("speed_kmh"))
+    # one small row per occupied tile, kept so the report scan runs once for bounds and values
+    from geoweave.session import scratch_dir
+    scratch_dir(spark, "raster")
+    means = means.checkpoint(eager=True)
     bounds = means.agg(F.min("tile_x").alias("x0"), F.max("tile_x").alias("x1"),
-                       F.min("tile_y").alias("y0"), F.max("tile_y").alias("y1"))
-    grid = bounds.select(F.explode(F.sequence("x0", "x1")).alias("tile_x"), "y0", "y1") \
-        .select("tile_x", F.explode(F.sequence("y0", "y1")).alias("tile_y"))
+                       F.min("tile_y").alias("y0"), F.max("tile_y").alias("y1")).first()
+    if bounds["x0"] is None:
+        return means.select(F.col("tile_x").cast("int"), F.col("tile_y").cast("int"), "speed_kmh")
+    nx, ny = bounds["x1"] - bounds["x0"] + 1, bounds["y1"] - bounds["y0"] + 1
+    # the block's cells numbered 0 .. nx*ny-1 and spread over tasks, not exploded from one row
+    grid = spark.range(nx * ny).select((F.col("id") % nx + bounds["x0"]).alias("tile_x"),
+                                       (F.floor(F.col("id") / nx) + bounds["y0"]).alias("tile_y"))
     return grid.join(means, ["tile_x", "tile_y"], "left").select(
         F.col("tile_x").cast("int"), F.col("tile_y").cast("int"), "speed_kmh")
 

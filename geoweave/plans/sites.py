@@ -14,6 +14,9 @@ from geoweave.plans import tables as tb
 from geoweave.sources.codec import encode_wkb
 
 
+MAX_MATRIX_COLUMNS = 5000
+
+
 def _located(spark, folder):
     return tb.sites(spark, folder).where(F.col("lon").isNotNull() & F.col("lat").isNotNull())
 
@@ -89,7 +92,9 @@ def site_area_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """
     s = _located(spark, folder).select("site_id", "lon", "lat")
     ar = tb.areas(spark, folder).select("area_id", "geom")
-    ids = [r["area_id"] for r in ar.select("area_id").orderBy("area_id").collect()]
+    ids = [r["area_id"] for r in ar.select("area_id").orderBy("area_id").limit(MAX_MATRIX_COLUMNS + 1).collect()]
+    if len(ids) > MAX_MATRIX_COLUMNS:
+        raise ValueError(f"more than {MAX_MATRIX_COLUMNS} areas for a dense matrix; use areas_containing_sites")
     hits = points_in_polygons(s, ar, x="lon", y="lat", predicate="intersects").select("site_id", "area_id")
     wide = hits.groupBy("site_id").pivot("area_id", ids).agg(F.count(F.lit(1)) > 0)
     out = s.select("site_id").join(wide, "site_id", "left")
