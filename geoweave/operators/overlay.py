@@ -66,42 +66,47 @@ def _union_group(key_cols: list[str]):
     return run
 
 
-def dissolve(df: DataFrame, by: list[str], geom: str = "geom", cell: float | None = None) -> DataFrame:
+def dissolve(df: DataFrame, by: list[str], geom: str = "geom", cell: float | None = None,
+             max_levels: int = 24) -> DataFrame:
     """One unioned geometry per group of ``by`` (inner boundaries removed); other columns dropped.
 
-    The union runs in two rounds so no single task receives a whole large
-    group: shapes are first unioned per (group, grid cell of their box
-    centre), which removes most inner boundaries close to where they occur,
-    and only those partial outlines are unioned per group in the second round.
+    The union is built bottom-up on a grid so no task receives a whole large
+    group: shapes are first unioned per (group, cell of their box centre);
+    then the cell coordinates are halved and the partial outlines of each
+    2 x 2 block are unioned, level by level, until every group is one cell.
+    Each round is a shuffle on (group, cell) with an Arrow batch union per key.
     """
     key_fields = [df.schema[k] for k in by]
-    schema = T.StructType([T.StructField(f.name, f.dataType) for f in key_fields]
-                          + [T.StructField("geom", GEOMETRY)])
     src = df.select(*by, F.col(geom).alias("_g")).where(F.col("_g").isNotNull())
     keys = list(by)
     if not keys:
         src = src.withColumn("_all", F.lit(1))
         keys = ["_all"]
+        key_fields = [T.StructField("_all", T.IntegerType())]
     boxed = with_box(src, "_g", "_b")
     if cell is None:
         from geoweave.operators.join import auto_cell_size
-        cell = auto_cell_size(boxed, "_bxmin", "_bymin", "_bxmax", "_bymax") * 8.0
-    boxed = boxed.withColumns({
-        "_cx": F.floor((F.col("_bxmin") + F.col("_bxmax")) / 2 / cell),
-        "_cy": F.floor((F.col("_bymin") + F.col("_bymax")) / 2 / cell)})
-    stage1_schema = T.StructType(schema.fields[:-1] + [T.StructField("_cx", T.LongType()),
-                                                       T.StructField("_cy", T.LongType()),
-                                                       T.StructField("geom", GEOMETRY)]) if by else None
-    if by:
-        part = boxed.select(*keys, "_cx", "_cy", "_g").groupBy(*keys, "_cx", "_cy") \
-            .applyInArrow(_union_group(keys + ["_cx", "_cy"]), stage1_schema)
-    else:
-        s1 = T.StructType([T.StructField("_all", T.IntegerType()), T.StructField("_cx", T.LongType()),
-                           T.StructField("_cy", T.LongType()), T.StructField("geom", GEOMETRY)])
-        part = boxed.select("_all", "_cx", "_cy", "_g").groupBy("_all", "_cx", "_cy") \
-            .applyInArrow(_union_group(["_all", "_cx", "_cy"]), s1)
-    part = part.select(*keys, F.col("geom").alias("_g"))
-    if by:
-        return part.groupBy(*keys).applyInArrow(_union_group(keys), schema)
-    out_schema = T.StructType([T.StructField("_all", T.IntegerType()), T.StructField("geom", GEOMETRY)])
-    return part.groupBy("_all").applyInArrow(_union_group(["_all"]), out_schema).drop("_all")
+        cell = auto_cell_size(boxed, "_bxmin", "_bymin", "_bxmax", "_bymax") * 16.0
+    level = boxed.select(*keys, F.floor((F.col("_bxmin") + F.col("_bxmax")) / 2 / cell).alias("_cx"),
+                         F.floor((F.col("_bymin") + F.col("_bymax")) / 2 / cell).alias("_cy"), "_g")
+    b = level.agg(F.min("_cx"), F.max("_cx"), F.min("_cy"), F.max("_cy")).first()
+    levels = 0
+    if b[0] is not None:
+        x0, x1, y0, y1 = (int(v) for v in b)
+        # the first level at which the extreme cells share one block (>> floors, as the parents do)
+        while levels < max_levels and ((x0 >> levels) != (x1 >> levels) or (y0 >> levels) != (y1 >> levels)):
+            levels += 1
+    schema = T.StructType([T.StructField(f.name, f.dataType) for f in key_fields]
+                          + [T.StructField("_cx", T.LongType()), T.StructField("_cy", T.LongType()),
+                             T.StructField("geom", GEOMETRY)])
+    for k in range(levels + 1):
+        unioned = level.groupBy(*keys, "_cx", "_cy").applyInArrow(_union_group(keys + ["_cx", "_cy"]), schema)
+        if k == levels:
+            level = unioned
+            break
+        # one level up: 2 x 2 blocks of cells share a parent cell
+        level = unioned.select(*keys, F.floor(F.col("_cx") / 2).alias("_cx"), F.floor(F.col("_cy") / 2).alias("_cy"),
+                               F.col("geom").alias("_g"))
+    # after the last level every group holds one cell: one row per group
+    out = level.drop("_cx", "_cy")
+    return out.drop("_all") if not by else out
