@@ -395,3 +395,35 @@ def force_dims(df: DataFrame, z: Column | None = None, m: Column | None = None,
         v["x"], v["y"], (z if z is not None else v["z"]) if has_z else None,
         (m if m is not None else v["m"]) if has_m else None), F.lit(has_z), F.lit(has_m)))
     return tag(out, geom, crs_of(df, geom))
+
+
+# ---------------------------------------------------------------- layer housekeeping
+
+def geometry_column(df: DataFrame, name: str | None = None) -> str | None:
+    """The layer's geometry column: ``name``, else the column tagged as active geometry, else a
+    geometry struct or binary column named geom, geometry or wkb_geometry, else the first binary column."""
+    from pyspark.sql import types as T
+    if name is not None:
+        if name not in df.columns:
+            raise ValueError(f"no column {name}")
+        return name
+    for f in df.schema.fields:
+        if ((f.metadata or {}).get("spatial") or {}).get("active"):
+            return f.name
+    for cand in ("geom", "geometry", "wkb_geometry"):
+        if cand in df.columns and isinstance(df.schema[cand].dataType, (T.StructType, T.BinaryType)):
+            return cand
+    return next((f.name for f in df.schema.fields if isinstance(f.dataType, T.BinaryType)), None)
+
+
+def drop_geometry(df: DataFrame, geom: str | None = None) -> DataFrame:
+    """The layer's attributes as a plain table."""
+    g = geometry_column(df, geom)
+    return df.drop(g) if g else df
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Run the plan once and keep the result in the session's checkpoint directory (lineage cut)."""
+    from geoweave.session import scratch_dir
+    scratch_dir(df.sparkSession, "materialize")
+    return df.checkpoint(eager=True)

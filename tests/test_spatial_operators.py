@@ -118,3 +118,13 @@ def test_transforms_keep_areas_and_pivots(spark):
     assert sorted(round(r.x, 6) for r in back) == [1.0, 3.0]
     r3 = S.rotate_3d(_points(spark, [(1, 0.0, 1.0)]), 90).select(F.col("geom")["parts"][0][0][0].alias("v")).first().v
     assert (round(r3.x, 9), round(r3.y, 9), round(r3.z, 9)) == (0.0, 0.0, 1.0)
+
+
+def test_layer_housekeeping(spark):
+    sq = _lattice(spark)
+    assert S.geometry_column(sq) == "geom"
+    assert S.drop_geometry(sq).columns == ["gid"]
+    m = S.materialize(sq)
+    assert m.count() == 9 and S.geometry_column(m) == "geom"
+    plain = spark.createDataFrame([(1, bytearray(b"\x01"))], "id int, shape binary")
+    assert S.geometry_column(plain) == "shape"
