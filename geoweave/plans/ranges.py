@@ -8,9 +8,9 @@ survivors per tracker-day are gathered, and one Arrow batch step builds
 many hulls at a time. A tracker sending a tenth of all reports is reduced on
 every executor like any other.
 
-Catchments assign every report to its nearest site with a native expression
-over the (small, counted) array of site generators; cells are the sites'
-Voronoi polygons, cut from a box by one half-plane per other generator.
+Catchments are the sites' Voronoi polygons, cut from a box by one half-plane
+per other generator; reports find their nearest site through a grid join on
+the cells' boxes and an exact distance comparison among those candidates.
 """
 
 from __future__ import annotations
@@ -142,25 +142,52 @@ def site_generators(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def site_catchments(spark: SparkSession, folder: str) -> DataFrame:
-    """Reports and trackers per site catchment (nearest generator, planar degrees) and its Voronoi cell."""
+    """Reports and trackers per site catchment (nearest generator, planar degrees) and its Voronoi cell.
+
+    The cells are computed first. A report's nearest generator owns a cell
+    holding the report, so the cells' boxes (grown by a small margin) serve
+    as the candidate index of a grid join, and the exact least distance, ties
+    to the smallest site_id, decides among the candidates. Reports outside
+    every cell box (beyond the cells' clipping box) are compared with all
+    generators instead.
+    """
+    from geoweave.functions import geometry as G
+    from geoweave.operators.join import box_pairs
+    from geoweave.session import scratch_dir
     gens = site_generators(spark, folder)
     n = gens.count()
     if n > DEFAULT_BROADCAST_ROWS // 100:
         raise ValueError(f"{n} site generators is too many to carry as one array")
-    arr = F.broadcast(gens.agg(F.array_sort(F.collect_list(F.struct("site_id", "lon", "lat"))).alias("gens")))
-    p = tb.clean_pings(spark, folder, ["device_id", "lon", "lat"]).crossJoin(arr)
-    nearest = F.array_min(F.transform("gens", lambda g: F.struct(
-        ((g["lon"] - F.col("lon")) * (g["lon"] - F.col("lon")) + (g["lat"] - F.col("lat")) * (g["lat"] - F.col("lat")))
-        .alias("d2"), g["site_id"].alias("site_id"))))
-    counts = p.select("device_id", nearest["site_id"].alias("site_id")).groupBy("site_id") \
-        .agg(F.count("*").alias("n_pings"), F.countDistinct("device_id").alias("n_devices"))
     ext = gens.agg(F.min("lon").alias("a"), F.min("lat").alias("b"), F.max("lon").alias("c"), F.max("lat").alias("d"))
     grow = F.greatest(F.col("c") - F.col("a"), F.col("d") - F.col("b"))
     box = ext.select(F.struct((F.col("a") - grow).alias("x0"), (F.col("b") - grow).alias("y0"),
                               (F.col("c") + grow).alias("x1"), (F.col("d") + grow).alias("y1")).alias("box"))
     all_xy = gens.agg(F.collect_list("lon").alias("ax"), F.collect_list("lat").alias("ay"))
     cells = gens.crossJoin(F.broadcast(box.crossJoin(all_xy))).select(
-        "site_id", _cells_udf(F.col("lon"), F.col("lat"), F.col("ax"), F.col("ay"), F.col("box")).alias("cell_geom"))
+        "site_id", F.col("lon").alias("glon"), F.col("lat").alias("glat"),
+        _cells_udf(F.col("lon"), F.col("lat"), F.col("ax"), F.col("ay"), F.col("box")).alias("cell_geom"))
+    scratch_dir(spark, "catchments")
+    cells = cells.checkpoint(eager=True)
+    eps = 1e-9
+    idx = G.with_bbox(cells.select("site_id", "glon", "glat", "cell_geom"), "cell_geom", "c_") \
+        .where(F.col("c_xmin").isNotNull())
+    idx = idx.withColumns({"c_xmin": F.col("c_xmin") - eps, "c_ymin": F.col("c_ymin") - eps,
+                           "c_xmax": F.col("c_xmax") + eps, "c_ymax": F.col("c_ymax") + eps}).drop("cell_geom")
+    p = tb.clean_pings(spark, folder, ["device_id", "lon", "lat"])
+    pb = p.select("ping_id", "device_id", "lon", "lat", F.col("lon").alias("p_x0"), F.col("lat").alias("p_y0"),
+                  F.col("lon").alias("p_x1"), F.col("lat").alias("p_y1"))
+    cand = box_pairs(pb, idx, lbox=("p_x0", "p_y0", "p_x1", "p_y1"), rbox=("c_xmin", "c_ymin", "c_xmax", "c_ymax"))
+    d2 = (F.col("glon") - F.col("lon")) * (F.col("glon") - F.col("lon")) \
+        + (F.col("glat") - F.col("lat")) * (F.col("glat") - F.col("lat"))
+    near = cand.groupBy("ping_id", "device_id").agg(F.min(F.struct(d2.alias("d2"), "site_id")).alias("n")) \
+        .select("ping_id", "device_id", F.col("n.site_id").alias("site_id"))
+    rest = p.join(near.select("ping_id"), "ping_id", "left_anti")
+    arr = F.broadcast(gens.agg(F.array_sort(F.collect_list(F.struct("site_id", "lon", "lat"))).alias("gens")))
+    far = rest.crossJoin(arr).select("ping_id", "device_id", F.array_min(F.transform("gens", lambda g: F.struct(
+        ((g["lon"] - F.col("lon")) * (g["lon"] - F.col("lon")) + (g["lat"] - F.col("lat")) * (g["lat"] - F.col("lat")))
+        .alias("d2"), g["site_id"].alias("site_id"))))["site_id"].alias("site_id"))
+    counts = near.unionByName(far).groupBy("site_id") \
+        .agg(F.count("*").alias("n_pings"), F.countDistinct("device_id").alias("n_devices"))
     out = cells.join(counts, "site_id", "left").select(
         "site_id", F.coalesce("n_pings", F.lit(0)).alias("n_pings"), F.coalesce("n_devices", F.lit(0)).alias("n_devices"),
         "cell_geom")
