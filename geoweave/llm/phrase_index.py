@@ -10,8 +10,8 @@ from __future__ import annotations
 import numpy as np
 
 
-def suffix_order(codes: np.ndarray) -> np.ndarray:
-    """Start positions of all suffixes in sorted order, by prefix doubling."""
+def suffix_order(codes: np.ndarray, depth: int | None = None) -> np.ndarray:
+    """Start positions of all suffixes in sorted order, by prefix doubling; only their first ``depth`` codes count, if given."""
     n, k = len(codes), 1
     rank = codes.astype(np.int64)
     while True:
@@ -24,7 +24,7 @@ def suffix_order(codes: np.ndarray) -> np.ndarray:
         new[1:] = np.cumsum(key[1:] != key[:-1])
         rank[order] = new
         k *= 2
-        if k >= n or (n and new[-1] == n - 1):
+        if k >= min(n, depth or n) or new[-1] == n - 1:
             return order
 
 
