@@ -146,10 +146,10 @@ def scores(model: dict, texts: pa.Array) -> np.ndarray:
     return np.where(np.isinf(out), 0.0, _sigmoid(out))
 
 
-def train(texts: list[str], labels: list[int], rounds: int = 8, batch: int = 256, rate: float = 0.05, spread: int = 12, seed: int = 0) -> dict:
-    """Fit a model to labelled texts.
+def train(texts: list[str], labels: list[int], steps: int = 600, batch: int = 256, rate: float = 0.1, spread: int = 12, seed: int = 0) -> dict:
+    """Fit a model to labelled texts in about ``steps`` updates.
 
-    The first two rounds learn from up to ``spread`` random windows of each text;
+    The first half of them learn from up to ``spread`` random windows of each text;
     later ones from the highest-scoring windows, which decide a text's score.
     """
     model, r = new_model(seed), np.random.default_rng(seed)
@@ -164,14 +164,16 @@ def train(texts: list[str], labels: list[int], rounds: int = 8, batch: int = 256
     def update(name, gradient, rows=slice(None)):
         squares[name][rows] += gradient ** 2
         model[name][rows] -= rate * gradient / np.sqrt(squares[name][rows])
-    for k in range(rounds):
-        by = r.random(len(doc)) if k < 2 else -window_logits(model, lexicon, start, size)
+    done = 0
+    while done < steps:
+        wide = done < steps / 2
+        by = r.random(len(doc)) if wide else -window_logits(model, lexicon, start, size)
         order = np.lexsort((by, doc))
         place = np.arange(len(doc)) - np.searchsorted(doc, doc)
-        chosen = r.permutation(order[place < (spread if k < 2 else 2 - (label[doc] > 0))])
+        chosen = r.permutation(order[place < (spread if wide else 2 - (label[doc] > 0))])
         positive = max(1e-3, float(label[doc[chosen]].mean()))
         for a in range(0, len(chosen), batch):
-            some = chosen[a:a + batch]
+            some, done = chosen[a:a + batch], done + 1
             tokens, here = _laid(lexicon.word, start[some], size[some])
             distinct, local = np.unique(tokens, return_inverse=True)
             local = local.reshape(tokens.shape)

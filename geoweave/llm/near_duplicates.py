@@ -116,14 +116,8 @@ def _similar(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
     return pairs.join(a, "a").join(b, "b").select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long")
 
 
-def near_duplicates(docs: DataFrame, record: str = "doc_id", text: str = "text", threshold: float = SIMILARITY) -> DataFrame:
-    """One row for each row of ``docs``: its record id, ``class_id`` and ``text_key``.
-
-    ``class_id`` is the least record id among texts linked by near copies, directly
-    or through others. Equal texts are copies, also texts without words. A text
-    of fewer than five words has one shingle. A null text is no copy of
-    anything: its class is its own record id.
-    """
+def _classes(docs: DataFrame, record: str, text: str, threshold: float) -> tuple[DataFrame, DataFrame]:
+    """Rows with a text (record, h, g), and each distinct text (h, g) with its class: class_id, and whether it is the one to keep."""
     key = F.struct(F.xxhash64(text).alias("h"), F.xxhash64(F.col(text), F.lit(1)).alias("g"))
     rows = settle(append(docs.select(F.col(record).alias("record"), F.col(text).alias("text"), key.alias("text_key")).where("text IS NOT NULL"),
                          _bands, [T.StructField("bands", T.ArrayType(T.LongType()))], keep=["record", "text_key"]), "bands")
@@ -160,10 +154,23 @@ def near_duplicates(docs: DataFrame, record: str = "doc_id", text: str = "text",
 
     numbered = texts.join(label.withColumnRenamed("node", "number"), "number", "left") \
         .select("h", "g", "least", F.coalesce("component", "number").alias("part"))
-    classes = numbered.join(numbered.groupBy("part").agg(F.min("least").alias("class_id")), "part").select("h", "g", "class_id")
-    found = rows.select("record", "text_key", "text_key.h", "text_key.g").join(classes, ["h", "g"]).select("record", "class_id", "text_key")
-    none = docs.where(F.col(text).isNull()).select(F.col(record).alias("record"), F.col(record).alias("class_id"), F.lit(None).cast(found.schema["text_key"].dataType).alias("text_key"))
-    return found.union(none).withColumnRenamed("record", record)
+    heads = numbered.groupBy("part").agg(F.min(F.struct(F.col("least").isNull().alias("unnamed"), "least", "h", "g")).alias("head"))
+    classes = numbered.join(heads, "part").select(
+        "h", "g", F.col("head.least").alias("class_id"), ((F.col("h") == F.col("head.h")) & (F.col("g") == F.col("head.g"))).alias("stays"), "least")
+    return rows.select("record", "text_key.h", "text_key.g"), classes
+
+
+def near_duplicates(docs: DataFrame, record: str = "doc_id", text: str = "text", threshold: float = SIMILARITY) -> DataFrame:
+    """One row for each row of ``docs``: its record id and ``class_id``.
+
+    ``class_id`` is the least record id among texts linked by near copies, directly
+    or through others. Equal texts are copies, also texts without words. A text
+    of fewer than five words has one shingle. A null text is no copy of
+    anything: its class is its own record id.
+    """
+    rows, classes = _classes(docs, record, text, threshold)
+    none = docs.where(F.col(text).isNull()).select(F.col(record).alias("record"), F.col(record).alias("class_id"))
+    return rows.join(classes, ["h", "g"]).select("record", "class_id").union(none).withColumnRenamed("record", record)
 
 
 def drop_near_duplicates(docs: DataFrame, record: str = "doc_id", text: str = "text", threshold: float = SIMILARITY) -> DataFrame:
@@ -171,15 +178,14 @@ def drop_near_duplicates(docs: DataFrame, record: str = "doc_id", text: str = "t
 
     Rows without text stay. Of rows equal in id and text one stays.
     """
-    classes = near_duplicates(docs, record, text, threshold)
-    heads = classes.where(F.col(record).eqNullSafe(F.col("class_id")) & F.col("text_key").isNotNull()) \
-        .groupBy(record, "text_key").agg(F.lit(True).alias("stays"))
-    one = heads.groupBy(record).agg(F.min("text_key").alias("text_key"))
-    key = F.struct(F.xxhash64(text).alias("h"), F.xxhash64(F.col(text), F.lit(1)).alias("g"))
-    kept = docs.where(F.col(text).isNotNull()).withColumn("kept_key", key)
-    one = one.select(F.col(record).alias("kept_record"), F.col("text_key").alias("kept_text"))
-    kept = kept.join(one, kept[record].eqNullSafe(one["kept_record"]) & (kept["kept_key"] == one["kept_text"]), "left_semi")
-    return kept.drop("kept_key").dropDuplicates([record]).unionByName(docs.where(F.col(text).isNull()))
+    _, classes = _classes(docs, record, text, threshold)
+
+    def name(column):
+        return F.coalesce(F.col(column).cast("string"), F.lit(""))
+    heads = classes.where("stays").select(name("least").alias("kept_name"), F.col("h").alias("kept_h"), F.col("g").alias("kept_g"))
+    keys = {"kept_name": name(record), "kept_h": F.xxhash64(text), "kept_g": F.xxhash64(F.col(text), F.lit(1))}
+    kept = docs.where(F.col(text).isNotNull()).withColumns(keys).join(heads, list(keys), "left_semi").dropDuplicates(list(keys))
+    return kept.select(docs.columns).union(docs.where(F.col(text).isNull()))
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
