@@ -20,6 +20,8 @@ from geoweave.session import ensure_package_on_executors
 
 #: Text bytes handled at once; a longer single text is handled alone.
 SLICE_BYTES = 4 << 20
+#: Bytes whose words are hashed together.
+HASHED_BYTES = 1 << 18
 
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _STEP = np.uint64(0xD6E8FEB86659FD93)
@@ -91,11 +93,17 @@ class Words:
         if not len(self.start):
             self.hash = np.zeros(0, np.uint64)
             return
-        at = np.arange(self.start[0], n)
-        at -= np.repeat(self.start, np.diff(np.append(self.start, n)))
-        terms = powers(int(at.max()) + 1)[at]
-        terms *= _VALUE[self.data[self.start[0]:]]
-        self.hash = mix(np.add.reduceat(terms, self.start - self.start[0]))
+        self.hash = np.empty(len(self.start), np.uint64)
+        bounds = np.append(self.start, n)
+        a = 0
+        while a < len(self.start):
+            # some words at a time, so the terms of their bytes stay few
+            b = max(a + 1, int(np.searchsorted(self.start, bounds[a] + HASHED_BYTES)))
+            at = np.arange(bounds[a], bounds[b]) - np.repeat(self.start[a:b], np.diff(bounds[a:b + 1]))
+            terms = powers(int(at.max()) + 1)[at]
+            terms *= _VALUE[self.data[bounds[a]:bounds[b]]]
+            self.hash[a:b] = mix(np.add.reduceat(terms, self.start[a:b] - bounds[a]))
+            a = b
 
     def ends(self) -> np.ndarray:
         """The byte after each word."""
@@ -132,13 +140,13 @@ def shingles(words: Words, size: int = 5) -> tuple[np.ndarray, np.ndarray]:
     return mix(out), doc
 
 
-def slices(batches: Iterator[pa.RecordBatch], text: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each holds at most ``limit`` bytes of text, or one longer row."""
+def slices(batches: Iterator[pa.RecordBatch], *texts: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that each holds at most ``limit`` bytes in its text columns, or one longer row."""
     for batch in batches:
         if not batch.num_rows:
             continue
-        size = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False)
-        total, at = np.cumsum(size, dtype=np.int64), 0
+        size = sum(pc.fill_null(pc.binary_length(batch.column(t)), 0).to_numpy(zero_copy_only=False).astype(np.int64) for t in texts)
+        total, at = np.cumsum(size), 0
         while at < batch.num_rows:
             done = total[at - 1] if at else 0
             to = max(at + 1, int(np.searchsorted(total, done + limit, "right")))
@@ -163,7 +171,7 @@ def append(df: DataFrame, make: Callable[[], Callable[[pa.Array], list]], fields
 
     def run(batches):
         compute = make()
-        for part in slices(batches, text, limit):
+        for part in slices(batches, text, limit=limit):
             yield pa.RecordBatch.from_arrays([part.column(c) for c in kept] + compute(part.column(text)), kept + inner)
 
     read = df.select(*[F.col(f"`{c}`") for c in dict.fromkeys([*kept, text])])

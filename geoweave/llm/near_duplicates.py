@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from geoweave.llm.arrow_text import Words, append, mix, shingles
+from geoweave.llm.arrow_text import Words, append, mix, shingles, slices
 from geoweave.llm.scratch import settle
 from geoweave.operators.graph import connected_components
 from geoweave.session import ensure_package_on_executors
@@ -108,7 +108,7 @@ def _similar(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
     ensure_package_on_executors(pairs.sparkSession)
 
     def run(batches):
-        for batch in batches:
+        for batch in slices(batches, "text_a", "text_b"):
             near = similarity(batch.column("text_a"), batch.column("text_b")) >= threshold
             yield pa.RecordBatch.from_arrays([batch.column(c).filter(pa.array(near)) for c in ("a", "b")], ["a", "b"])
 

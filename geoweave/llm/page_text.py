@@ -168,7 +168,7 @@ def main_text(pages: DataFrame, url: str = "url", html: str = "html", keep: list
 
     def run(batches):
         held, size = [], 0
-        for batch in slices(batches, html, TOGETHER // 4):
+        for batch in slices(batches, html, limit=TOGETHER // 4):
             held.append(batch)
             size += batch.nbytes
             if size >= TOGETHER:
