@@ -42,16 +42,22 @@ class Lexicon:
         self.begins = np.cumsum(size) - size
         at = np.arange(int(size.sum())) + np.repeat(start - self.begins, size)
         left = np.repeat(end, size) - at
-        data = np.append(FOLD[words.data], np.zeros(3, np.uint8)).astype(np.uint64)
         group = (at == np.repeat(start, size)).astype(np.uint64)
         for k in range(4):
-            group = (group << np.uint64(8)) | np.where(left > k, data[at + k], np.uint64(0))
+            group <<= np.uint64(8)
+            group |= np.where(left > k, FOLD[words.data[np.minimum(at + k, len(words.data) - 1)]], np.uint8(0))
         self.own = (words.hash[first] % np.uint64(BUCKETS)).astype(np.int64)
-        self.groups = (mix(group) % np.uint64(BUCKETS)).astype(np.int64) + BUCKETS
+        self.groups = (mix(group) % np.uint64(BUCKETS)).astype(np.int32) + BUCKETS
         self.size = size
 
     def vectors(self, table: np.ndarray) -> np.ndarray:
-        return table[self.own] + np.add.reduceat(table[self.groups], self.begins) / self.size[:, None].astype(np.float32)
+        out = table[self.own]
+        for a in range(0, len(out), TOGETHER):
+            begins = self.begins[a:a + TOGETHER + 1]
+            to = begins[-1] if len(begins) > TOGETHER else len(self.groups)
+            parts = np.add.reduceat(table[self.groups[begins[0]:to]], begins[:TOGETHER] - begins[0])
+            out[a:a + TOGETHER] += parts / self.size[a:a + TOGETHER, None].astype(np.float32)
+        return out
 
 
 def windows(first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
