@@ -11,6 +11,7 @@ byte pieces, so decoding gives every text back exactly.
 from __future__ import annotations
 
 import os
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -19,11 +20,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from geoweave.llm.arrow_text import append, flat, mix, powers
-from geoweave.llm.token_files import take_runs
+from geoweave.llm.token_files import Remembered, cut_column, take_runs
 from geoweave.session import ensure_package_on_executors
 
 #: Text bytes encoded together.
-TEXT_BYTES = 12 << 20
+TEXT_BYTES = 6 << 20
 #: Characters searched together.
 CHARS = 1 << 18
 #: Score of a character spelled in bytes: below any path of pieces.
@@ -162,8 +163,13 @@ def _stretches(col: pa.Array) -> tuple[pa.Array, np.ndarray]:
     cut[1:] |= line[:-1] | (blank[1:] & ~blank[:-1])
     cut[offsets[:-1]] = True
     at = np.flatnonzero(cut)
-    pieces = pa.Array.from_buffers(pa.string(), len(at), [None, pa.py_buffer(np.append(at, len(data)).astype(np.int32)), pa.py_buffer(data)])
-    return pieces, np.searchsorted(at, offsets)
+    return cut_column(data, at), np.searchsorted(at, offsets)
+
+
+@cache
+def _piece_encoder(model: bytes) -> Remembered:
+    """The encoder of a model, one in each Python worker."""
+    return Remembered(Pieces(model).encode)
 
 
 def _load(spark: SparkSession, model_file: str):
@@ -176,15 +182,12 @@ def encode_pieces(docs: DataFrame, model_file: str, text: str = "text", keep: li
     model = _load(docs.sparkSession, model_file)
 
     def make():
-        pieces = Pieces(model.value)
+        encode = _piece_encoder(model.value)
 
         def compute(col):
             stretches, first = _stretches(col)
-            distinct = stretches.dictionary_encode()
-            length, values = pieces.encode(distinct.dictionary.to_pylist())
-            which = distinct.indices.to_numpy()
-            ids = take_runs(length, values, which)
-            cut = np.concatenate([[0], np.cumsum(length[which])])[first]
+            length, ids = encode(stretches)
+            cut = np.concatenate([[0], np.cumsum(length)])[first]
             return [pa.ListArray.from_arrays(pa.array(cut, pa.int32()), pa.array(ids, pa.int32()),
                                              mask=col.is_null() if col.null_count else None)]
         return compute

@@ -16,9 +16,12 @@ from __future__ import annotations
 import itertools
 import os
 import zlib
+from collections.abc import Callable
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -33,11 +36,17 @@ from geoweave.session import ensure_package_on_executors
 BLOCK_IDS = 1 << 16
 RUN_IDS = 1 << 19
 #: Text bytes encoded together.
-TEXT_BYTES = 12 << 20
+TEXT_BYTES = 6 << 20
 PLANES = 4
 
-_BLANK = np.zeros(256, bool)
-_BLANK[[9, 10, 11, 12, 13, 32]] = True
+# Kinds of bytes: blanks, letters and digits, punctuation; all others, with the apostrophe of "it's", are never cut off.
+_BLANK, _PLAIN, _MARK, _OTHER = 1, 10, 20, 100
+_KIND = np.full(256, _OTHER, np.uint8)
+_KIND[33:127] = _MARK
+for _low, _high in ((48, 58), (65, 91), (97, 123)):
+    _KIND[_low:_high] = _PLAIN
+_KIND[39] = _OTHER
+_KIND[[9, 10, 11, 12, 13, 32]] = _BLANK
 
 
 def pack(ids: np.ndarray) -> list[list[bytes]]:
@@ -62,29 +71,76 @@ def take_runs(lengths: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np
     return values[np.arange(int(n.sum())) + np.repeat(from_[wanted] - (np.cumsum(n) - n), n)]
 
 
-def encode_texts(tokenizer, col: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray]:
+class Remembered:
+    """Encodes pieces of text, each distinct one once while it is remembered.
+
+    ``encode`` takes a list of strings and returns how many ids each has and all
+    ids end to end. Up to ``most`` pieces are kept between calls.
+    """
+
+    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], most: int = 1 << 20):
+        self.encode, self.most = encode, most
+        self.known, self.length, self.values = pa.array([], pa.string()), np.zeros(0, np.int64), np.zeros(0, np.uint32)
+
+    def __call__(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Number of ids of every piece, and all their ids."""
+        distinct = pieces.dictionary_encode()
+        place = pc.index_in(distinct.dictionary, value_set=self.known)
+        new = distinct.dictionary.filter(place.is_null())
+        if len(self.known) + len(new) > self.most:
+            self.known, self.length, self.values = self.known[:0], self.length[:0], self.values[:0]
+            new, place = distinct.dictionary, pa.nulls(len(distinct.dictionary), pa.int32())
+        if len(new):
+            length, values = self.encode(new.to_pylist())
+            place = np.where(place.is_null(), len(self.known) + np.cumsum(place.is_null()) - 1, pc.fill_null(place, 0))
+            self.known = pa.concat_arrays([self.known, new])
+            self.length, self.values = np.concatenate([self.length, length]), np.concatenate([self.values, values.astype(np.uint32)])
+        which = np.asarray(place)[distinct.indices.to_numpy()]
+        return self.length[which], take_runs(self.length, self.values, which)
+
+
+def cut_column(data: np.ndarray, cuts: np.ndarray) -> pa.Array:
+    """The UTF-8 bytes of a column as the strings between cuts, without a copy."""
+    ends = np.append(cuts, len(data)).astype(np.int32)
+    return pa.Array.from_buffers(pa.string(), len(cuts), [None, pa.py_buffer(ends), pa.py_buffer(data)])
+
+
+@cache
+def _word_encoder(definition: str) -> Remembered:
+    """The encoder of a tokenizer file, one in each Python worker."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    from tokenizers import Tokenizer
+    tokenizer = Tokenizer.from_str(definition)
+
+    def encode(pieces):
+        ids = [e.ids for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+        length = np.fromiter(map(len, ids), np.int64, len(ids))
+        return length, np.fromiter(itertools.chain.from_iterable(ids), np.uint32, int(length.sum()))
+    return Remembered(encode)
+
+
+def encode_texts(encoder: Remembered, col: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray]:
     """Ids of all texts end to end, each closed by ``end``, and how many each text has.
 
-    The tokenizer drops white space and never joins what it separates, so each
-    distinct piece between blanks is encoded once.
+    The tokenizer drops white space and splits letters and digits from
+    punctuation before it merges anything, so texts are cut there and each
+    distinct piece is encoded once. Special tokens start with ``<|``; where that
+    occurs, cuts lie at blanks only.
     """
     data, offsets = flat(col)
     if not len(data):
         return np.full(len(col), end, np.uint32), np.ones(len(col), np.int64)
-    blank = _BLANK[data]
-    data = np.where(blank, np.uint8(32), data)
-    begins = np.zeros(len(data), bool)
-    begins[1:] = blank[:-1] & ~blank[1:]
-    begins[offsets[:-1][offsets[:-1] < len(data)]] = True
-    at = np.flatnonzero(begins)
-    pieces = pa.Array.from_buffers(pa.string(), len(at), [None, pa.py_buffer(np.append(at, len(data)).astype(np.int32)), pa.py_buffer(data)])
-    distinct = pieces.dictionary_encode()
-    known = [e.ids for e in tokenizer.encode_batch_fast(distinct.dictionary.to_pylist(), add_special_tokens=False)]
-    length = np.fromiter(map(len, known), np.int64, len(known))
-    values = np.fromiter(itertools.chain.from_iterable(known), np.uint32, int(length.sum()))
-    piece = distinct.indices.to_numpy()
-    before = np.concatenate([[0], np.cumsum(length[piece])])[np.searchsorted(at, offsets)]
-    return np.insert(take_runs(length, values, piece), before[1:], end), np.diff(before) + 1
+    kind = _KIND[data]
+    data = np.where(kind == _BLANK, np.uint8(32), data)
+    cut = np.zeros(len(data), bool)
+    cut[1:] = (kind[:-1] == _BLANK) & (kind[1:] != _BLANK)
+    if b"<|" not in data.tobytes():
+        cut[1:] |= kind[:-1] + kind[1:] == _PLAIN + _MARK
+    cut[offsets[:-1][offsets[:-1] < len(data)]] = True
+    at = np.flatnonzero(cut)
+    length, ids = encoder(cut_column(data, at))
+    before = np.concatenate([[0], np.cumsum(length)])[np.searchsorted(at, offsets)]
+    return np.insert(ids, before[1:], end), np.diff(before) + 1
 
 
 def write_tokens(docs: DataFrame, tokenizer_file: str, end: int, record: str = "doc_id", text: str = "text") -> DataFrame:
@@ -102,9 +158,7 @@ def write_tokens(docs: DataFrame, tokenizer_file: str, end: int, record: str = "
         T.StructField("blocks", T.ArrayType(T.ArrayType(T.BinaryType())))])
 
     def run(batches):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-        tokenizer, part, number = Tokenizer.from_str(definition.value), TaskContext.get().partitionId(), 0
+        encoder, part, number = _word_encoder(definition.value), TaskContext.get().partitionId(), 0
         held: list = []
 
         def flush():
@@ -115,8 +169,8 @@ def write_tokens(docs: DataFrame, tokenizer_file: str, end: int, record: str = "
                 pa.array([part], pa.int32()), pa.array([number], pa.int32()), pa.array([len(ids)], pa.int64()),
                 pa.ListArray.from_arrays(pa.array([0, len(records)], pa.int32()), records), pa.array([lengths], pa.list_(pa.int64())),
                 pa.array([pack(ids)], pa.list_(pa.list_(pa.binary())))], schema.names)
-        for batch in slices(batches, text, TEXT_BYTES):
-            ids, lengths = encode_texts(tokenizer, batch.column(text), end)
+        for batch in slices(batches, text, limit=TEXT_BYTES):
+            ids, lengths = encode_texts(encoder, batch.column(text), end)
             held.append((batch.column(record), ids, lengths))
             if sum(len(h[1]) for h in held) >= RUN_IDS:
                 yield flush()
