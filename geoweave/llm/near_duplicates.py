@@ -15,9 +15,11 @@ and no link between different texts is given up.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -31,6 +33,9 @@ REGISTERS = 64
 #: Registers in a band: 16 bands of 4 find a pair of similarity 0.8 with probability 0.9998.
 BAND = 4
 
+#: Integers of 64 bits that tell which shingles a text may have.
+PRESENT = 24
+
 _STEP, _LEVEL = np.uint64(0xA0761D6478BD642F), np.uint64(0xE7037ED1A0B428DB)
 
 
@@ -99,35 +104,54 @@ def _bands():
             bands = mix(bands ^ registers[:, k::BAND])
         some = np.bincount(doc, minlength=len(col)) > 0
         cut = np.concatenate([[0], np.cumsum(np.where(some, bands.shape[1], 0))])
-        return [pa.ListArray.from_arrays(pa.array(cut, pa.int32()), pa.array(bands[some].reshape(-1).view(np.int64)))]
+        # one bit for each shingle, by its hash
+        present = np.zeros(len(col) * PRESENT, np.uint64)
+        np.bitwise_or.at(present, doc * PRESENT + (item % np.uint64(PRESENT)).astype(np.int64), np.uint64(1) << (item >> np.uint64(20) & np.uint64(63)))
+        return [pa.ListArray.from_arrays(pa.array(cut, pa.int32()), pa.array(bands[some].reshape(-1).view(np.int64))),
+                pa.ListArray.from_arrays(pa.array(np.arange(0, len(present) + 1, PRESENT), pa.int32()), pa.array(present.view(np.int64))),
+                pa.array(np.bincount(doc, weight, len(col)).astype(np.int64))]
     return compute
 
 
 def _similar(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
-    """The pairs (a, b) of text numbers that are near copies."""
+    """The pairs (a, b) of text numbers whose bags are near copies."""
     ensure_package_on_executors(pairs.sparkSession)
 
     def run(batches):
         for batch in slices(batches, "text_a", "text_b"):
-            near = similarity(batch.column("text_a"), batch.column("text_b")) >= threshold
-            yield pa.RecordBatch.from_arrays([batch.column(c).filter(pa.array(near)) for c in ("a", "b")], ["a", "b"])
+            near = pa.array(similarity(batch.column("text_a"), batch.column("text_b")) >= threshold)
+            yield pa.RecordBatch.from_arrays([batch.column(c).filter(near) for c in ("a", "b")], ["a", "b"])
 
     a, b = (texts.select(F.col("number").alias(k), F.col("text").alias(f"text_{k}")) for k in "ab")
     return pairs.join(a, "a").join(b, "b").select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long")
 
 
+def _may_be_near(a: str, b: str, threshold: float) -> Column:
+    """Whether two bags can be similar enough: each bit that only one of them has stands for a shingle the other lacks."""
+    def enough(common):
+        return common * (1 + threshold) + 1e-6 >= threshold * (F.col(f"{a}size") + F.col(f"{b}size"))
+    only_a = sum(F.bit_count(F.get(f"{a}present", F.lit(k)).bitwiseAND(F.bitwise_not(F.get(f"{b}present", F.lit(k))))) for k in range(PRESENT))
+    # the other way round only for what is left, as a loop that keeps the compiled code of the first test small
+    only_b = F.aggregate(F.zip_with(f"{b}present", f"{a}present", lambda p, q: F.bit_count(p.bitwiseAND(F.bitwise_not(q)))), F.lit(0), lambda n, k: n + k)
+    return enough(F.col(f"{a}size") - only_a) & enough(F.col(f"{b}size") - only_b)
+
+
 def _classes(docs: DataFrame, record: str, text: str, threshold: float) -> tuple[DataFrame, DataFrame]:
     """Rows with a text (record, h, g), and each distinct text (h, g) with its class: class_id, and whether it is the one to keep."""
     key = F.struct(F.xxhash64(text).alias("h"), F.xxhash64(F.col(text), F.lit(1)).alias("g"))
     rows = settle(append(docs.select(F.col(record).alias("record"), F.col(text).alias("text"), key.alias("text_key")).where("text IS NOT NULL"),
-                         _bands, [T.StructField("bands", T.ArrayType(T.LongType()))], keep=["record", "text_key"]), "bands")
-    texts = settle(rows.groupBy("text_key.h", "text_key.g").agg(F.min("record").alias("least"), F.first("bands").alias("bands"))
+                         _bands, [T.StructField("bands", T.ArrayType(T.LongType())), T.StructField("present", T.ArrayType(T.LongType())),
+                                 T.StructField("size", T.LongType())], keep=["record", "text_key"]), "bands")
+    texts = settle(rows.groupBy("text_key.h", "text_key.g").agg(F.min("record").alias("least"), F.first("bands").alias("bands"), F.first("present").alias("present"), F.first("size").alias("size"))
                    .withColumn("number", F.monotonically_increasing_id()), "texts")
 
-    # texts that share a band, each with the band's first text
+    # texts that share a band, each with the band's head: the text that shares most bands with most others,
+    # so the least altered one of a group of copies
     band = texts.select("number", F.posexplode("bands").alias("band", "value"))
-    shared = band.groupBy("band", "value").agg(F.min("number").alias("head"), F.count("*").alias("n")).where("n > 1")
-    members = settle(band.join(shared, ["band", "value"]), "band-members")
+    sharing = settle(band.join(band.groupBy("band", "value").agg(F.count("*").alias("n")).where("n > 1"), ["band", "value"]), "band-sharing")
+    central = sharing.join(sharing.groupBy("number").agg(F.sum("n").alias("others")), "number")
+    heads = central.groupBy("band", "value").agg(F.max_by("number", F.struct("others", "number")).alias("head"))
+    members = settle(sharing.join(heads, ["band", "value"]), "band-members")
     stars = members.where("number != head").select(F.col("head").alias("a"), F.col("number").alias("b")).distinct()
 
     # their texts: one row of ``docs`` for each
@@ -139,15 +163,18 @@ def _classes(docs: DataFrame, record: str, text: str, threshold: float) -> tuple
     near = settle(_similar(stars, bodies, threshold), "near-stars")
     label = settle(connected_components(near, "a", "b"), "near-labels")
 
-    # bands whose texts still lie in several groups: compare across groups, all but the band's largest with every other
+    # bands whose texts still lie in several groups: compare across groups, all but the band's largest with every
+    # other, unless their shingles can't overlap enough
     placed = members.where("n > 2").join(label.withColumnRenamed("node", "number"), "number", "left") \
         .select("band", "value", "number", F.coalesce("component", "number").alias("part"))
     parts = placed.groupBy("band", "value", "part").agg(F.count("*").alias("n"))
     split = parts.groupBy("band", "value").agg(F.count("*").alias("parts"), F.max_by("part", F.struct("n", "part")).alias("largest")).where("parts > 1")
-    apart = settle(placed.join(split, ["band", "value"]).select("band", "value", "number", "part", "largest"), "parts-apart")
-    left = apart.where("part != largest").select("band", "value", F.col("number").alias("x"), F.col("part").alias("x_part"))
-    across = left.join(apart, ["band", "value"]).where((F.col("part") != F.col("x_part")) & ((F.col("part") == F.col("largest")) | (F.col("x") < F.col("number")))) \
-        .select(F.least("x", "number").alias("a"), F.greatest("x", "number").alias("b")).distinct().join(stars, ["a", "b"], "left_anti")
+    apart = settle(placed.join(split, ["band", "value"]).join(texts.select("number", "present", "size"), "number"), "parts-apart")
+    left = apart.where("part != largest").select("band", "value", *[F.col(c).alias(f"x_{c}") for c in ("number", "part", "present", "size")])
+    across = left.join(apart, ["band", "value"]).where(
+        (F.col("part") != F.col("x_part")) & ((F.col("part") == F.col("largest")) | (F.col("x_number") < F.col("number")))
+        & _may_be_near("x_", "", threshold)) \
+        .select(F.least("x_number", "number").alias("a"), F.greatest("x_number", "number").alias("b")).distinct()
     more = settle(_similar(across, bodies, threshold), "near-across")
     if not more.isEmpty():
         label = settle(connected_components(near.union(more), "a", "b"), "near-labels")
