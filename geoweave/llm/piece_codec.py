@@ -11,10 +11,12 @@ byte pieces, so decoding gives every text back exactly.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,9 +26,11 @@ from geoweave.llm.token_files import Remembered, cut_column, take_runs
 from geoweave.session import ensure_package_on_executors
 
 #: Text bytes encoded together.
-TEXT_BYTES = 6 << 20
+TEXT_BYTES = 3 << 20
+#: Ids decoded together.
+DECODED = 1 << 19
 #: Characters searched together.
-CHARS = 1 << 18
+CHARS = 1 << 16
 #: Score of a character spelled in bytes: below any path of pieces.
 _SPELLED = -1e12
 _BITS = 22
@@ -169,7 +173,7 @@ def _stretches(col: pa.Array) -> tuple[pa.Array, np.ndarray]:
 @cache
 def _piece_encoder(model: bytes) -> Remembered:
     """The encoder of a model, one in each Python worker."""
-    return Remembered(Pieces(model).encode)
+    return Remembered(Pieces(model).encode, 1 << 19)
 
 
 def _load(spark: SparkSession, model_file: str):
@@ -195,6 +199,17 @@ def encode_pieces(docs: DataFrame, model_file: str, text: str = "text", keep: li
     return append(docs, make, [T.StructField("piece_ids", T.ArrayType(T.IntegerType()))], text, keep, TEXT_BYTES)
 
 
+def _id_slices(batches: Iterator[pa.RecordBatch], ids: str) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that each holds at most DECODED ids, or one longer row."""
+    for batch in batches:
+        total = np.cumsum(pc.fill_null(pc.list_value_length(batch.column(ids)), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        at = 0
+        while at < batch.num_rows:
+            to = max(at + 1, int(np.searchsorted(total, (total[at - 1] if at else 0) + DECODED, "right")))
+            yield batch.slice(at, to - at)
+            at = to
+
+
 def decode_pieces(docs: DataFrame, model_file: str, ids: str = "piece_ids", name: str = "text") -> DataFrame:
     """``docs`` with the text that ids spell, without the leading blank; null for null."""
     ensure_package_on_executors(docs.sparkSession)
@@ -204,10 +219,10 @@ def decode_pieces(docs: DataFrame, model_file: str, ids: str = "piece_ids", name
 
     def run(batches):
         pieces = Pieces(model.value)
-        for batch in batches:
+        for batch in _id_slices(batches, ids):
             col = batch.column(ids)
-            n = np.array([0 if x is None else x for x in pa.compute.list_value_length(col).to_pylist()], np.int64)
-            values = col.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
+            n = pc.fill_null(pc.list_value_length(col), 0).to_numpy(zero_copy_only=False)
+            values = col.flatten().to_numpy(zero_copy_only=False)
             data = take_runs(pieces.size, pieces.flat, values)
             cut = np.concatenate([[0], np.cumsum(pieces.size[values])])[np.concatenate([[0], np.cumsum(n)])]
             # the leading blank is not part of the text
