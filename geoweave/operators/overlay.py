@@ -66,8 +66,7 @@ def _union_group(key_cols: list[str]):
     return run
 
 
-def dissolve(df: DataFrame, by: list[str], geom: str = "geom", cell: float | None = None,
-             max_levels: int = 24) -> DataFrame:
+def dissolve(df: DataFrame, by: list[str], geom: str = "geom", cell: float | None = None) -> DataFrame:
     """One unioned geometry per group of ``by`` (inner boundaries removed); other columns dropped.
 
     The union is built bottom-up on a grid so no task receives a whole large
@@ -93,9 +92,9 @@ def dissolve(df: DataFrame, by: list[str], geom: str = "geom", cell: float | Non
     levels = 0
     if b[0] is not None:
         x0, x1, y0, y1 = (int(v) for v in b)
-        # the first level at which the extreme cells share one block (>> floors, as the parents do)
-        while levels < max_levels and ((x0 >> levels) != (x1 >> levels) or (y0 >> levels) != (y1 >> levels)):
-            levels += 1
+        # cells are numbered from the layer's own corner: halving then ends in cell 0 for every layer
+        level = level.withColumns({"_cx": F.col("_cx") - x0, "_cy": F.col("_cy") - y0})
+        levels = max(x1 - x0, y1 - y0).bit_length()
     schema = T.StructType([T.StructField(f.name, f.dataType) for f in key_fields]
                           + [T.StructField("_cx", T.LongType()), T.StructField("_cy", T.LongType()),
                              T.StructField("geom", GEOMETRY)])

@@ -245,13 +245,14 @@ def pair_relation(a, b) -> Column:
 
 
 def _tol(area_a: Column, area_b: Column) -> Column:
-    return F.greatest(area_a, area_b) * 1e-9
+    return F.least(area_a, area_b) * 1e-9 + F.greatest(area_a, area_b) * 1e-12
 
 
 def relation_predicate(rel: Column, predicate: str) -> Column:
     """DE-9IM style predicates for polygon pairs from ``pair_relation``.
 
-    Area comparisons use a relative tolerance of 1e-9 of the larger shape.
+    Areas count as nothing up to 1e-9 of the smaller shape, plus 1e-12 of the
+    larger one for rounding, so a small shape in a very large one is not lost.
     """
     a = rel["inter"] + rel["a_only"]
     b = rel["inter"] + rel["b_only"]

@@ -94,10 +94,10 @@ def read_geojson(spark: SparkSession, path: str, crs: str | None = "EPSG:4326",
         feats = raw.select(F.explode(F.from_json(F.get_json_object("value", "$.features"),
                                                  "array<string>")).alias("f"))
     props_json = F.get_json_object("f", "$.properties")
-    sample = feats.select(props_json.alias("p")).where(F.col("p").isNotNull()).limit(200).collect()
-    schema = F.schema_of_json(F.lit(sample[0]["p"])) if sample else None
+    # the properties of all features together, as any of them may have one that the others lack
+    schema = spark.read.json(feats.select(props_json.alias("p")).where(F.col("p").isNotNull()).rdd.map(lambda r: r["p"])).schema
     geom = from_geojson(F.get_json_object("f", "$.geometry"))
-    if schema is None:
+    if not schema.fields:
         out = feats.select(geom.alias("geom"))
     else:
         out = feats.select(F.from_json(props_json, schema).alias("_p"), geom.alias("geom")).select("_p.*", "geom")

@@ -127,3 +127,11 @@ def test_sql_functions(spark):
                   "FROM (SELECT gw_geom_from_wkt('POLYGON ((0 0, 4 0, 4 3, 0 3, 0 0))') AS g, "
                   "gw_geom_from_wkt('POLYGON ((0 0, 2 2, 2 0, 0 2, 0 0))') AS b)").first()
     assert (r.a, r.v, r.x) == (12.0, True, 4.0) and r.w.startswith("MULTIPOLYGON")
+
+
+def test_geojson_keeps_properties_of_later_features(spark, tmp_path):
+    import json
+    rows = [{"type": "Feature", "properties": {"a": k} | ({"late": "x"} if k == 300 else {}), "geometry": {"type": "Point", "coordinates": [k, 1]}} for k in range(301)]
+    (tmp_path / "f.json").write_text("\n".join(map(json.dumps, rows)))
+    out = readers.read_geojson(spark, str(tmp_path / "f.json"))
+    assert out.where("late = 'x'").count() == 1 and out.count() == 301

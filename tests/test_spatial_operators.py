@@ -128,3 +128,29 @@ def test_layer_housekeeping(spark):
     assert m.count() == 9 and S.geometry_column(m) == "geom"
     plain = spark.createDataFrame([(1, bytearray(b"\x01"))], "id int, shape binary")
     assert S.geometry_column(plain) == "shape"
+
+
+def test_dissolve_joins_shapes_on_both_sides_of_the_axes(spark):
+    from geoweave.operators.overlay import dissolve
+    layer = _squares(spark, list(enumerate((x, y) for x in range(-40, 40) for y in (-1, 0))))
+    out = dissolve(layer, []).select(G.area("geom").alias("a")).collect()
+    assert len(out) == 1 and out[0]["a"] == pytest.approx(160)
+
+
+def test_small_shapes_in_very_large_ones(spark):
+    def layer(name, *texts):
+        df = spark.createDataFrame(list(enumerate(texts)), f"{name} int, w string")
+        return tag(df.withColumn("geom", from_wkt("w")).drop("w"), "geom", "EPSG:3857")
+
+    def square(x, y, side):
+        return f"({x} {y}, {x + side} {y}, {x + side} {y + side}, {x} {y + side}, {x} {y})"
+    large = layer("big", f"POLYGON ({square(0, 0, 500000)}, {square(1000, 1000, 1000)})")
+    small = layer("small", f"POLYGON ({square(300000, 300000, 5)})", f"POLYGON ({square(1500, 1500, 5)})")
+
+    def found(predicate):
+        return {r["small"] for r in S.spatial_join(small, large, predicate).collect()}
+    assert found("intersects") == {0} == found("covered_by")
+    # five millimetres outside a tract of ten kilometres
+    tract, parcel = layer("big", f"POLYGON ({square(0, 0, 10000)})"), layer("small", f"POLYGON ({square(9990.005, 200, 10)})")
+    assert S.spatial_join(parcel, tract, "covered_by").count() == 0
+    assert S.spatial_join(parcel, tract, "overlaps").count() == 1
