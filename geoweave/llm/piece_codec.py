@@ -2,7 +2,8 @@
 
 A text is cut at blanks, which no piece spans, and each distinct stretch is split
 into the pieces with the greatest total score (the Viterbi search of unigram
-models). Stretches of equal length advance together, one character a step: the
+models; models of merged pairs get scores from their merge ranks, so their ids can
+differ from greedy merging). Stretches of equal length advance together, one character a step: the
 hashes of the last substrings are looked up among the sorted piece hashes, and
 the best one is stored as a back pointer. Characters that no piece covers become
 byte pieces, so decoding gives every text back exactly.
@@ -56,6 +57,9 @@ class Pieces:
                 scores.append(p.score)
             else:
                 self.bytes[-1] = b""
+        if proto.trainer_spec.model_type == pb.TrainerSpec.BPE:
+            # such models store merge ranks; by Zipf's law a piece's probability falls as one over its rank
+            scores = -np.log((1 - np.array(scores)) * np.log(len(scores)))
         self.longest = max(map(len, texts))
         hashes = np.array([piece_hashes(chars(t)[None])[0, -1] for t in texts])
         order = np.argsort(hashes)

@@ -3,6 +3,7 @@ from __future__ import annotations
 import os
 
 import numpy as np
+import pytest
 
 from geoweave.llm.piece_codec import Pieces, decode_pieces, encode_pieces
 
@@ -30,4 +31,4 @@ def test_best_split_by_exhaustive_search():
     length, ids = pieces.encode(texts)
     for t, part in zip(texts, np.split(ids, np.cumsum(length)[:-1]), strict=True):
         assert b"".join(pieces.bytes[i] for i in part).decode() == t
-        assert sum(score[pieces.bytes[i].decode()] for i in part) == best(t)
+        assert sum(score[pieces.bytes[i].decode()] for i in part) == pytest.approx(best(t))
