@@ -176,3 +176,20 @@ def tract_area_differences(spark: SparkSession, folder: str) -> DataFrame:
     out = pairs.select("tract_id", "geoid", "total_pop", "area_id", F.col("rel.a_only").alias("remaining_m2"),
                        rest.alias("geom"))
     return encode_wkb(out.where(F.size(F.col("geom")["parts"]) > 0), "geom")
+
+
+def parcel_tract_sym_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """The region covered by exactly one of a parcel and a tract that it meets, to find cadastral slivers.
+
+    Both shapes are repaired first. A small area of the parcel outside the tract
+    marks a sliver. Pairs of equal regions are dropped; all attributes of both
+    sides stay.
+    """
+    p, t = tb.parcels(spark, folder), tb.tracts(spark, folder)
+    sides = [d.select(*[c for c in d.columns if c != "geom"], TP.make_valid(F.col("geom")).alias(g)) for d, g in ((p, "geom_x"), (t, "geom_y"))]
+    pairs = polygon_pairs(*sides, predicate="intersects").where(~TP.relation_predicate(F.col("rel"), "equals"))
+    apart = TP.overlay(F.col("geom_x"), F.col("geom_y"), "sym_difference")
+    kept = [c for d in (p, t) for c in d.columns if c != "geom"]
+    return encode_wkb(pairs.select(
+        *kept, F.col("rel.a_only").alias("parcel_only_m2"), F.col("rel.b_only").alias("tract_only_m2"),
+        (F.col("rel.a_only") + F.col("rel.b_only")).alias("sym_m2"), apart.alias("geom")), "geom")

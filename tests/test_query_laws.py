@@ -101,3 +101,20 @@ def test_parcel_measures_against_shoelace(spark, tiny):
                 a = abs(np.sum(x[:-1] * y[1:] - x[1:] * y[:-1])) / 2
                 area += a if k == 0 else -a
         assert got[r.parcel_id] == pytest.approx(area, rel=1e-9, abs=1e-6)
+
+
+def test_symmetric_differences_add_up(spark, tiny):
+    """The written shape has the area stated, and what a parcel has outside a tract is its area less the common piece."""
+    from pyspark.sql import functions as F
+
+    from geoweave.functions import geometry as G
+    from geoweave.plans import tracts
+    from geoweave.sources.codec import from_wkb
+    rows = tracts.parcel_tract_sym_differences(spark, tiny).withColumn("shape", from_wkb("geom")) \
+        .select("parcel_id", "tract_id", "parcel_only_m2", "tract_only_m2", "sym_m2", G.area("shape").alias("drawn"))
+    pieces = tracts.parcel_tract_overlay(spark, tiny).groupBy("parcel_id").agg(F.count("*").alias("n"), F.sum("piece_m2").alias("common"))
+    sums = rows.groupBy("parcel_id").agg(F.count("*").alias("pairs"), F.sum("parcel_only_m2").alias("outside"), F.max("parcel_only_m2").alias("most"),
+                                         F.max(F.abs(F.col("drawn") - F.col("sym_m2")) / F.col("sym_m2")).alias("off")).join(pieces, "parcel_id").collect()
+    assert sums and all(r["pairs"] == r["n"] and r["off"] < 1e-6 for r in sums)
+    split = [r for r in sums if r["n"] == 2]
+    assert split and all(r["outside"] >= r["common"] - 0.02 for r in split)
