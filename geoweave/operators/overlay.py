@@ -1,7 +1,7 @@
 """Polygon-to-polygon joins and dissolve as Spark plans.
 
 Candidate pairs come from the grid join on bounding boxes (``join.box_pairs``);
-only those pairs reach the Arrow step that measures their overlap. Dissolve
+only those pairs reach the Arrow steps that relate and measure them. Dissolve
 groups shapes by key with ``applyInArrow`` so each key's union runs in one
 task; keys are spread over all executors.
 """
@@ -17,7 +17,8 @@ from geoweave.functions import geometry as G
 from geoweave.layer import GEOMETRY
 from geoweave.operators import planar as P
 from geoweave.operators.join import box_pairs
-from geoweave.operators.topology import pair_relation, relation_predicate
+from geoweave.operators.relate import holds, relate
+from geoweave.operators.topology import pair_areas
 from geoweave.sources.codec import _Builder, _iter_geoms
 
 
@@ -31,19 +32,19 @@ def polygon_pairs(x: DataFrame, y: DataFrame, *, x_geom: str = "geom_x", y_geom:
                   broadcast_right: bool = True) -> DataFrame:
     """Pairs of polygonal rows whose shapes satisfy ``predicate`` (None keeps all box pairs).
 
-    Adds ``rel`` = struct<inter, a_only, b_only, meet> (areas of x∩y, x−y, y−x and
-    whether the boundaries meet) for every kept pair. Column names of the two
-    sides must not clash.
+    Adds ``im``, the pair's DE-9IM matrix, and ``rel`` = struct<inter, a_only, b_only>,
+    the areas of x∩y, x−y and y−x; Spark computes the areas only where they are
+    used. Column names of the two sides must not clash.
     """
     xb = with_box(x.where(F.col(x_geom).isNotNull() & (F.size(F.col(x_geom)["parts"]) > 0)), x_geom, "_x")
     yb = with_box(y.where(F.col(y_geom).isNotNull() & (F.size(F.col(y_geom)["parts"]) > 0)), y_geom, "_y")
     pairs = box_pairs(xb, yb, cell=cell, lbox=("_xxmin", "_xymin", "_xxmax", "_xymax"),
                       rbox=("_yxmin", "_yymin", "_yxmax", "_yymax"), broadcast_right=broadcast_right)
     pairs = pairs.drop("_xxmin", "_xymin", "_xxmax", "_xymax", "_yxmin", "_yymin", "_yxmax", "_yymax")
-    pairs = pairs.withColumn("rel", pair_relation(x_geom, y_geom))
+    pairs = pairs.withColumn("im", relate(F.col(x_geom), F.col(y_geom)))
     if predicate is not None:
-        pairs = pairs.where(relation_predicate(F.col("rel"), predicate))
-    return pairs
+        pairs = pairs.where(holds(F.col("im"), predicate))
+    return pairs.withColumn("rel", pair_areas(x_geom, y_geom))
 
 
 def _union_group(key_cols: list[str]):

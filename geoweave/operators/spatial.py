@@ -25,10 +25,10 @@ from geoweave.operators import topology as TP
 from geoweave.operators.join import box_pairs, edges, inside_even_odd, on_boundary
 from geoweave.operators.overlay import dissolve
 from geoweave.operators.pairs import all_pairs, nearest_on_edges
+from geoweave.operators.relate import holds, relate
 
 PREDICATES = ("intersects", "intersects_extent", "within", "contains", "covered_by", "covers", "within_properly",
               "contains_properly", "touches", "overlaps", "crosses", "equals", "disjoint", "dwithin")
-_SWAPPED = {"contains": "within", "covers": "covered_by", "contains_properly": "within_properly"}
 
 
 def _is_polygonal(g: Column) -> Column:
@@ -39,14 +39,26 @@ def _is_point(g: Column) -> Column:
     return g["kind"].isin(1, 4)
 
 
+def _point_in_polygon(point: Column, polygon: Column, predicate: str) -> Column:
+    """Native test of one point against a polygon."""
+    v, es = point["parts"][0][0][0], edges(polygon)
+    on = on_boundary(es, v["x"], v["y"])
+    if predicate == "touches":
+        return on
+    inside = inside_even_odd(es, v["x"], v["y"])
+    return on | inside if predicate in ("covered_by", "covers") else ~on & inside
+
+
+_POINT_TESTS = {"within", "within_properly", "covered_by", "touches"}
+_POLYGON_TESTS = {"contains", "contains_properly", "covers", "touches"}
+
+
 def exact_predicate(gx: Column, gy: Column, predicate: str, distance: float | None = None) -> Column:
-    """The exact test of ``predicate`` for two shapes whose boxes already meet.
+    """The exact test of ``predicate`` for two shapes, of any kinds, whose boxes already meet.
 
-    Supported: intersects, disjoint and dwithin for any kinds (least planar
-    distance); intersects_extent (boxes only); every area predicate for two
-    polygonal shapes; within, covered_by, touches and their converses for a
-    point and a polygon; crosses for a line and a polygon. Other combinations
-    give NULL, so the pair is not kept.
+    intersects, disjoint and dwithin compare the least planar distance, and
+    intersects_extent only the boxes. One point against a polygon is tested
+    natively. The rest follows from the pair's DE-9IM matrix.
     """
     if predicate not in PREDICATES:
         raise ValueError(f"unknown predicate {predicate}; use one of {', '.join(PREDICATES)}")
@@ -57,22 +69,13 @@ def exact_predicate(gx: Column, gy: Column, predicate: str, distance: float | No
         if predicate == "dwithin":
             return d <= float(distance or 0.0)
         return (d == 0) if predicate == "intersects" else (d > 0)
-    if predicate in _SWAPPED:
-        return exact_predicate(gy, gx, _SWAPPED[predicate], distance)
-    if predicate == "crosses":
-        lp = TP.line_in_polygon(gx, gy)
-        return F.when(gx["kind"].isin(2, 5) & _is_polygonal(gy), lp["crosses"])
-    rel = TP.relation_predicate(TP.pair_relation(gx, gy), predicate)
-    pt = gx["parts"][0][0][0]
-    es = edges(gy)
-    point_test = {"within": ~on_boundary(es, pt["x"], pt["y"]) & inside_even_odd(es, pt["x"], pt["y"]),
-                  "within_properly": ~on_boundary(es, pt["x"], pt["y"]) & inside_even_odd(es, pt["x"], pt["y"]),
-                  "covered_by": on_boundary(es, pt["x"], pt["y"]) | inside_even_odd(es, pt["x"], pt["y"]),
-                  "touches": on_boundary(es, pt["x"], pt["y"])}.get(predicate)
-    out = F.when(_is_polygonal(gx) & _is_polygonal(gy), rel)
-    if point_test is not None:
-        out = out.when((gx["kind"] == 1) & _is_polygonal(gy), point_test)
-    return out
+    native, test = F.lit(False), F.lit(None)
+    for point, polygon, tests in ((gx, gy, _POINT_TESTS), (gy, gx, _POLYGON_TESTS)):
+        if predicate in tests:
+            here = (point["kind"] == 1) & _is_polygonal(polygon)
+            native, test = native | here, F.when(here, _point_in_polygon(point, polygon, predicate)).otherwise(test)
+    # shapes that the native test settles go to the Arrow step as NULL, which costs it nothing
+    return F.when(native, test).otherwise(holds(relate(F.when(~native, gx), F.when(~native, gy)), predicate))
 
 
 def _boxed(df: DataFrame, geom: str, prefix: str, grow: float = 0.0) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Topology as Columns: repair, validity, overlay pieces, area predicates.
+"""Topology as Columns: repair, validity, overlay pieces, areas of pairs.
 
 Each function here is an Arrow-batched step over geometry struct columns. It
 works on one shape (or one pair from a spatial join) at a time with the
@@ -218,67 +218,27 @@ def max_inscribed_circle(g) -> Column:
 
 # ---------------------------------------------------------------- pairs
 
-_PAIR = T.StructType([T.StructField(n, T.DoubleType()) for n in ("inter", "a_only", "b_only")]
-                     + [T.StructField("meet", T.BooleanType())])
+_PAIR = T.StructType([T.StructField(n, T.DoubleType()) for n in ("inter", "a_only", "b_only")])
 
 
 @F.arrow_udf(_PAIR)
 def _pair_udf(a: pa.Array, b: pa.Array) -> pa.Array:
-    inter, ao, bo, meet = [], [], [], []
+    inter, ao, bo = [], [], []
     for ga, gb in zip(_iter_geoms(a), _iter_geoms(b)):
         if ga is None or gb is None:
-            inter.append(None), ao.append(None), bo.append(None), meet.append(None)
+            inter.append(None), ao.append(None), bo.append(None)
             continue
-        ra, rb = _rings(ga), _rings(gb)
-        i, x, y = P.pair_areas(ra, rb)
+        i, x, y = P.pair_areas(_rings(ga), _rings(gb))
         inter.append(float(i)), ao.append(float(x)), bo.append(float(y))
-        meet.append(P.boundaries_meet(P.edges_of(ra), P.edges_of(rb)))
     return pa.StructArray.from_arrays([pa.array(inter, pa.float64()), pa.array(ao, pa.float64()),
-                                       pa.array(bo, pa.float64()), pa.array(meet, pa.bool_())],
-                                      names=["inter", "a_only", "b_only", "meet"])
+                                       pa.array(bo, pa.float64())], names=["inter", "a_only", "b_only"])
 
 
-def pair_relation(a, b) -> Column:
-    """struct<inter, a_only, b_only, meet> for two polygonal regions: areas of A∩B,
-    A−B and B−A, and whether their boundaries share a point."""
+def pair_areas(a, b) -> Column:
+    """struct<inter, a_only, b_only>: the areas of A∩B, A−B and B−A of two polygonal regions."""
     return _pair_udf(_col(a), _col(b))
 
 
-def _tol(area_a: Column, area_b: Column) -> Column:
-    return F.least(area_a, area_b) * 1e-9 + F.greatest(area_a, area_b) * 1e-12
-
-
-def relation_predicate(rel: Column, predicate: str) -> Column:
-    """DE-9IM style predicates for polygon pairs from ``pair_relation``.
-
-    Areas count as nothing up to 1e-9 of the smaller shape, plus 1e-12 of the
-    larger one for rounding, so a small shape in a very large one is not lost.
-    """
-    a = rel["inter"] + rel["a_only"]
-    b = rel["inter"] + rel["b_only"]
-    tol = _tol(a, b)
-    has_inter = rel["inter"] > tol
-    if predicate == "intersects":
-        return has_inter | rel["meet"]
-    if predicate in ("covered_by", "within"):
-        return (rel["a_only"] <= tol) & (has_inter | (a <= tol))
-    if predicate in ("covers", "contains"):
-        return (rel["b_only"] <= tol) & (has_inter | (b <= tol))
-    if predicate == "within_properly":
-        return (rel["a_only"] <= tol) & has_inter & ~rel["meet"]
-    if predicate == "contains_properly":
-        return (rel["b_only"] <= tol) & has_inter & ~rel["meet"]
-    if predicate == "touches":
-        return rel["meet"] & ~has_inter
-    if predicate == "overlaps":
-        return has_inter & (rel["a_only"] > tol) & (rel["b_only"] > tol)
-    if predicate == "equals":
-        return (rel["a_only"] <= tol) & (rel["b_only"] <= tol)
-    if predicate == "disjoint":
-        return ~(has_inter | rel["meet"])
-    raise ValueError(f"unknown predicate {predicate}")
-
-
 _OPS = {
     "intersection": lambda f: bool(f[0] and f[1]),
     "union": lambda f: bool(f[0] or f[1]),
@@ -416,7 +376,7 @@ def polygon_area_of(g) -> float:
 
 
 __all__ = ["region", "make_valid", "is_valid", "is_simple", "simplify", "min_rotated_rectangle",
-           "max_inscribed_circle", "pair_relation", "relation_predicate", "overlay", "line_in_polygon",
+           "max_inscribed_circle", "pair_areas", "overlay", "line_in_polygon",
            "distance", "math"]
 
 

@@ -74,7 +74,7 @@ def edit_geometry_change(spark: SparkSession, folder: str) -> DataFrame:
         .select("edit_id", "parcel_id", F.col("geom").alias("new"))
     p = tb.parcels(spark, folder).select("parcel_id", F.col("geom").alias("old"))
     p = p.where(F.col("old").isNotNull() & (F.size(F.col("old")["parts"]) > 0))
-    j = e.join(p, "parcel_id").withColumn("rel", TP.pair_relation(F.col("old"), F.col("new")))
+    j = e.join(p, "parcel_id").withColumn("rel", TP.pair_areas(F.col("old"), F.col("new")))
     return j.select("edit_id", "parcel_id", F.col("rel.a_only").alias("removed_m2"),
                     F.col("rel.b_only").alias("added_m2"), (F.col("rel.a_only") + F.col("rel.b_only")).alias("sym_m2"),
                     (F.col("rel.inter") + F.col("rel.a_only") + F.col("rel.b_only")).alias("union_m2"))

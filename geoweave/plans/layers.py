@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from geoweave.functions import geometry as G
 from geoweave.layer import rectangle
-from geoweave.operators.topology import pair_relation, relation_predicate
+from geoweave.operators.relate import holds, relate
 from geoweave.plans import tables as tb
 from geoweave.session import scratch_dir
 from geoweave.sources.codec import as_geojson, encode_wkb, from_wkb
@@ -110,7 +110,7 @@ def window_scan(df: DataFrame, box: tuple[float, float, float, float], geom: str
     d = d.where((F.col("_wxmin") <= x1) & (F.col("_wxmax") >= x0) & (F.col("_wymin") <= y1) & (F.col("_wymax") >= y0))
     inside = (F.col("_wxmin") >= x0) & (F.col("_wxmax") <= x1) & (F.col("_wymin") >= y0) & (F.col("_wymax") <= y1)
     rect = rectangle(F.lit(x0), F.lit(y0), F.lit(x1), F.lit(y1))
-    exact = relation_predicate(pair_relation(F.col("_g"), rect), "intersects")
+    exact = holds(relate(F.col("_g"), rect), "intersects")
     d = d.where(inside | exact)
     return d.drop("_g", "_wxmin", "_wymin", "_wxmax", "_wymax")
 

@@ -2,9 +2,9 @@
 footprints.
 
 Pairs always come from the grid join on bounding boxes first; the exact
-per-pair test (overlap areas, boundary contact, distance) runs in Arrow
-batches only on those candidates. Self-joins keep each unordered pair once
-through the join and mirror it afterwards.
+per-pair test (relation, overlap areas, distance) runs in Arrow
+batches only on those candidates. Self-joins relate each unordered pair once
+and give it in both orders afterwards.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from geoweave.operators import topology as TP
 from geoweave.operators.graph import connected_components
 from geoweave.operators.join import box_pairs
 from geoweave.operators.overlay import dissolve, polygon_pairs
+from geoweave.operators.relate import holds, relate
 from geoweave.plans import tables as tb
 from geoweave.sources.codec import encode_wkb
 
@@ -87,15 +88,12 @@ def _self_pairs(spark, folder, predicate) -> DataFrame:
     return polygon_pairs(x, y, predicate=predicate, broadcast_right=False)
 
 
-def _mirror(df: DataFrame, cols: list[str]) -> DataFrame:
-    swapped = df.select(F.col("parcel_id_y").alias("parcel_id_x"), F.col("parcel_id_x").alias("parcel_id_y"), *cols)
-    return df.select("parcel_id_x", "parcel_id_y", *cols).unionByName(swapped)
-
-
 def parcel_overlap_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Ordered pairs of different parcels whose interiors overlap while neither covers the other."""
     p = _self_pairs(spark, folder, "overlaps").where(F.col("parcel_id_x") < F.col("parcel_id_y"))
-    return _mirror(p.select("parcel_id_x", "parcel_id_y", F.col("rel.inter").alias("overlap_m2")), ["overlap_m2"])
+    x, y = F.col("parcel_id_x"), F.col("parcel_id_y")
+    orders = F.array(F.struct(x, y), F.struct(y.alias("parcel_id_x"), x.alias("parcel_id_y")))
+    return p.select(F.col("rel.inter").alias("overlap_m2"), F.inline(orders)).select("parcel_id_x", "parcel_id_y", "overlap_m2")
 
 
 def duplicate_parcel_shapes(spark: SparkSession, folder: str) -> DataFrame:
@@ -108,7 +106,7 @@ def duplicate_parcel_shapes(spark: SparkSession, folder: str) -> DataFrame:
     x = p.select(F.col("parcel_id").alias("parcel_id_x"), F.col("geom").alias("geom_x"), "xmin", "ymin", "xmax", "ymax")
     y = p.select(F.col("parcel_id").alias("parcel_id_y"), F.col("geom").alias("geom_y"), "xmin", "ymin", "xmax", "ymax")
     c = x.join(y, ["xmin", "ymin", "xmax", "ymax"]).where(F.col("parcel_id_x") != F.col("parcel_id_y"))
-    same = TP.relation_predicate(TP.pair_relation(F.col("geom_x"), F.col("geom_y")), "equals")
+    same = holds(relate(F.col("geom_x"), F.col("geom_y")), "equals")
     return c.where(same).select("parcel_id_x", "parcel_id_y")
 
 
@@ -139,8 +137,8 @@ def parcels_crop_to_region(spark: SparkSession, folder: str, region: str | None
     p = G.with_bbox(_parcels(spark, folder, "land_use")).crossJoin(box)
     p = p.where((F.col("xmin") <= F.col("bx1")) & (F.col("xmax") >= F.col("bx0"))
                 & (F.col("ymin") <= F.col("by1")) & (F.col("ymax") >= F.col("by0")))
-    p = p.withColumn("rel", TP.pair_relation(F.col("geom"), F.col("rect")))
-    p = p.where(TP.relation_predicate(F.col("rel"), "intersects"))
+    p = p.where(holds(relate(F.col("geom"), F.col("rect")), "intersects"))
+    p = p.withColumn("rel", TP.pair_areas(F.col("geom"), F.col("rect")))
     full = F.col("rel.inter") + F.col("rel.a_only")
     cut = TP.overlay(F.col("geom"), F.col("rect"), "intersection", keep_contacts=True)
     out = p.select("parcel_id", "land_use", F.col("rel.inter").alias("cropped_m2"),

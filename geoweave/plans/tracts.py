@@ -16,6 +16,7 @@ from geoweave.functions import geometry as G
 from geoweave.operators import topology as TP
 from geoweave.operators.join import box_pairs
 from geoweave.operators.overlay import polygon_pairs
+from geoweave.operators.relate import holds
 from geoweave.plans import tables as tb
 from geoweave.sources.codec import encode_wkb
 
@@ -146,7 +147,7 @@ def parcel_tract_bbox_pairs(spark: SparkSession, folder: str) -> DataFrame:
 def parcels_within_tracts(spark: SparkSession, folder: str) -> DataFrame:
     """Each parcel with the smallest tract_id covering it (NULL if none) and how many tracts it meets."""
     pairs = _parcel_tract_pairs(spark, folder, "intersects")
-    covered = TP.relation_predicate(F.col("rel"), "covered_by")
+    covered = holds(F.col("im"), "covered_by")
     per = pairs.groupBy("parcel_id").agg(F.min(F.when(covered, F.col("tract_id"))).alias("tract_id"),
                                          F.count("*").cast("int").alias("n_tracts"))
     return _parcels(spark, folder).select("parcel_id").join(per, "parcel_id", "left") \
@@ -187,7 +188,7 @@ def parcel_tract_sym_differences(spark: SparkSession, folder: str) -> DataFrame:
     """
     p, t = tb.parcels(spark, folder), tb.tracts(spark, folder)
     sides = [d.select(*[c for c in d.columns if c != "geom"], TP.make_valid(F.col("geom")).alias(g)) for d, g in ((p, "geom_x"), (t, "geom_y"))]
-    pairs = polygon_pairs(*sides, predicate="intersects").where(~TP.relation_predicate(F.col("rel"), "equals"))
+    pairs = polygon_pairs(*sides, predicate="intersects").where(~holds(F.col("im"), "equals"))
     apart = TP.overlay(F.col("geom_x"), F.col("geom_y"), "sym_difference")
     kept = [c for d in (p, t) for c in d.columns if c != "geom"]
     return encode_wkb(pairs.select(
