@@ -30,7 +30,10 @@ def _double_udf(fn):
 
 
 def _area(g):
-    return P.region_area(P.rings_xy(g[3])) if g[0] in (3, 6) and g[3] else 0.0
+    if g[0] not in (3, 6):
+        return 0.0
+    areas = [[abs(P.signed_area(r)) for r in P.rings_xy([part])] for part in g[3]]
+    return float(sum(2 * a[0] - sum(a) for a in areas if a))
 
 
 def _length(g):

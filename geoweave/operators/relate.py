@@ -203,6 +203,72 @@ def matrix(a: Shape, b: Shape) -> np.ndarray:
     return m
 
 
+def rings_fit(parts) -> bool:
+    """Whether rings share no stretch, and the rings of each polygon leave its interior in one piece.
+
+    Rings and the points where they touch form a graph. A cycle in it cuts the interior.
+    """
+    rings = [(n, P.edges_of(P.rings_xy([[r]]))) for n, part in enumerate(parts) for r in part]
+    group = list(range(len(rings)))  # rings first, then touching points
+    seen: dict[tuple, int] = {}
+    joined = set()
+
+    def root(k):
+        while group[k] != k:
+            k = group[k]
+        return k
+
+    for i, (n, a) in enumerate(rings):
+        for j, (k, b) in enumerate(rings[:i]):
+            tol = 8 * float(np.spacing(max(np.abs(a).max(), np.abs(b).max())))
+            meet = contacts(a, b, tol)[1]
+            if len(meet) and _on(middles(cut(a, b, tol)), b, tol).any():
+                return False
+            for p in np.unique(meet, axis=0) if n == k else ():
+                place = seen.setdefault((n, *np.round(p / (4 * tol))), len(group))
+                if place == len(group):
+                    group.append(place)
+                for ring in {i, j}:
+                    if (ring, place) in joined:
+                        continue
+                    if root(ring) == root(place):
+                        return False
+                    joined.add((ring, place))
+                    group[root(ring)] = root(place)
+    return True
+
+
+def common(ga, gb, inside: bool = True):
+    """The part of one shape inside another (or outside it), where at least one of the two is no polygon.
+
+    The part inside is that of the shape of lower dimension; where shapes share
+    lines and single points, it is the lines. Z and M are not kept.
+    """
+    a, b = shape_of(ga), shape_of(gb)
+    if a.dim > b.dim:
+        if not inside:
+            return ga
+        a, b = b, a
+    tol = tolerance(a, b)
+    lines, points = [], a.points if a.dim == 0 else np.zeros((0, 2))
+    if a.dim == 0:
+        points = points[(locate(points, b, tol) != EXTERIOR) == inside]
+    else:
+        pieces = cut(a.edges, b.edges, tol)
+        held = np.logical_or(*sides(pieces, b.edges, tol)) if b.dim == 2 else _on(middles(pieces), b.edges, tol)
+        pieces = pieces[held == inside]
+        if len(pieces):
+            breaks = np.nonzero((pieces[1:, 0:2] != pieces[:-1, 2:4]).any(axis=1))[0] + 1
+            lines = [np.vstack([run[:1, 0:2], run[:, 2:4]]) for run in np.split(pieces, breaks)]
+        elif inside:
+            points = np.unique(contacts(a.edges, b.edges, tol)[1], axis=0) if b.dim else b.points[locate(b.points, a, tol) != EXTERIOR]
+    parts = [[np.column_stack([v, np.full((len(v), 2), np.nan)])] for v in (lines or [p[None] for p in points])]
+    single = 2 if a.dim else 1
+    if not lines and len(points):
+        single = 1
+    return (single if len(parts) < 2 else single + 3, False, False, parts)
+
+
 @F.arrow_udf(T.StringType())
 def _relate_udf(a: pa.Array, b: pa.Array) -> pa.Array:
     out = []

@@ -240,7 +240,7 @@ def shortest_lines(x: DataFrame, y: DataFrame, x_geom: str = "geom", y_geom: str
 # ---------------------------------------------------------------- overlay
 
 def intersection(x: DataFrame, y: DataFrame, x_geom: str = "geom", y_geom: str = "geom") -> DataFrame:
-    """x ∩ y for every intersecting pair of polygonal shapes, with x's attributes only.
+    """x ∩ y for every intersecting pair, with x's attributes only; a line is cut by a polygon.
 
     Pairs that only touch give their shared boundary (lines or points).
     """

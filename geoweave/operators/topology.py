@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from geoweave.layer import GEOMETRY
 from geoweave.operators import planar as P
+from geoweave.operators.relate import common, rings_fit
 from geoweave.sources.codec import _Builder, _iter_geoms
 
 
@@ -73,6 +74,10 @@ def region(g) -> Column:
     return _region_udf(_col(g))
 
 
+def _rings_valid(parts) -> bool:
+    return P.polygon_is_valid(parts) and (sum(map(len, parts)) < 2 or rings_fit(parts))
+
+
 @F.arrow_udf(GEOMETRY)
 def _make_valid_udf(col: pa.Array) -> pa.Array:
     b = _Builder()
@@ -81,7 +86,7 @@ def _make_valid_udf(col: pa.Array) -> pa.Array:
             b.add(None)
         elif g[0] not in (3, 6) or not g[3]:
             b.add(g if g[0] not in (3, 6) else (g[0], False, False, []))
-        elif P.polygon_is_valid(g[3]):
+        elif _rings_valid(g[3]):
             b.add(g)
         else:
             polys = P.repair(_rings(g))
@@ -102,7 +107,7 @@ def _is_valid_udf(col: pa.Array) -> pa.Array:
         if g is None:
             out.append(None)
         elif g[0] in (3, 6):
-            out.append(P.polygon_is_valid(g[3]))
+            out.append(_rings_valid(g[3]))
         elif g[0] in (2, 5):
             out.append(all(len(np.unique(p[0][:, 0:2], axis=0)) >= 2 for p in g[3]))
         else:
@@ -277,6 +282,11 @@ def _overlay_udf(op: str, keep_contacts: bool):
             if ga is None or gb is None:
                 out.add(None)
                 continue
+            if ga[3] and gb[3] and not {ga[0], gb[0]} <= {3, 6}:
+                if op not in ("intersection", "difference"):
+                    raise ValueError(f"{op} needs two polygonal shapes")
+                out.add(common(ga, gb, op == "intersection"))
+                continue
             ea, eb = P.edges_of(_rings(ga)), P.edges_of(_rings(gb))
             polys = P.build([ea, eb], keep)
             if polys:
@@ -293,8 +303,8 @@ _OVERLAYS = {(op, k): _overlay_udf(op, k) for op in _OPS for k in (False, True)}
 
 
 def overlay(a, b, op: str = "intersection", keep_contacts: bool = False) -> Column:
-    """Polygon overlay of two shapes: ``intersection``, ``union``, ``difference`` or
-    ``sym_difference``. With ``keep_contacts``, an intersection of shapes that only
+    """Overlay of two shapes: ``intersection`` and ``difference`` of any kinds, ``union`` and
+    ``sym_difference`` of polygons. With ``keep_contacts``, an intersection of shapes that only
     touch is their shared boundary (lines or points) instead of an empty polygon."""
     return _OVERLAYS[(op, keep_contacts)](_col(a), _col(b))
 
@@ -368,13 +378,6 @@ def hull_of_points(points: np.ndarray):
     return (3, False, False, [[_xyzm(np.vstack([h, h[:1]]))]])
 
 
-def polygon_area_of(g) -> float:
-    if g is None or g[0] not in (3, 6):
-        return 0.0
-    return abs(sum(P.signed_area(r) for p in g[3] for r in p[:1])) - sum(
-        abs(P.signed_area(r)) for p in g[3] for r in p[1:])
-
-
 __all__ = ["region", "make_valid", "is_valid", "is_simple", "simplify", "min_rotated_rectangle",
            "max_inscribed_circle", "pair_areas", "overlay", "line_in_polygon",
            "distance", "math"]
@@ -392,12 +395,12 @@ def _buffer_factory(r: float, quad_segs: int):
         else:
             lines = [r_ for p in parts for r_ in p]
         polys = P.buffer_lines(lines, r, quad_segs)
+        if kind in (3, 6):
+            polys = P.build([P.edges_of(P.rings_xy(parts)), P.edges_of(P.rings_xy(polys))], _OPS["union"])
         return _poly_geometry(polys) if polys else (3, False, False, [])
     return buf
 
 
 def buffer(g, distance: float, quad_segs: int = 8) -> Column:
-    """Points within ``distance`` of a line or point shape (round caps and joins), as polygons.
-
-    For polygons this buffers the rings only (the outline's corridor)."""
+    """All points within ``distance`` of a shape (round caps and joins), as polygons."""
     return _udf_geom_from(_buffer_factory(float(distance), int(quad_segs)))(_col(g))

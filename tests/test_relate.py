@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import math
+
 import pytest
 from pyspark.sql import functions as F
 
+from geoweave.functions import geometry as G
 from geoweave.layer import tag
 from geoweave.operators import spatial as S
+from geoweave.operators import topology as TP
 from geoweave.operators.relate import holds, relate
 from geoweave.sources.codec import from_wkt
 
@@ -93,3 +97,44 @@ def test_joins_take_all_kinds(spark):
     assert pairs(y, x, "contains") == {(b, a) for a, b in inside}
     assert pairs(x, y, "crosses") == {("line", "diagonal"), ("across", "square"), ("points", "diagonal")}
     assert pairs(x, y, "touches") == {("across", "diagonal")}
+
+
+@pytest.mark.parametrize(("wkt", "area", "parts"), [
+    ("MULTIPOLYGON (((0 0, 2 0, 2 2, 0 2, 0 0)), ((2 0, 4 0, 4 2, 2 2, 2 0)))", 8, 1),  # parts share an edge
+    ("POLYGON ((0 0, 6 0, 6 6, 0 6, 0 0), (0 2, 2 2, 2 4, 0 4, 0 2))", 32, 1),  # the hole lies on the shell
+    ("POLYGON ((0 0, 6 0, 6 6, 0 6, 0 0), (3 0, 4 3, 3 6, 2 3, 3 0))", 30, 2),  # the hole cuts the interior in two
+])
+def test_shared_edges_and_cut_interiors_are_invalid_and_repaired(spark, wkt, area, parts):
+    g = F.col("geom")
+    df = spark.createDataFrame([(wkt,)], "w string").select(from_wkt("w").alias("geom"))
+    row = df.select(TP.is_valid(g).alias("before"), TP.make_valid(g).alias("geom")).select("before", TP.is_valid(g).alias("after"), G.area(g).alias("area"), F.size(g["parts"]).alias("n")).first()
+    assert (row.before, row.after, row.n) == (False, True, parts)
+    assert row.area == pytest.approx(area)
+
+
+@pytest.mark.parametrize("wkt", [
+    "MULTIPOLYGON (((0 0, 2 0, 2 2, 0 2, 0 0)), ((2 2, 4 2, 4 4, 2 4, 2 2)))",
+    "POLYGON ((0 0, 6 0, 6 6, 0 6, 0 0), (0 0, 2 1, 1 2, 0 0), (3 3, 4 3, 4 4, 3 3))",
+    "POLYGON ((0 0, 9 0, 9 9, 0 9, 0 0), (0 0, 3 1, 3 2, 0 0), (0 0, 2 3, 1 3, 0 0))",
+])
+def test_rings_may_touch_in_single_points(spark, wkt):
+    assert spark.createDataFrame([(wkt,)], "w string").select(TP.is_valid(from_wkt("w"))).first()[0]
+
+
+@pytest.mark.parametrize(("a", "b", "op", "want"), [
+    ("LINESTRING (-1 1, 5 1, 5 3, -1 3)", SQUARE, "intersection", ["0 1,4 1", "4 3,0 3"]),
+    ("LINESTRING (-1 1, 2 1, 6 1)", SQUARE, "difference", ["-1 1,0 1", "4 1,6 1"]),
+    (SQUARE, "LINESTRING (2 2, 2 9)", "intersection", ["2 2,2 4"]),
+    ("LINESTRING (0 0, 2 2)", "LINESTRING (0 2, 2 0)", "intersection", ["1 1"]),
+    ("MULTIPOINT (1 1, 7 7)", SQUARE, "intersection", ["1 1"]),
+    ("MULTIPOINT (1 1, 7 7)", SQUARE, "difference", ["7 7"]),
+])
+def test_overlay_of_lines_and_points(spark, a, b, op, want):
+    g = _pairs(spark, [(a, b)]).select(TP.overlay(F.col("a"), F.col("b"), op).alias("g")).first().g
+    assert sorted(",".join(f"{v.x:g} {v.y:g}" for v in part[0]) for part in g.parts) == sorted(want)
+    assert g.kind == (2 if "," in want[0] else 1) + 3 * (len(want) > 1)
+
+
+def test_buffer_of_a_polygon_keeps_its_inside(spark):
+    row = spark.createDataFrame([(SQUARE,)], "w string").select(TP.buffer(from_wkt("w"), 1.0, 32).alias("g")).select(G.area("g").alias("area"), G.n_holes(F.col("g")).alias("holes")).first()
+    assert row.area == pytest.approx(16 + 16 + math.pi, rel=1e-3) and row.holes == 0
