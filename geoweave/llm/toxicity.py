@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pickle
+
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,18 +23,28 @@ def held_out(record: str = "doc_id"):
     return F.pmod(F.crc32(F.coalesce(F.col(record).cast("string"), F.lit(""))), F.lit(3)) == 1
 
 
+def _train_on(batches):
+    """One pickled model from all rows of a task, in the order of their ids."""
+    parts = list(batches)
+    if parts:
+        rows = pa.Table.from_batches(parts).sort_by("id")
+        model = train(rows["text"].to_pylist(), rows["label"].to_pylist())
+        yield pa.RecordBatch.from_pydict({"model": pa.array([pickle.dumps(model)], pa.binary())})
+
+
 def fit(docs: DataFrame, labels: DataFrame, record: str = "doc_id", text: str = "text", label: str = "toxic", sample: int = SAMPLE) -> dict:
     """Train on up to ``sample`` documents of each label, chosen by a hash of their id, none of them held out.
 
     Rows without id, label or text are passed over. Without labelled texts the
-    model stays untrained.
+    model stays untrained. One task trains, so that the texts never pass through
+    the driver and a lost executor only repeats the training.
     """
     known = labels.where(F.col(record).isNotNull() & F.col(label).isin(0, 1) & ~held_out(record)).select(record, label).dropDuplicates([record])
     chosen = [known.where(F.col(label) == y).orderBy(F.xxhash64(record), record).limit(sample) for y in (0, 1)]
     rows = docs.where(F.col(text).isNotNull()).select(record, text).join(F.broadcast(chosen[0].union(chosen[1])), record) \
-        .dropDuplicates([record]).select(text, label, record).collect()
-    rows.sort(key=lambda r: r[2])
-    return train([r[0] for r in rows], [r[1] for r in rows])
+        .dropDuplicates([record]).select(F.col(record).alias("id"), F.col(text).alias("text"), F.col(label).alias("label"))
+    trained = rows.repartition(1).mapInArrow(_train_on, "model binary").collect()
+    return pickle.loads(trained[0].model) if trained else train([], [])
 
 
 def with_toxicity(docs: DataFrame, model: dict, text: str = "text", name: str = "toxicity", keep: list[str] | None = None) -> DataFrame:
