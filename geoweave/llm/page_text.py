@@ -110,8 +110,11 @@ def page_blocks(html: str | None) -> list[tuple[str, int]]:
     return parser.blocks
 
 
-def repeated_words(texts: list[str], page: np.ndarray, host: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Of blocks with their page and host numbers: how many words each has, and how many of them other pages of its host repeat."""
+def repeated_words(texts: list[str], page: np.ndarray, host: np.ndarray, wording: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Of blocks with their page and host numbers: how many words each has, and how many of them other pages of its host repeat.
+
+    Pages with the same ``wording`` are copies of one page and do not repeat each other.
+    """
     words = Words(pa.array(texts, pa.string()))
     n = np.diff(words.first)
     block = np.repeat(np.arange(len(texts)), n)
@@ -123,7 +126,7 @@ def repeated_words(texts: list[str], page: np.ndarray, host: np.ndarray) -> tupl
     window = np.lib.stride_tricks.sliding_window_view(np.append(code, np.full(REPEATED, -1)), REPEATED)
     same = (window[order[1:]] == window[order[:-1]]).all(axis=1)
     group = np.cumsum(np.concatenate([[True], ~same])) - 1
-    of = page[block[order]]
+    of = wording[block[order]]
     several = np.minimum.reduceat(of, np.flatnonzero(np.diff(group, prepend=-1))) != np.maximum.reduceat(of, np.flatnonzero(np.diff(group, prepend=-1)))
     found = order[several[group]]
     found = found[found + REPEATED <= len(code)]
@@ -138,7 +141,9 @@ def _texts(html: list[str | None], host: np.ndarray) -> tuple[list[str], list[in
     # outside an article, and everywhere in pages without one, repetition is counted
     rest = [(p, k) for p, blocks in enumerate(pages) for k, (_, part) in enumerate(blocks) if part != CONTENT]
     number = np.array([p for p, _ in rest], np.int64)
-    n, again = repeated_words([pages[p][k][0] for p, k in rest], number, host[number]) if rest else (np.zeros(0, int),) * 2
+    known: dict = {}
+    wording = np.array([known.setdefault(tuple(t for t, _ in blocks), len(known)) for blocks in pages], np.int64)
+    n, again = repeated_words([pages[p][k][0] for p, k in rest], number, host[number], wording[number]) if rest else (np.zeros(0, int),) * 2
     dropped = {x for x, a, b in zip(rest, n, again, strict=True) if 2 * b > a}
     out = []
     for p, blocks in enumerate(pages):

@@ -21,3 +21,10 @@ def test_articles_repeats_and_odd_pages(spark, prose):
     assert got[2] == got[3] == "" and got[20] == SHARED
     assert sum(got[10 + k] == t for k, t in enumerate(own)) >= 4
     assert main_text(df.limit(0)).count() == 0
+
+
+def test_copies_of_a_page_keep_their_text(spark, prose):
+    text = prose(40)
+    pages = [(k, "http://a.example/same", f"<body><div>{text}</div></body>") for k in range(3)]
+    got = main_text(spark.createDataFrame(pages, "page_id int, url string, html string").coalesce(1)).collect()
+    assert [(r["text"], r["n_repeated"]) for r in got] == [(text, 0)] * 3
