@@ -2,33 +2,38 @@
 
 Pages are read in blocks of text. Markup tells most of them apart: what lies in
 an article is content; menus, footers, adverts, forms and comments are not. The
-rest is judged by repetition: the pages of a host are laid end to end as words,
-their suffixes are sorted, and stretches of words that occur in several pages are
-boilerplate. Blocks that such stretches mostly cover are dropped.
-
-Pages are ranged by host, so a host with a third of all pages is spread over many
-tasks; a task sorts the suffixes of a bounded number of bytes at a time.
+rest is judged by repetition: stretches of words that occur in several pages of a
+host are boilerplate. Blocks that such stretches mostly cover are dropped.
+
+Pages are dealt into groups of bounded size, whatever their host. Each group
+names every stretch it holds once, by a hash of host and words; stretches that
+pages of different wording hold, in one group or in several, go back to the groups
+that hold them. So a whole host is compared, and a host with a third of all pages
+is still spread over many tasks.
 """
 
 from __future__ import annotations
 
+from hashlib import blake2b
 from html.parser import HTMLParser
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from geoweave.llm.arrow_text import Words, mix, slices
-from geoweave.llm.phrase_index import suffix_order
+from geoweave.llm.arrow_text import Words, mix, powers, slices
 from geoweave.llm.url_rules import host_of
+from geoweave.plans.tables import spread
 from geoweave.session import ensure_package_on_executors
 
 #: Words that a repeated stretch has at least.
 REPEATED = 8
-#: Bytes of HTML whose words are sorted together.
-TOGETHER = 8 << 20
+#: Bytes of HTML in a group of pages, about.
+TOGETHER = 4 << 20
+#: Groups for each shuffle partition, at least, so that partitions get similar shares.
+GROUPS = 4
 
 CONTENT, OPEN, BOILERPLATE = 2, 1, 0
 
@@ -110,46 +115,56 @@ def page_blocks(html: str | None) -> list[tuple[str, int]]:
     return parser.blocks
 
 
-def repeated_words(texts: list[str], page: np.ndarray, host: np.ndarray, wording: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Of blocks with their page and host numbers: how many words each has, and how many of them other pages of its host repeat.
-
-    Pages with the same ``wording`` are copies of one page and do not repeat each other.
-    """
-    words = Words(pa.array(texts, pa.string()))
-    n = np.diff(words.first)
-    block = np.repeat(np.arange(len(texts)), n)
-    if len(block) < REPEATED:
-        return n, np.zeros(len(n), np.int64)
-    # one sequence of codes; equal codes mean the same word on the same host
-    code = np.unique(words.hash ^ mix(host[block].astype(np.uint64)), return_inverse=True)[1]
-    order = suffix_order(code, REPEATED)
-    window = np.lib.stride_tricks.sliding_window_view(np.append(code, np.full(REPEATED, -1)), REPEATED)
-    same = (window[order[1:]] == window[order[:-1]]).all(axis=1)
-    group = np.cumsum(np.concatenate([[True], ~same])) - 1
-    of = wording[block[order]]
-    several = np.minimum.reduceat(of, np.flatnonzero(np.diff(group, prepend=-1))) != np.maximum.reduceat(of, np.flatnonzero(np.diff(group, prepend=-1)))
-    found = order[several[group]]
-    found = found[found + REPEATED <= len(code)]
-    found = found[page[block[found]] == page[block[found + REPEATED - 1]]]
-    step = np.bincount(found, minlength=len(code) + 1) - np.bincount(found + REPEATED, minlength=len(code) + 1)
-    return n, np.bincount(block[np.cumsum(step)[:-1] > 0], minlength=len(n))
-
-
-def _texts(html: list[str | None], host: np.ndarray) -> tuple[list[str], list[int]]:
-    """Main texts of pages, and how many of their other words the host repeats."""
-    pages = [page_blocks(h) for h in html]
-    # outside an article, and everywhere in pages without one, repetition is counted
-    rest = [(p, k) for p, blocks in enumerate(pages) for k, (_, part) in enumerate(blocks) if part != CONTENT]
-    number = np.array([p for p, _ in rest], np.int64)
-    known: dict = {}
-    wording = np.array([known.setdefault(tuple(t for t, _ in blocks), len(known)) for blocks in pages], np.int64)
-    n, again = repeated_words([pages[p][k][0] for p, k in rest], number, host[number], wording[number]) if rest else (np.zeros(0, int),) * 2
-    dropped = {x for x, a, b in zip(rest, n, again, strict=True) if 2 * b > a}
-    out = []
-    for p, blocks in enumerate(pages):
-        article = any(part == CONTENT for _, part in blocks)
-        out.append("\n".join(t for k, (t, part) in enumerate(blocks) if part == CONTENT or part == OPEN and not article and (p, k) not in dropped))
-    return out, np.bincount(number, again, len(pages)).astype(int).tolist()
+class _Around:
+    """The words of pages outside their articles, and everywhere in pages without one, with a key for each stretch of them."""
+
+    def __init__(self, held: pa.RecordBatch | pa.Table):
+        texts, parts, host = (held.column(c) for c in ("page_blocks", "page_parts", "page_host"))
+        self.whole = texts.to_pylist()
+        self.pages = [list(zip(t.split("\n"), map(int, p), strict=True)) if p else [] for t, p in zip(self.whole, parts.to_pylist(), strict=True)]
+        self.blocks = [(p, k) for p, blocks in enumerate(self.pages) for k, (_, part) in enumerate(blocks) if part != CONTENT]
+        self.page = np.array([p for p, _ in self.blocks], np.int64)
+        words = Words(pa.array([self.pages[p][k][0] for p, k in self.blocks], pa.string()))
+        self.n_words = np.diff(words.first)
+        page = np.repeat(self.page, self.n_words)
+        # stretches start where as many words of the same page follow
+        self.start = np.flatnonzero(page[:-REPEATED + 1] == page[REPEATED - 1:])
+        self.of = page[self.start]
+        value = np.zeros(len(self.start), np.uint64)
+        for k, power in enumerate(powers(REPEATED)):
+            value += words.hash[self.start + k] * power
+        self.key = mix(mix(value) ^ host.to_numpy().view(np.uint64)[self.of]).view(np.int64)
+
+    def wording(self) -> np.ndarray:
+        """A number for each page's whole text; copies of a page share it."""
+        return np.array([int.from_bytes(blake2b(t.encode(), digest_size=8).digest(), "big", signed=True) for t in self.whole], np.int64)
+
+    def texts(self, repeated: np.ndarray) -> tuple[list[str], list[int]]:
+        """Main texts of the pages, and how many of their other words lie in stretches with the given keys."""
+        found, n = self.start[np.isin(self.key, repeated)], int(self.n_words.sum())
+        step = np.bincount(found, minlength=n + 1) - np.bincount(found + REPEATED, minlength=n + 1)
+        block = np.repeat(np.arange(len(self.blocks)), self.n_words)
+        again = np.bincount(block[np.cumsum(step)[:-1] > 0], minlength=len(self.blocks))
+        dropped = {x for x, a, b in zip(self.blocks, self.n_words, again, strict=True) if 2 * b > a}
+        out = []
+        for p, blocks in enumerate(self.pages):
+            article = any(part == CONTENT for _, part in blocks)
+            out.append("\n".join(t for k, (t, part) in enumerate(blocks) if part == CONTENT or part == OPEN and not article and (p, k) not in dropped))
+        return out, np.bincount(self.page, again, len(self.pages)).astype(int).tolist()
+
+
+def _stretches(batches):
+    """From pages to the stretches of each group, once each, with the least and greatest wording of the pages that hold them."""
+    for batch in slices(batches, "page_blocks", limit=TOGETHER):
+        around = _Around(batch)
+        key, group, wording = around.key, batch.column("page_group").to_numpy()[around.of], around.wording()[around.of]
+        order = np.lexsort((wording, key, group))
+        key, group, wording = key[order], group[order], wording[order]
+        new = np.ones(len(key) + 1, bool)
+        new[1:-1] = (key[1:] != key[:-1]) | (group[1:] != group[:-1])
+        first, last = np.flatnonzero(new[:-1]), np.flatnonzero(new[1:])
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (group[first], key[first], wording[first], wording[last])],
+                                         ["held_in", "stretch", "least", "greatest"])
 
 
 def main_text(pages: DataFrame, url: str = "url", html: str = "html", keep: list[str] | None = None) -> DataFrame:
@@ -157,35 +172,44 @@ def main_text(pages: DataFrame, url: str = "url", html: str = "html", keep: list
 
     White space within a block becomes one space and blocks are joined by line
     breaks. A null or empty page has an empty text. Pages without a host form one
-    host. Repeated rows are pages of their own. New columns replace carried ones
-    of the same name.
+    host. Repeated rows are kept; pages with the same text do not count as
+    repeating each other.
     """
-    ensure_package_on_executors(pages.sparkSession)
+    spark = pages.sparkSession
+    ensure_package_on_executors(spark)
     keep = [c for c in (pages.columns if keep is None else keep) if c.lower() not in ("text", "n_repeated")]
     schema = T.StructType([pages.schema[c] for c in keep] + [T.StructField("main_text", T.StringType()), T.StructField("main_repeated", T.LongType())])
 
-    def finish(held):
-        batch = pa.concat_batches(held)
-        hosts = np.unique(np.array(batch.column("page_host").to_pylist(), dtype=object).astype(str), return_inverse=True)[1]
-        text, repeated = _texts(batch.column(html).to_pylist(), hosts)
-        return pa.RecordBatch.from_arrays([batch.column(c) for c in keep] + [pa.array(text, pa.string()), pa.array(repeated, pa.int64())],
-                                          [*keep, "main_text", "main_repeated"])
-
-    def run(batches):
-        held, size = [], 0
-        for batch in slices(batches, html, limit=TOGETHER // 4):
-            held.append(batch)
-            size += batch.nbytes
-            if size >= TOGETHER:
-                yield finish(held)
-                held, size = [], 0
-        if held:
-            yield finish(held)
-
-    host, spread = host_of(F.col(url)), F.xxhash64(url)
-    ordered = pages.select(*dict.fromkeys([*keep, html]), host.alias("page_host"), spread.alias("page_spread")) \
-        .repartitionByRange("page_host", "page_spread").sortWithinPartitions("page_host", "page_spread")
-    return ordered.mapInArrow(run, schema).withColumnsRenamed({"main_text": "text", "main_repeated": "n_repeated"})
+    size = pages.agg(F.sum(F.octet_length(html))).first()[0] or 0
+    groups = max(GROUPS * int(spark.conf.get("spark.sql.shuffle.partitions")), -(-size // TOGETHER))
+    # carried columns tell copies of a page apart, so that these are spread as well
+    told = [c for c in dict.fromkeys([url, html, *keep]) if isinstance(pages.schema[c].dataType, T.AtomicType)]
+    placed = pages.select(*dict.fromkeys([*keep, html]), F.xxhash64(host_of(F.col(url))).alias("page_host"),
+                          F.pmod(F.xxhash64(*told), F.lit(groups)).alias("page_group"))
+    carried = [*keep, "page_host", "page_group"]
+
+    def parse(batches):
+        for batch in slices(batches, html):
+            blocks = [page_blocks(h) for h in batch.column(html).to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column(c) for c in carried] + [pa.array(["\n".join(t for t, _ in b) for b in blocks], pa.string()),
+                                                                                   pa.array(["".join(str(part) for _, part in b) for b in blocks], pa.string())],
+                                             [*carried, "page_blocks", "page_parts"])
+
+    parsed = T.StructType([placed.schema[c] for c in carried] + [T.StructField(c, T.StringType()) for c in ("page_blocks", "page_parts")])
+    grouped = spread(placed).mapInArrow(parse, parsed).repartition("page_group")
+
+    every = Window.partitionBy("stretch")
+    repeated = grouped.mapInArrow(_stretches, "held_in long, stretch long, least long, greatest long") \
+        .select("held_in", "stretch", F.min("least").over(every).alias("least"), F.max("greatest").over(every).alias("greatest")) \
+        .where("least != greatest").select("held_in", "stretch")
+
+    def finish(held: pa.Table, known: pa.Table) -> pa.Table:
+        text, n = _Around(held).texts(known.column("stretch").to_numpy())
+        return pa.Table.from_arrays([held.column(c) for c in keep] + [pa.array(text, pa.string()), pa.array(n, pa.int64())],
+                                    [*keep, "main_text", "main_repeated"])
+
+    out = grouped.groupBy("page_group").cogroup(repeated.groupBy("held_in")).applyInArrow(finish, schema)
+    return out.withColumnsRenamed({"main_text": "text", "main_repeated": "n_repeated"})
 
 
 def page_articles(spark: SparkSession, folder: str) -> DataFrame:

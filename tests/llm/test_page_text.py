@@ -19,7 +19,7 @@ def test_articles_repeats_and_odd_pages(spark, prose):
     got = {r["page_id"]: r["text"] for r in main_text(df.coalesce(1)).collect()}
     assert got[1] == "A & B\nOne two three\nFour <5>"
     assert got[2] == got[3] == "" and got[20] == SHARED
-    assert sum(got[10 + k] == t for k, t in enumerate(own)) >= 4
+    assert [got[10 + k] for k in range(6)] == own
     assert main_text(df.limit(0)).count() == 0
 
 
@@ -28,3 +28,15 @@ def test_copies_of_a_page_keep_their_text(spark, prose):
     pages = [(k, "http://a.example/same", f"<body><div>{text}</div></body>") for k in range(3)]
     got = main_text(spark.createDataFrame(pages, "page_id int, url string, html string").coalesce(1)).collect()
     assert [(r["text"], r["n_repeated"]) for r in got] == [(text, 0)] * 3
+
+
+def test_repetition_is_found_across_partitions(spark, prose):
+    own = [prose(40) for _ in range(6)]
+    pages = [(k, f"http://a.example/{k}", f"<body><div>{SHARED}</div><div>{t}</div></body>") for k, t in enumerate(own)]
+    merge = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(merge, "false")
+    try:
+        got = {r["page_id"]: (r["text"], r["n_repeated"]) for r in main_text(spark.createDataFrame(pages, "page_id int, url string, html string")).collect()}
+    finally:
+        spark.conf.unset(merge)
+    assert got == {k: (t, len(SHARED.split())) for k, t in enumerate(own)}
