@@ -14,7 +14,7 @@ from geoweave.llm.decontamination import find_passages, is_contaminated
 from geoweave.llm.near_duplicates import drop_near_duplicates
 from geoweave.llm.piece_codec import encode_pieces, model_path
 from geoweave.llm.scratch import settle
-from geoweave.llm.surrogates import with_surrogates
+from geoweave.llm.surrogates import with_surrogates, without_conflicts
 from geoweave.llm.toxicity import THRESHOLD, fit, with_toxicity
 
 
@@ -37,7 +37,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str, key: str = "demonstration key") -> DataFrame:
     """The documents with surrogates for personal data, and their new lengths."""
-    replaced = with_surrogates(docs, key)
+    replaced = without_conflicts(with_surrogates(docs, key))
     return replaced.withColumn("n_chars", F.when(F.size("entities") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))).select(docs.columns)
 
 

@@ -3,13 +3,17 @@
 Detected values are e-mail addresses, telephone, card, account and identity
 numbers, IP addresses, access keys and named persons. A surrogate is the image of
 the value under a keyed permutation of all values of its format: letters stay
-letters of the same script and case, digits stay digits, card numbers keep a right
-or wrong check digit, names keep vowels, consonants and the last letter, which
-often shows the gender, and their title stays.
+letters of the same script and case, digits stay digits, and card numbers keep a
+right or wrong check digit. Known first names become first names of the same gender
+and script; other names keep vowels, consonants and the last letter, which often
+shows the gender. Titles stay.
+
+Persons are found by a title, a greeting, a signature or an e-mail address beside
+their name, and then wherever the same text names them.
 
 A permutation never maps two values to one, so different persons stay different
 and one person stays the same in every document, without a table of replacements
-to share between tasks. ``surrogate_conflicts`` checks that on the result.
+to share between tasks. ``without_conflicts`` checks that on the result.
 """
 
 from __future__ import annotations
@@ -36,6 +40,39 @@ TITLES = ("Mr", "Mrs", "Ms", "Miss", "Dr", "Prof", "Sir", "Herr", "Herrn", "Frau
           "господин", "госпожа", "Κύριος", "Κυρία")
 _PERSON = re.compile(r"\b(?:" + "|".join(TITLES) + r")\.? ((?:[^\W\d_a-zà-ÿа-яα-ω][^\W\d_]+(?:[ -](?=[^\W\d_a-zà-ÿа-яα-ω]))?){1,3})")
 
+_WORD = r"[^\W\d_a-zà-ÿа-яα-ω][^\W\d_]+"
+_NAME = rf"({_WORD}(?:[ -]{_WORD}){{0,2}})"
+# Words before the name of the person a letter goes to, and before the name of its writer.
+GREETINGS = ("Dear", "Hi", "Hello", "Hey", "Hallo", "Liebe", "Lieber", "Bonjour", "Cher", "Chère", "Hola", "Querido", "Querida", "Estimado", "Estimada",
+             "Привет", "Здравствуйте", "Уважаемый", "Уважаемая", "Дорогой", "Дорогая", "Αγαπητέ", "Αγαπητή")
+CLOSINGS = ("egards", "incerely", "ours truly", "est wishes", "heers", "hanks", "Grüßen", "Grüße", "Gruß", "ordialement", "ien à vous", "aludos", "n saludo", "tentamente",
+            "уважением", "εκτίμηση")
+_GREETED = re.compile(r"\b(?:" + "|".join(GREETINGS) + rf"),? {_NAME}(?=[ \t]*(?:[,!:\n]|\Z))")
+_SIGNED = re.compile("(?:" + "|".join(CLOSINGS) + rf")(?:,[ \t]*|[,!.]?[ \t]*\n\s*){_NAME}(?=[ \t]*(?:\n|\Z))")
+_BEFORE_ADDRESS = re.compile(rf"{_NAME},? ?[<(\[](?:mailto:)?\Z")
+_AFTER_ADDRESS = re.compile(rf"[ ]?[(\[]{_NAME}[)\]]")
+_CAPITALISED = re.compile(rf"\b{_WORD}")
+#: Characters on each side of an e-mail address in which words of the address are taken for a name.
+BESIDE = 60
+# What greetings, signatures and addresses hold in place of a name.
+NO_NAMES = frozenset("sir madam sirs customer customers client team all everyone everybody world friend friends colleague colleagues reader readers there info support sales "
+                     "contact office admin service help mail email news press jobs web kunde kunden kollegen kolleginnen damen herren zusammen welt freunde tous toutes monde "
+                     "client clients équipe amigos todos cliente clientes equipo mundo the and von der die das und les des los las друзья коллеги мир".split())
+
+# First names by script and gender; each stands in one list only.
+FIRST_NAMES = tuple(names.split() for names in (
+    "Alice Amelia Anna Barbara Carla Carmen Caroline Charlotte Claire Clara Diana Elena Elizabeth Emily Emma Eva Fatima Hannah Helen Ingrid Irene Isabel Jane Jennifer "
+    "Jessica Julia Karen Katharina Laura Linda Lisa Louise Lucia Maria Marie Martha Mary Monica Nancy Nicole Olivia Patricia Paula Petra Rachel Rosa Ruth Sabine Sandra "
+    "Sarah Silvia Sofia Sophie Stephanie Susan Teresa Ursula Victoria",
+    "Adam Alexander Andrew Antonio Benjamin Carlos Charles Christian Daniel David Diego Edward Eric Felix Fernando Frank George Hans Henry Hugo Jack Jacques James Javier "
+    "John Jorge Joseph Juan Julien Karl Kevin Klaus Louis Lucas Luis Manuel Mark Martin Matthew Michael Miguel Nicolas Oliver Oscar Pablo Patrick Paul Pedro Peter Philip "
+    "Pierre Richard Robert Samuel Stefan Steven Thomas Tom Walter William Wolfgang",
+    "Алина Анастасия Анна Вера Виктория Галина Дарья Екатерина Елена Ирина Ксения Людмила Мария Марина Надежда Наталья Ольга Светлана Татьяна Юлия",
+    "Александр Алексей Андрей Борис Виктор Владимир Дмитрий Евгений Иван Игорь Константин Максим Михаил Николай Олег Павел Пётр Роман Сергей Юрий",
+    "Άννα Βασιλική Γεωργία Δήμητρα Ειρήνη Ελένη Κατερίνα Μαρία Σοφία Χριστίνα",
+    "Αλέξανδρος Ανδρέας Γιάννης Γιώργος Δημήτρης Κώστας Μιχάλης Νίκος Παύλος Πέτρος"))
+_FIRST_NAME = {name: (g, k) for g, names in enumerate(FIRST_NAMES) for k, name in enumerate(names)}
+
 _VALUES = re.compile("|".join((
     r"(?P<email>[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)",
     r"(?P<ip>(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d))",
@@ -130,19 +167,40 @@ def surrogate(kind: str, value: str, key: bytes) -> str:
     if kind == "hex_key":
         return replace_symbols(value, HEX_DIGITS, key)
     if kind == "person":
-        return replace_symbols(value, NAME_LETTERS, key, fixed=1)
+        if value in _FIRST_NAME:
+            g, k = _FIRST_NAME[value]
+            return FIRST_NAMES[g][Permutation(blake2b(b"first names %d" % g, key=key, digest_size=32).digest(), len(FIRST_NAMES[g]))(k)]
+        new = replace_symbols(value, NAME_LETTERS, key, fixed=1)
+        while new in _FIRST_NAME:
+            # these stand for other first names already
+            new = replace_symbols(new, NAME_LETTERS, key, fixed=1)
+        return new
     kept = re.match(r"\+\d{1,3}(?=[ .(-])|AKIA|ASIA|[A-Z]{2}(?=\d{2})|", value).end() if kind != "identity" else 0
     return value[:kept] + replace_symbols(value[kept:], CODE_LETTERS, key)
 
 
+def find_names(text: str, addresses: list[tuple[int, int]]) -> set[str]:
+    """The words of persons' names that a text introduces, given where its e-mail addresses stand."""
+    found = [m[1] for m in _PERSON.finditer(text)] if any(t in text for t in TITLES) else []
+    cued = [m[1] for m in _GREETED.finditer(text)] if any(t in text for t in GREETINGS) else []
+    if any(t in text for t in CLOSINGS):
+        cued += [m[1] for m in _SIGNED.finditer(text)]
+    for start, end in addresses:
+        before, after = text[max(0, start - BESIDE):start], text[end:end + BESIDE]
+        cued += [m[1] for m in (_BEFORE_ADDRESS.search(before), _AFTER_ADDRESS.match(after)) if m]
+        own = {w for w in re.split(r"[\W\d_]+", text[start:end].split("@")[0].lower()) if len(w) > 2}
+        cued += [w for side in (before, after) for w in _CAPITALISED.findall(side) if w.lower() in own]
+    words = {w for name in found for w in re.split("[ -]", name)} | {w for name in cued for w in re.split("[ -]", name) if w.lower() not in NO_NAMES and w not in TITLES}
+    return {w for w in words if len(w) > 1}
+
+
 def find_entities(text: str) -> list[tuple[int, int, str]]:
     """Start, end and kind of the personal data in a text, in order and without overlaps."""
     found = [(m.start(), m.end(), m.lastgroup) for m in _VALUES.finditer(text)] if _MAY_HOLD.search(text) else []
-    if any(t in text for t in TITLES):
-        names = {word for m in _PERSON.finditer(text) for word in re.split("[ -]", m[1]) if len(word) > 1}
-        if names:
-            # a person once introduced is also meant where only a name follows
-            found += [(m.start(), m.end(), "person") for m in re.finditer(r"\b(?:" + "|".join(map(re.escape, sorted(names))) + r")\b", text)]
+    names = find_names(text, [(start, end) for start, end, kind in found if kind == "email"])
+    if names:
+        # a person once introduced is also meant where only a name follows
+        found += [(m.start(), m.end(), "person") for m in re.finditer(r"\b(?:" + "|".join(map(re.escape, sorted(names))) + r")\b", text)]
     out: list = []
     for f in sorted(found):
         if not out or f[0] >= out[-1][1]:
@@ -193,6 +251,14 @@ def surrogate_conflicts(replaced: DataFrame, entities: str = "entities") -> Data
     return sides[0].union(sides[1])
 
 
+def without_conflicts(replaced: DataFrame, entities: str = "entities") -> DataFrame:
+    """``replaced`` as it is; an error if a surrogate stands for several values or a value has several."""
+    found = surrogate_conflicts(replaced, entities).count()
+    if found:
+        raise ValueError(f"{found} surrogates or values are not matched one to one")
+    return replaced
+
+
 def document_surrogates(spark: SparkSession, folder: str, key: str = "demonstration key") -> DataFrame:
     """All documents with surrogates in place of personal data."""
-    return with_surrogates(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text"), key)
+    return without_conflicts(with_surrogates(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text"), key))
