@@ -13,7 +13,7 @@ from geoweave.llm.arrow_text import append
 from geoweave.llm.gated_network import scores, train
 
 #: Labelled documents that a model is fitted to, at most, of each label.
-SAMPLE = 3000
+SAMPLE = 4000
 #: From this score on a document counts as toxic.
 THRESHOLD = 0.7
 

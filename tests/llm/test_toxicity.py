@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 
 from geoweave.llm import gated_network as net
+from geoweave.llm import toxicity
 from geoweave.llm.toxicity import fit, with_toxicity
 
 
@@ -56,3 +57,15 @@ def test_held_out_texts_are_told_apart(spark, make_docs, prose):
 
 def test_untrained_model_scores():
     assert len(net.scores(net.train([], []), pa.array(["a b", None]))) == 2
+
+
+def test_up_to_4000_texts_of_each_label_are_learnt(spark, monkeypatch):
+    def count(batches):
+        import pickle
+
+        import pyarrow as pa
+        yield pa.RecordBatch.from_pydict({"model": pa.array([pickle.dumps(sum(b.num_rows for b in batches))], pa.binary())})
+
+    monkeypatch.setattr(toxicity, "_train_on", count)
+    rows = spark.range(13000).selectExpr("id AS doc_id", "'text' AS text", "CAST(id % 2 AS INT) AS toxic")
+    assert toxicity.fit(rows.select("doc_id", "text"), rows.select("doc_id", "toxic")) == 8000
