@@ -74,8 +74,8 @@ def z_function(s: list[int]) -> list[int]:
     return z
 
 
-def _around(words: np.ndarray, at: int, begin: int, end: int, g: int) -> list[tuple[int, int, int]]:
-    """Stretches (period, start, end) of periods g to 2g - 1 that hold ``at`` and the word a period on.
+def _around(words: np.ndarray, at: int, begin: int, end: int, g: int, least: int) -> list[tuple[int, int, int]]:
+    """Stretches (period, start, end) of periods ``least`` to 2g - 1 that hold ``at`` and the word a period on.
 
     They reach at most as far as the next such point on either side, so that each costs linear time.
     """
@@ -84,7 +84,7 @@ def _around(words: np.ndarray, at: int, begin: int, end: int, g: int) -> list[tu
     before = words[back:at][::-1].tolist()
     behind = z_function([*before, -1, *words[back:last][::-1].tolist()])[len(before) + 1:] + [0]
     out = []
-    for q in range(g, min(2 * g, end - at + 1)):
+    for q in range(least, min(2 * g, end - at + 1)):
         f, b = ahead[q], behind[last - at - q]
         if f >= g or b >= g or f + b >= max(MIN_WORDS, MIN_PERIODS * q) - q:
             out.append((q, at - b, at + q + f))
@@ -99,24 +99,26 @@ def pieces(words: np.ndarray, first: np.ndarray, low: np.ndarray, high: np.ndarr
     first = first + np.arange(len(first))
     padded = np.concatenate([np.full(3, -1), spaced])
     found = []
-    for k in range(int(high.max(initial=-1)) + 1):
-        g = 1 << k
-        here = np.flatnonzero((low <= k) & (k <= high) & (n >= max(MIN_WORDS, MIN_PERIODS * g)))
+    # runs have 12 words, so points four words apart serve all periods up to 7
+    for k in range(2, int(high.max(initial=-1)) + 1):
+        g, least = 1 << k, 1 if k == 2 else 1 << k
+        width = 2 * g - least
+        here = np.flatnonzero((low <= k) & (k <= high) & (n >= max(MIN_WORDS, MIN_PERIODS * least)))
         points = n[here] // g
         tile = np.repeat(here, points)
         at = first[tile] + g * (np.arange(len(tile)) - np.repeat(np.cumsum(points) - points, points))
-        room = np.concatenate([padded, np.full(g + 8, -1)])
+        room = np.concatenate([padded, np.full(2 * g + 8, -1)])
         for part in np.array_split(np.arange(len(at)), max(1, len(at) * g >> 19)):
             p = at[part]
             # a run goes on for three words or more to one side of a point in it
-            later = np.lib.stride_tricks.sliding_window_view(room, g + 5)[p + g]
-            right, left = np.ones((2, len(p), g), bool)
+            later = np.lib.stride_tricks.sliding_window_view(room, width + 5)[p + least]
+            right, left = np.ones((2, len(p), width), bool)
             for i in range(3):
-                right &= later[:, 3 + i:3 + i + g] == padded[np.minimum(p + 3 + i, len(padded) - 1)][:, None]
-                left &= later[:, 2 - i:2 - i + g] == padded[p + 2 - i][:, None]
+                right &= later[:, 3 + i:3 + i + width] == padded[np.minimum(p + 3 + i, len(padded) - 1)][:, None]
+                left &= later[:, 2 - i:2 - i + width] == padded[p + 2 - i][:, None]
             for j in part[(right | left).any(axis=1)]:
                 t = tile[j]
-                found += [(t, q, a - first[t], b - first[t]) for q, a, b in _around(spaced, int(at[j]), int(first[t]), int(first[t] + n[t]), g)]
+                found += [(t, q, a - first[t], b - first[t]) for q, a, b in _around(spaced, int(at[j]), int(first[t]), int(first[t] + n[t]), g, least)]
     rows = np.array(found, np.int64).reshape(-1, 4)
     rows = rows[np.lexsort(rows.T[::-1])]
     new = np.ones(len(rows), bool)
@@ -128,10 +130,26 @@ def pieces(words: np.ndarray, first: np.ndarray, low: np.ndarray, high: np.ndarr
     return out[out[:, 3] - out[:, 2] >= np.maximum(MIN_WORDS, MIN_PERIODS * out[:, 1])]
 
 
+def shortest(rows: np.ndarray) -> np.ndarray:
+    """Rows (tile, period, start, end) without stretches that also have a shorter period, by tile, start and period.
+
+    A stretch of period q also has the periods 2q, 3q and so on, with the same ends.
+    """
+    rows = rows[np.lexsort((rows[:, 1], rows[:, 3], rows[:, 2], rows[:, 0]))]
+    same = np.zeros(len(rows), bool)
+    same[1:] = (rows[1:, [0, 2, 3]] == rows[:-1, [0, 2, 3]]).all(axis=1)
+    rows = rows[~same]
+    return rows[np.lexsort((rows[:, 1], rows[:, 2], rows[:, 0]))]
+
+
+def _codes(words: pa.Array) -> np.ndarray:
+    return words.dictionary_encode().indices.to_numpy(zero_copy_only=False).astype(np.int32)
+
+
 def _cut(batches):
     for batch in slices(batches, "text"):
         words, first = split_words(batch.column("text"))
-        code = words.dictionary_encode().indices.to_numpy(zero_copy_only=False).astype(np.int32)
+        code = _codes(words)
         rows = [(d, *t) for d in np.flatnonzero(np.diff(first) >= MIN_WORDS) for t in tiles_of(int(first[d + 1] - first[d]))]
         doc, a, b, low, high = np.array(rows, np.int64).reshape(-1, 5).T
         yield pa.RecordBatch.from_arrays(
@@ -159,13 +177,14 @@ def _key(text: str) -> dict[str, Column]:
 
 
 def find_runs(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Runs of each distinct text: h and g (two hashes of the text), and ``runs`` by start, then period."""
+    """Runs of each distinct text that has any: h and g (two hashes of the text), and ``runs`` by start, then period.
+
+    The tiles of all texts are spread over the tasks.
+    """
     ensure_package_on_executors(docs.sparkSession)
     texts = docs.where(F.col(text).isNotNull()).select(F.col(text).alias("text")).withColumns(_key("text"))
-    # a text of so few characters has one tile; the tiles of longer ones are spread over all tasks
-    short = texts.where(F.length("text") < 2 * TILE).mapInArrow(_cut, _TILES)
-    long = texts.where(F.length("text") >= 2 * TILE).mapInArrow(_cut, _TILES).repartition("h", "g", "low", "offset")
-    found = short.union(long).mapInArrow(_solve, "h long, g long, period long, start long, end long").distinct()
+    found = texts.mapInArrow(_cut, _TILES).repartition("h", "g", "low", "offset") \
+        .mapInArrow(_solve, "h long, g long, period long, start long, end long").distinct()
 
     # pieces of one period that overlap by a period belong to one run
     along = Window.partitionBy("h", "g", "period").orderBy("start", "end")
@@ -174,24 +193,28 @@ def find_runs(docs: DataFrame, text: str = "text") -> DataFrame:
         .groupBy("h", "g", "period", "nth").agg(F.min("start").alias("start"), F.max("end").alias("end"))
     # a stretch of period q also has the periods 2q, 3q and so on
     runs = stitched.groupBy("h", "g", "start", "end").agg(F.min("period").alias("period"))
-    run = F.struct("start", (F.col("end") - F.col("start")).alias("length"), "period")
-    return runs.groupBy("h", "g").agg(F.array_sort(F.transform(
-        F.collect_list(run), lambda r: F.struct(r["start"].alias("start"), r["period"].alias("period"), r["length"].alias("length")))).alias("runs")) \
-        .withColumn("runs", F.transform("runs", lambda r: F.struct(r["start"], r["length"], r["period"])).cast(T.ArrayType(RUN)))
+    ordered = F.array_sort(F.collect_list(F.struct("start", "period", "end")))
+    return runs.groupBy("h", "g").agg(ordered.alias("runs")).withColumn("runs", F.transform("runs", lambda r: F.struct(
+        r["start"].alias("start"), (r["end"] - r["start"]).alias("length"), r["period"].alias("period"))).cast(T.ArrayType(RUN)))
 
 
-def _collapse(rows: pa.RecordBatch) -> pa.Array:
-    out = []
-    for text, runs in zip(rows.column("text"), rows.column("runs"), strict=True):
-        words = (text.as_py() or "").encode().split()
-        if runs.is_valid and len(runs):
-            edge = np.zeros(len(words) + 1, np.int64)
-            for r in runs.as_py():
-                edge[r["start"] + r["period"]] += 1
-                edge[r["start"] + r["length"]] -= 1
-            words = [words[i] for i in np.flatnonzero(np.cumsum(edge[:-1]) == 0)]
-        out.append(b" ".join(words))
-    return pa.array(out, pa.binary()).cast(pa.string())
+def _collapse(words: list[bytes], runs: np.ndarray) -> bytes:
+    """The words outside the repeats of the runs (start, length, period), with single blanks."""
+    if len(runs):
+        edge = np.zeros(len(words) + 1, np.int64)
+        np.add.at(edge, runs[:, 0] + runs[:, 2], 1)
+        np.add.at(edge, runs[:, 0] + runs[:, 1], -1)
+        words = [words[i] for i in np.flatnonzero(np.cumsum(edge[:-1]) == 0)]
+    return b" ".join(words)
+
+
+def _finish(part: pa.RecordBatch, carried: list[str], first: np.ndarray, runs: np.ndarray) -> pa.RecordBatch:
+    """The carried columns with runs and collapsed text; first[d] runs lie before those of row d."""
+    texts = [_collapse((t.as_py() or "").encode().split(), runs[a:b]) for t, a, b in zip(part.column("text"), first[:-1], first[1:], strict=True)]
+    found = pa.StructArray.from_arrays([pa.array(np.ascontiguousarray(c)) for c in runs.T], ["start", "length", "period"])
+    return pa.RecordBatch.from_arrays(
+        [part.column(c) for c in carried] + [pa.ListArray.from_arrays(pa.array(first, pa.int32()), found), pa.array(texts, pa.binary()).cast(pa.string())],
+        [*carried, "runs", "collapsed"])
 
 
 def with_runs(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -204,19 +227,34 @@ def with_runs(docs: DataFrame, text: str = "text") -> DataFrame:
     empty ``collapsed``. Repeated rows are kept. New columns replace carried
     ones of the same name.
     """
-    found = settle(find_runs(docs, text), "runs")
+    ensure_package_on_executors(docs.sparkSession)
     names = [c for c in docs.columns if c.lower() not in ("runs", "collapsed")]
-    carried = [F.col(f"`{c}`").alias(f"carried_{k}") for k, c in enumerate(names)]
-    rows = docs.select(*carried, F.col(text).alias("text")).withColumns(_key("text")).join(found, ["h", "g"], "left").drop("h", "g")
-    schema = T.StructType([f for f in rows.schema if f.name != "text"] + [T.StructField("collapsed", T.StringType())])
+    carried = [f"carried_{k}" for k in range(len(names))]
+    rows = docs.select(*[F.col(f"`{c}`").alias(k) for c, k in zip(names, carried, strict=True)], F.col(text).alias("text"))
+    schema = T.StructType([rows.schema[c] for c in carried]
+                          + [T.StructField("runs", T.ArrayType(RUN)), T.StructField("collapsed", T.StringType())])
 
-    def run(batches):
+    def whole(batches):
         for part in slices(batches, "text"):
-            kept = [f.name for f in schema if f.name != "collapsed"]
-            yield pa.RecordBatch.from_arrays([part.column(c) for c in kept] + [_collapse(part)], [*kept, "collapsed"])
+            words, first = split_words(part.column("text"))
+            n = np.diff(first)
+            found = shortest(pieces(_codes(words), first, np.zeros(len(n), int), np.full(len(n), int(n.max()).bit_length())))
+            runs = np.stack([found[:, 2], found[:, 3] - found[:, 2], found[:, 1]], axis=1)
+            yield _finish(part, carried, np.searchsorted(found[:, 0], np.arange(len(n) + 1)), runs)
 
-    return rows.mapInArrow(run, schema).select(
-        *[F.col(f"carried_{k}").alias(c) for k, c in enumerate(names)], F.coalesce("runs", F.array().cast(T.ArrayType(RUN))).alias("runs"), "collapsed")
+    def joined(batches):
+        for part in slices(batches, "text"):
+            runs = [[(r["start"], r["length"], r["period"]) for r in x or ()] for x in part.column("runs").to_pylist()]
+            yield _finish(part, carried, np.cumsum([0, *map(len, runs)]), np.array([r for x in runs for r in x], np.int64).reshape(-1, 3))
+
+    # a text of so few characters fits into one tile, so there is nothing to stitch
+    fits = F.coalesce(F.length("text") < 2 * TILE, F.lit(True))
+    short = rows.where(fits).mapInArrow(whole, schema)
+    long = rows.where(~fits)
+    runs = settle(find_runs(long), "runs")
+    # runs grow with the documents, so neither side is ever broadcast
+    stitched = long.withColumns(_key("text")).join(runs.hint("merge"), ["h", "g"], "left").drop("h", "g").mapInArrow(joined, schema)
+    return short.union(stitched).select(*[F.col(k).alias(c) for c, k in zip(names, carried, strict=True)], "runs", "collapsed")
 
 
 def run_summary(docs: DataFrame, record: str = "doc_id", text: str = "text") -> DataFrame:
