@@ -1,25 +1,18 @@
-"""Polygon-to-polygon joins and dissolve as Spark plans.
+"""Polygon-to-polygon joins as Spark plans.
 
 Candidate pairs come from the grid join on bounding boxes (``join.box_pairs``);
-only those pairs reach the Arrow steps that relate and measure them. Dissolve
-groups shapes by key with ``applyInArrow`` so each key's union runs in one
-task; keys are spread over all executors.
+only those pairs reach the Arrow steps that relate and measure them.
 """
 
 from __future__ import annotations
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from geoweave.functions import geometry as G
-from geoweave.layer import GEOMETRY
-from geoweave.operators import planar as P
 from geoweave.operators.join import box_pairs
 from geoweave.operators.relate import holds, relate
 from geoweave.operators.topology import pair_areas
-from geoweave.sources.codec import _Builder, _iter_geoms
 
 
 def with_box(df: DataFrame, g: str, prefix: str) -> DataFrame:
@@ -45,68 +38,3 @@ def polygon_pairs(x: DataFrame, y: DataFrame, *, x_geom: str = "geom_x", y_geom:
     if predicate is not None:
         pairs = pairs.where(holds(F.col("im"), predicate))
     return pairs.withColumn("rel", pair_areas(x_geom, y_geom))
-
-
-def _union_group(key_cols: list[str]):
-    def run(table: pa.Table) -> pa.Table:
-        polys = []
-        for g in _iter_geoms(table.column("_g").combine_chunks()):
-            if g is not None and g[0] in (3, 6):
-                for part in g[3]:
-                    polys.append(P.rings_xy([part]))
-        out = P.union_all(polys)
-        b = _Builder()
-        if out:
-            b.add((3, False, False, [[P._xyzm4(r) for r in p] for p in out]) if len(out) == 1
-                  else (6, False, False, [[P._xyzm4(r) for r in p] for p in out]))
-        else:
-            b.add((3, False, False, []))
-        cols = {k: pa.array([table.column(k)[0].as_py()], table.schema.field(k).type) for k in key_cols}
-        cols["geom"] = b.finish()
-        return pa.table(cols)
-    return run
-
-
-def dissolve(df: DataFrame, by: list[str], geom: str = "geom", cell: float | None = None) -> DataFrame:
-    """One unioned geometry per group of ``by`` (inner boundaries removed); other columns dropped.
-
-    The union is built bottom-up on a grid so no task receives a whole large
-    group: shapes are first unioned per (group, cell of their box centre);
-    then the cell coordinates are halved and the partial outlines of each
-    2 x 2 block are unioned, level by level, until every group is one cell.
-    Each round is a shuffle on (group, cell) with an Arrow batch union per key.
-    """
-    key_fields = [df.schema[k] for k in by]
-    src = df.select(*by, F.col(geom).alias("_g")).where(F.col("_g").isNotNull())
-    keys = list(by)
-    if not keys:
-        src = src.withColumn("_all", F.lit(1))
-        keys = ["_all"]
-        key_fields = [T.StructField("_all", T.IntegerType())]
-    boxed = with_box(src, "_g", "_b")
-    if cell is None:
-        from geoweave.operators.join import auto_cell_size
-        cell = auto_cell_size(boxed, "_bxmin", "_bymin", "_bxmax", "_bymax") * 16.0
-    level = boxed.select(*keys, F.floor((F.col("_bxmin") + F.col("_bxmax")) / 2 / cell).alias("_cx"),
-                         F.floor((F.col("_bymin") + F.col("_bymax")) / 2 / cell).alias("_cy"), "_g")
-    b = level.agg(F.min("_cx"), F.max("_cx"), F.min("_cy"), F.max("_cy")).first()
-    levels = 0
-    if b[0] is not None:
-        x0, x1, y0, y1 = (int(v) for v in b)
-        # cells are numbered from the layer's own corner: halving then ends in cell 0 for every layer
-        level = level.withColumns({"_cx": F.col("_cx") - x0, "_cy": F.col("_cy") - y0})
-        levels = max(x1 - x0, y1 - y0).bit_length()
-    schema = T.StructType([T.StructField(f.name, f.dataType) for f in key_fields]
-                          + [T.StructField("_cx", T.LongType()), T.StructField("_cy", T.LongType()),
-                             T.StructField("geom", GEOMETRY)])
-    for k in range(levels + 1):
-        unioned = level.groupBy(*keys, "_cx", "_cy").applyInArrow(_union_group(keys + ["_cx", "_cy"]), schema)
-        if k == levels:
-            level = unioned
-            break
-        # one level up: 2 x 2 blocks of cells share a parent cell
-        level = unioned.select(*keys, F.floor(F.col("_cx") / 2).alias("_cx"), F.floor(F.col("_cy") / 2).alias("_cy"),
-                               F.col("geom").alias("_g"))
-    # after the last level every group holds one cell: one row per group
-    out = level.drop("_cx", "_cy")
-    return out.drop("_all") if not by else out

@@ -23,7 +23,7 @@ from geoweave.functions import geometry as G
 from geoweave.layer import crs_of, is_geographic, make_geometry, normalize_crs, require_same_crs, tag, vertex
 from geoweave.operators import topology as TP
 from geoweave.operators.join import box_pairs, edges, inside_even_odd, on_boundary
-from geoweave.operators.overlay import dissolve
+from geoweave.operators.dissolve import dissolve
 from geoweave.operators.pairs import all_pairs, nearest_on_edges
 from geoweave.operators.relate import holds, relate
 
@@ -124,13 +124,15 @@ def spatial_filter(x: DataFrame, y: DataFrame, predicate: str = "intersects", di
     ``disjoint`` keeps the x rows disjoint from at least one y row (not from
     all): the non-null x rows meeting fewer y rows than there are.
     """
+    if predicate == "disjoint":
+        x = x.dropDuplicates()  # matches are counted for each distinct row
     keyed = x.withColumn("_k", F.xxhash64(*[F.col(c) for c in x.columns]))
     if predicate == "disjoint":
         n_y = y.where(F.col(y_geom).isNotNull()).agg(F.count("*").alias("_ny"))
         meets = candidate_pairs(keyed, y, "intersects", None, x_geom, y_geom).groupBy("_k").agg(F.count("*").alias("_m"))
         out = keyed.where(F.col(x_geom).isNotNull()).join(meets, "_k", "left").crossJoin(F.broadcast(n_y)) \
             .where(F.coalesce("_m", F.lit(0)) < F.col("_ny"))
-        return out.select(*x.columns).dropDuplicates()
+        return out.select(*x.columns)
     hits = candidate_pairs(keyed, y, predicate, distance, x_geom, y_geom).select("_k").distinct()
     return keyed.join(hits, "_k", "left_semi").select(*x.columns).dropDuplicates()
 

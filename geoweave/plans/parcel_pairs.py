@@ -17,7 +17,8 @@ from geoweave.layer import rectangle
 from geoweave.operators import topology as TP
 from geoweave.operators.graph import connected_components
 from geoweave.operators.join import box_pairs
-from geoweave.operators.overlay import dissolve, polygon_pairs
+from geoweave.operators.dissolve import dissolve
+from geoweave.operators.overlay import polygon_pairs
 from geoweave.operators.relate import holds, relate
 from geoweave.plans import tables as tb
 from geoweave.sources.codec import encode_wkb

@@ -131,7 +131,7 @@ def test_layer_housekeeping(spark):
 
 
 def test_dissolve_joins_shapes_on_both_sides_of_the_axes(spark):
-    from geoweave.operators.overlay import dissolve
+    from geoweave.operators.dissolve import dissolve
     layer = _squares(spark, list(enumerate((x, y) for x in range(-40, 40) for y in (-1, 0))))
     out = dissolve(layer, []).select(G.area("geom").alias("a")).collect()
     assert len(out) == 1 and out[0]["a"] == pytest.approx(160)
