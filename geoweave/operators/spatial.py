@@ -18,12 +18,13 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from geoweave.functions import geodesy
+from geoweave.functions import geodesic, geodesy
 from geoweave.functions import geometry as G
+from geoweave.functions.projections import reproject
 from geoweave.layer import crs_of, is_geographic, make_geometry, normalize_crs, require_same_crs, tag, vertex
 from geoweave.operators import topology as TP
-from geoweave.operators.join import box_pairs, edges, inside_even_odd, on_boundary
 from geoweave.operators.dissolve import dissolve
+from geoweave.operators.join import box_pairs, edges, inside_even_odd, on_boundary
 from geoweave.operators.pairs import all_pairs, nearest_on_edges
 from geoweave.operators.relate import holds, relate
 
@@ -205,7 +206,7 @@ def distance_table(x: DataFrame, y: DataFrame, id_x: str, id_y: str, dist_type:
     elif dist_type == "haversine":
         d = geodesy.haversine(ax["x"], ax["y"], bx["x"], bx["y"])
     elif dist_type == "spheroid":
-        d = geodesy.vincenty(ax["x"], ax["y"], bx["x"], bx["y"])
+        d = geodesic.distance(ax["x"], ax["y"], bx["x"], bx["y"])
     else:
         raise ValueError(f"unknown dist_type {dist_type}")
     return p.select("id_x", "id_y", d.alias("distance"))
@@ -381,15 +382,11 @@ def set_crs(df: DataFrame, crs: str, geom: str = "geom") -> DataFrame:
 
 
 def transform(df: DataFrame, to_crs: str, geom: str = "geom") -> DataFrame:
-    """Reproject between EPSG:4326 (longitude first) and EPSG:3857; other pairs are refused."""
+    """The layer with its shapes in another CRS; ``functions.projections.projection`` lists those known."""
     src, dst = normalize_crs(crs_of(df, geom)), normalize_crs(to_crs)
-    if src == dst:
-        return df
-    if (src, dst) == ("EPSG:4326", "EPSG:3857"):
-        return tag(df.withColumn(geom, G.to_web_mercator(geom)), geom, dst)
-    if (src, dst) == ("EPSG:3857", "EPSG:4326"):
-        return tag(df.withColumn(geom, G.from_web_mercator(geom)), geom, dst)
-    raise ValueError(f"no transformation from {src} to {dst}; reproject upstream")
+    if src is None:
+        raise ValueError("the layer has no CRS; label it first")
+    return df if src == dst else tag(df.withColumn(geom, reproject(geom, src, dst)), geom, dst)
 
 
 def force_dims(df: DataFrame, z: Column | None = None, m: Column | None = None, keep_z: bool = False,

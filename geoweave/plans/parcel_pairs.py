@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from geoweave.functions import geodesic
 from geoweave.functions import geometry as G
 from geoweave.layer import rectangle
 from geoweave.operators import topology as TP
@@ -192,11 +193,10 @@ def claimed_area_check(spark: SparkSession, folder: str) -> DataFrame:
 
 def parcel_value_density_by_area(spark: SparkSession, folder: str) -> DataFrame:
     """Assessed parcel value per area (parcels placed by centroid) and per km² of the area's geodesic size."""
-    from geoweave.functions import geodesy
     p = parcel_centroid_areas(spark, folder, "assessed_value").where(F.col("area_id").isNotNull())
     per = p.groupBy("area_id").agg(F.count("*").alias("n_parcels"),
                                    F.coalesce(F.sum("assessed_value"), F.lit(0.0)).alias("total_value"))
-    a = tb.areas(spark, folder).select("area_id", (geodesy.geodesic_area(F.col("geom")) / 1e6).alias("km2"))
+    a = tb.areas(spark, folder).select("area_id", (geodesic.size("geom")["area"] / 1e6).alias("km2"))
     j = a.join(per, "area_id", "left")
     total = F.coalesce(F.col("total_value"), F.lit(0.0))
     return j.select("area_id", F.coalesce(F.col("n_parcels"), F.lit(0)).alias("n_parcels"), total.alias("total_value"),

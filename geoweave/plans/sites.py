@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geoweave.functions import geodesy
+from geoweave.functions import geodesic, geodesy
 from geoweave.functions import geometry as G
 from geoweave.layer import make_geometry, point, tag, vertex
 from geoweave.operators.join import edges, inside_even_odd, on_boundary, points_in_polygons
@@ -57,8 +57,7 @@ def site_distance_haversine(spark: SparkSession, folder: str) -> DataFrame:
 def site_distance_spheroid(spark: SparkSession, folder: str) -> DataFrame:
     """All ordered site pairs with the WGS84 ellipsoidal distance."""
     p = _pairs(spark, folder)
-    return p.select("id_x", "id_y", geodesy.vincenty(F.col("lon_x"), F.col("lat_x"), F.col("lon_y"),
-                                                     F.col("lat_y")).alias("distance_m"))
+    return p.select("id_x", "id_y", geodesic.distance(*[F.col(c) for c in ("lon_x", "lat_x", "lon_y", "lat_y")]).alias("distance_m"))
 
 
 def site_distance_planar(spark: SparkSession, folder: str) -> DataFrame:
