@@ -376,6 +376,18 @@ def rotate_3d(df: DataFrame, angle: float, axis: str = "x", units: str = "degree
     return tag(out, geom, crs_of(df, geom))
 
 
+def with_measures(df: DataFrame, geom: str = "geom") -> DataFrame:
+    """``df`` with area_m2, perimeter_m and length_m, measured as the layer's CRS requires.
+
+    Layers in degrees are measured on the WGS84 ellipsoid, others in the plane.
+    """
+    if is_geographic(crs_of(df, geom)):
+        sized = df.withColumn("size_of_shape", geodesic.size(geom))
+        names = {"area_m2": "area", "perimeter_m": "perimeter", "length_m": "length"}
+        return sized.withColumns({k: F.col(f"size_of_shape.{v}") for k, v in names.items()}).drop("size_of_shape")
+    return df.withColumns({"area_m2": G.area(geom), "perimeter_m": G.perimeter(geom), "length_m": G.length(geom)})
+
+
 def set_crs(df: DataFrame, crs: str, geom: str = "geom") -> DataFrame:
     """Label the geometry column with a CRS (no coordinates change)."""
     return tag(df, geom, crs)

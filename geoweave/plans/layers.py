@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoweave.functions import geometry as G
-from geoweave.layer import rectangle
+from geoweave.layer import rectangle, tag
 from geoweave.operators.relate import holds, relate
+from geoweave.operators.spatial import with_measures
 from geoweave.plans import tables as tb
 from geoweave.session import scratch_dir
 from geoweave.sources.codec import as_geojson, encode_wkb, from_wkb
@@ -91,6 +92,18 @@ def layer_geometry_profile(spark: SparkSession, folder: str) -> DataFrame:
     return out
 
 
+def layer_measure_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Features, total area, perimeter and length of each layer in metres; missing and empty shapes take no part."""
+    out = None
+    for name, (crs, df) in _shape_layers(spark, folder).items():
+        present = tag(df.where(F.col("geom").isNotNull() & (F.size(F.col("geom")["parts"]) > 0)), "geom", crs)
+        total = with_measures(present).agg(F.count("*").alias("n_features"), *[
+            F.coalesce(F.sum(c), F.lit(0.0)).alias(c) for c in ("area_m2", "perimeter_m", "length_m")])
+        row = total.select(F.lit(name).alias("layer"), F.lit(crs).alias("crs"), *total.columns)
+        out = row if out is None else out.union(row)
+    return out
+
+
 # ---------------------------------------------------------------- windowed read
 
 PARCEL_WINDOW = (700000.0, 5700000.0, 800000.0, 5800000.0)

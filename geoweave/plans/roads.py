@@ -6,16 +6,18 @@ native expressions over the vertex arrays.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from geoweave.functions import geometry as G
 from geoweave.functions import lines as LN
+from geoweave.functions.projections import utm
 from geoweave.layer import make_geometry, tag, vertex
 from geoweave.operators import topology as TP
 from geoweave.operators.graph import connected_components
 from geoweave.operators.join import box_pairs
 from geoweave.plans import tables as tb
+from geoweave.session import scratch_dir
 from geoweave.sources.codec import encode_wkb, wkt_problem
 
 
@@ -48,9 +50,16 @@ def road_quarantine(df: DataFrame) -> DataFrame:
         .drop("geom")
 
 
+def ingest_roads(spark: SparkSession, folder: str, layer_path: str, quarantine_path: str, overwrite: bool = False) -> DataFrame:
+    """Write the road layer and its quarantine; returns the layer as read back."""
+    roads = tb.roads(spark, folder)
+    return tb.store_ingest(road_layer(roads), road_quarantine(roads), layer_path, quarantine_path, overwrite)
+
+
 def road_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Road centre lines parsed into a measured line layer, bad WKT set aside."""
-    return encode_wkb(road_layer(tb.roads(spark, folder)), "geom")
+    """Road centre lines written as a measured line layer, bad WKT set aside."""
+    base = scratch_dir(spark, "road-ingest")
+    return ingest_roads(spark, folder, f"{base}/layer", f"{base}/quarantine")
 
 
 def road_bounds(spark: SparkSession, folder: str) -> DataFrame:
@@ -298,3 +307,45 @@ def road_corridors(spark: SparkSession, folder: str, distance: float = 15.0) ->
     r = _parsed(spark, folder).select("road_id", "geom")
     b = r.select("road_id", TP.buffer(F.col("geom"), distance, 8).alias("g"))
     return encode_wkb(b.select("road_id", G.area("g").alias("area_m2"), F.col("g").alias("geom")), "geom")
+
+
+# ---------------------------------------------------------------- kilometre posts
+
+def kilometre_posts(roads: DataFrame, every: float = 1000.0, beside: float = 5.0) -> DataFrame:
+    """(road_id, km, x, y): a post where each road's chainage is a whole multiple of ``every``.
+
+    The post stands ``beside`` units left of the line, at right angles to the
+    edge that starts there, or to the last edge of a part at its end. Chainage is
+    linear between vertices; of several points with the same chainage the first
+    along the road counts.
+    """
+    parts = roads.select("road_id", F.posexplode(G.rings("geom")).alias("part", "line"))
+    edge = parts.select("road_id", "part", F.size("line").alias("n"), F.posexplode(G._pairs(F.col("line"), lambda a, b: F.struct(a.alias("a"), b.alias("b")))).alias("nth", "e"))
+    edge = edge.select("road_id", "part", "nth", (F.col("nth") == F.col("n") - 2).alias("last"), F.col("e.a").alias("a"), F.col("e.b").alias("b"))
+    dx, dy = F.col("b.x") - F.col("a.x"), F.col("b.y") - F.col("a.y")
+    along = Window.partitionBy("road_id", "part").orderBy("nth")
+    way = F.when((dx != 0) | (dy != 0), F.struct((dx / F.hypot(dx, dy)).alias("x"), (dy / F.hypot(dx, dy)).alias("y")))
+    # an edge without length takes its direction from the next one that has any, or else from the one before
+    following = along.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    edge = edge.withColumn("way", way).withColumn("way", F.coalesce(F.first("way", ignorenulls=True).over(following), F.last("way", ignorenulls=True).over(along)))
+
+    low, high = F.least("a.m", "b.m"), F.greatest("a.m", "b.m")
+    known = edge.where("a.m IS NOT NULL AND b.m IS NOT NULL AND NOT isnan(a.m) AND NOT isnan(b.m) AND way IS NOT NULL").withColumns(
+        {"from": F.ceil(low / every), "to": F.floor(high / every)}).where("`from` <= `to`")
+    at = known.withColumn("km", F.explode(F.sequence("from", "to"))).withColumn(
+        "t", F.when(F.col("a.m") == F.col("b.m"), 0.0).otherwise((F.col("km") * every - F.col("a.m")) / (F.col("b.m") - F.col("a.m"))))
+    # the end of an edge is the start of the next
+    first = at.where((F.col("t") < 1) | F.col("last")).groupBy("road_id", "km").agg(F.min_by(F.struct("a", "b", "way", "t"), F.struct("part", "nth", "t")).alias("p"))
+    return first.select("road_id", F.col("km").cast("long").alias("km"),
+                        (F.col("p.a.x") + F.col("p.t") * (F.col("p.b.x") - F.col("p.a.x")) - beside * F.col("p.way.y")).alias("x"),
+                        (F.col("p.a.y") + F.col("p.t") * (F.col("p.b.y") - F.col("p.a.y")) + beside * F.col("p.way.x")).alias("y"))
+
+
+def road_kilometre_posts(spark: SparkSession, folder: str) -> DataFrame:
+    """Kilometre posts five metres left of each road, with their coordinates in the northern UTM zone they lie in."""
+    posts = kilometre_posts(_parsed(spark, folder))
+    lon, lat = G.mercator_to_lonlat(F.col("x"), F.col("y"))
+    posts = posts.withColumns({"lon": lon, "lat": lat}).withColumn("utm_zone", (F.floor((F.col("lon") + 180) / 6) + 1).cast("int"))
+    # all zones have one shape: shift each to the first
+    east, north = utm(1).forward(F.col("lon") - 6 * (F.col("utm_zone") - 1), F.col("lat"))
+    return posts.select("road_id", "km", "x", "y", "utm_zone", east.alias("easting"), north.alias("northing"))

@@ -9,8 +9,10 @@ from geoweave.functions import geodesic, geodesy
 from geoweave.functions import geometry as G
 from geoweave.layer import make_geometry, point, tag, vertex
 from geoweave.operators.join import edges, inside_even_odd, on_boundary, points_in_polygons
+from geoweave.operators.near_lines import points_near_lines
 from geoweave.operators.pairs import all_pairs, nearest_on_edges
 from geoweave.plans import tables as tb
+from geoweave.session import scratch_dir
 from geoweave.sources.codec import encode_wkb
 
 
@@ -34,10 +36,16 @@ def site_quarantine(df: DataFrame) -> DataFrame:
     return df.where(F.col("lon").isNull() | F.col("lat").isNull()).withColumn("reason", F.lit("null coordinate"))
 
 
+def ingest_sites(spark: SparkSession, folder: str, layer_path: str, quarantine_path: str, overwrite: bool = False) -> DataFrame:
+    """Write the site layer and its quarantine; returns the layer as read back."""
+    sites = tb.sites(spark, folder)
+    return tb.store_ingest(site_layer(sites), site_quarantine(sites), layer_path, quarantine_path, overwrite)
+
+
 def site_points(spark: SparkSession, folder: str) -> DataFrame:
-    """Service sites as points (quarantining those without coordinates)."""
-    layer = site_layer(tb.sites(spark, folder))
-    return encode_wkb(layer, "geom")
+    """Service sites written as a point layer, those without coordinates set aside."""
+    base = scratch_dir(spark, "site-points")
+    return ingest_sites(spark, folder, f"{base}/layer", f"{base}/quarantine")
 
 
 def _pairs(spark, folder):
@@ -140,3 +148,11 @@ SELECT x.site_id AS id_x, y.site_id AS id_y,
                               THEN atan2(y.lon - x.lon, y.lat - x.lat) + 2 * pi()
                               ELSE atan2(y.lon - x.lon, y.lat - x.lat) END) END AS bearing_deg
 FROM s x, s y"""
+
+
+def sites_within_distance_of_roads(spark: SparkSession, folder: str, distance: float = 200.0) -> DataFrame:
+    """Service sites within ``distance`` metres of a road link on the WGS84 ellipsoid, with the least distance."""
+    sites, roads = tb.sites(spark, folder), tb.roads(spark, folder)
+    near = points_near_lines(sites, roads, distance, "site_id", "road_id")
+    return near.join(sites.select("site_id", "site_name"), "site_id").join(roads.select("road_id", "road_name"), "road_id") \
+        .select("site_id", "road_id", "site_name", "road_name", "distance_m")

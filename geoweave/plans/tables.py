@@ -12,10 +12,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geoweave.layer import tag
+from geoweave.layer import crs_of, tag
 from geoweave.session import ensure_package_on_executors
-from geoweave.sources.codec import from_wkt
+from geoweave.sources.codec import encode_wkb, from_wkt
 from geoweave.sources.geoparquet import read_geoparquet
+from geoweave.sources.geoparquet_sink import write_geoparquet
 
 WGS84 = "EPSG:4326"
 WEB_MERCATOR = "EPSG:3857"
@@ -60,6 +61,17 @@ def ping_problem(lon: Column | str = "lon", lat: Column | str = "lat") -> Column
             .when((lon == 0.0) & (lat == 0.0), "zero placeholder"))
 
 
+def store_ingest(layer: DataFrame, rejected: DataFrame, layer_path: str, quarantine_path: str, overwrite: bool = False) -> DataFrame:
+    """Write a layer as GeoParquet with its CRS, and the rows set aside with their ``reason`` beside it.
+
+    Returns the layer as read back. Existing paths are errors unless ``overwrite``.
+    """
+    rows = encode_wkb(layer, "geom")
+    write_geoparquet(rows, layer_path, crs=crs_of(layer, "geom"), overwrite=overwrite)
+    rejected.write.mode("overwrite" if overwrite else "errorifexists").parquet(quarantine_path)
+    return layer.sparkSession.read.schema(rows.schema).parquet(layer_path)
+
+
 def raw_pings(spark: SparkSession, folder: str) -> DataFrame:
     return read(spark, folder, "gps_pings")
 
