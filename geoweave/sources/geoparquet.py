@@ -26,12 +26,15 @@ _FOOTER_SCHEMA = T.StructType([
 
 
 def _read_footers(batches):
+    from urllib.parse import quote
+
     import pyarrow.parquet as pq
     from pyarrow import fs as pafs
     for b in batches:
         paths, geos, rows = [], [], []
         for p in b.column("path").to_pylist():
-            filesystem, inner = pafs.FileSystem.from_uri(p) if "://" in p else (None, p)
+            # Spark's paths are URIs whose letters beyond ASCII are not escaped
+            filesystem, inner = pafs.FileSystem.from_uri(quote(p, safe="%/:@=+,;&$!*'()?#[]")) if "://" in p else (None, p)
             md = pq.read_metadata(inner, filesystem=filesystem) if filesystem else pq.read_metadata(inner)
             kv = md.metadata or {}
             geo = kv.get(b"geo")
