@@ -5,16 +5,20 @@ an article is content; menus, footers, adverts, forms and comments are not. The
 rest is judged by repetition: stretches of words that occur in several pages of a
 host are boilerplate. Blocks that such stretches mostly cover are dropped.
 
-Pages are dealt into groups of bounded size, whatever their host. Each group
-names every stretch it holds once, by a hash of host and words; stretches that
-pages of different wording hold, in one group or in several, go back to the groups
-that hold them. So a whole host is compared, and a host with a third of all pages
+Pages are dealt into groups of bounded size, whatever their host. A group lays
+its pages' words end to end and sorts all places by the words that follow, as a
+suffix array does, as deep as a stretch is long; equal stretches then lie side by
+side. Each group names every stretch it holds once, by a hash of host and words;
+stretches that pages of different wording hold, in one group or in several, go
+back to the groups that hold them. So a whole host is compared, and a host with a third of all pages
 is still spread over many tasks.
 """
 
 from __future__ import annotations
 
+import re
 from hashlib import blake2b
+from html import unescape
 from html.parser import HTMLParser
 
 import numpy as np
@@ -35,7 +39,7 @@ TOGETHER = 4 << 20
 #: Groups for each shuffle partition, at least, so that partitions get similar shares.
 GROUPS = 4
 
-CONTENT, OPEN, BOILERPLATE = 2, 1, 0
+WRAPPED, CONTENT, OPEN, BOILERPLATE = 3, 2, 1, 0
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements that hold no text of the page, or never a part of its article.
@@ -48,6 +52,31 @@ INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em fo
 MARKS = frozenset("ad ads adbox advert adverts advertisement advertising sponsor sponsored promo promotion banner cookie cookies consent gdpr notice alert newsletter "
                   "subscribe subscription signup comment comments disqus replies sidebar menu navbar nav navigation breadcrumb breadcrumbs footer header masthead related "
                   "recommended share sharing social widget popup modal login search pagination pager toolbar copyright complementary contentinfo".split())
+# Marks that also stand on elements around a whole page, as in "page with-header": an article inside counts if the page has no other.
+LAYOUT = frozenset("banner sidebar menu navbar nav navigation footer header masthead toolbar search notice alert widget".split())
+# First words of names that tell how a page is laid out, such as "has-sidebar", and words that make a header part of its article.
+ABOUT = frozenset("has with no without is".split())
+OF_ARTICLE = frozenset("article post entry story".split())
+# Start tags that end an open paragraph, and those that end an open element of the same list or table.
+ENDS_PARAGRAPH = frozenset("address article aside blockquote center details dialog dir div dl fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr "
+                           "main menu nav ol p pre section summary table ul".split())
+ENDS_SIBLING = {"li": ("li", "ul ol menu"), "dt": ("dt dd", "dl"), "dd": ("dt dd", "dl"), "td": ("td th", "table"), "th": ("td th", "table"),
+                "tr": ("tr td th", "table"), "tbody": ("thead tbody tr td th", "table"), "tfoot": ("thead tbody tr td th", "table")}
+PARAGRAPH_STAYS = "table td th caption button object template"
+# What follows the last tag of a page, up to a tag that is never closed.
+TAIL = re.compile(r"[^<]*(?:<(?![A-Za-z/!?])[^<]*)*")
+
+
+def marks_of(attrs: list[tuple[str, str | None]]) -> set[str]:
+    """The words of MARKS in an element's class, id and role."""
+    out = set()
+    for name in " ".join(v for k, v in attrs if v and k in ("class", "id", "role")).lower().split():
+        words = name.replace("_", "-").split("-")
+        if words[0] in ABOUT:
+            continue
+        found = MARKS.intersection(words)
+        out |= found - {"header"} if OF_ARTICLE.intersection(words) else found
+    return out
 
 
 class _Blocks(HTMLParser):
@@ -55,7 +84,7 @@ class _Blocks(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, int]] = []
+        self.open: list[tuple[str, int, set[str]]] = []
         self.blocks: list[tuple[str, int]] = []
         self.text: list[str] = []
         self.part = OPEN
@@ -72,22 +101,27 @@ class _Blocks(HTMLParser):
             self.text.append(" ")
         if tag not in INLINE:
             self.end_block()
+        if tag in ENDS_PARAGRAPH:
+            self.close_open("p", PARAGRAPH_STAYS)
+        if tag in ENDS_SIBLING:
+            self.close_open(*ENDS_SIBLING[tag])
         if tag in VOID:
             return
-        part = self.part
-        marks = {w for k, v in attrs if v and k in ("class", "id", "role") for w in v.lower().replace("-", " ").replace("_", " ").split()}
-        if tag in ("article", "main") or "main" in marks:
-            if part != BOILERPLATE or any(t in AROUND for t, _ in self.open) and not marks & MARKS:
+        part, marks = self.part, marks_of(attrs)
+        if tag in ("article", "main") or any(v and "main" in re.split(r"[\s_-]+", v.lower()) for k, v in attrs if k in ("class", "id", "role")):
+            if part != BOILERPLATE or any(t in AROUND for t, _, _ in self.open):
                 part = CONTENT
-        if tag in HIDDEN or tag in ASIDE or marks & MARKS and tag not in ("html", "body", "article", "main"):
+            elif not any(t in HIDDEN or t in ASIDE or m - LAYOUT for t, _, m in self.open):
+                part = WRAPPED
+        if tag in HIDDEN or tag in ASIDE or marks and tag not in ("html", "body", "article", "main"):
             part = BOILERPLATE
         elif tag in AROUND:
             part = BOILERPLATE
-        elif tag in ("h1", "h2") and self.open and self.open[-1][0] == "header" and any(p == CONTENT for _, p in self.open):
+        elif tag in ("h1", "h2") and self.open and self.open[-1][0] == "header" and any(p in (CONTENT, WRAPPED) for _, p, _ in self.open):
             part = CONTENT
         if part != self.part:
             self.end_block()
-        self.open.append((tag, part))
+        self.open.append((tag, part, marks))
         self.part = part
 
     def handle_endtag(self, tag):
@@ -95,24 +129,58 @@ class _Blocks(HTMLParser):
             self.end_block()
         for k in range(len(self.open) - 1, -1, -1):
             if self.open[k][0] == tag:
-                part = self.open[k - 1][1] if k else OPEN
-                if part != self.part:
-                    self.end_block()
-                del self.open[k:]
-                self.part = part
+                self.leave(k)
                 return
 
+    def leave(self, k: int):
+        """Close the k-th open element and all within it."""
+        part = self.open[k - 1][1] if k else OPEN
+        if part != self.part:
+            self.end_block()
+        del self.open[k:]
+        self.part = part
+
+    def close_open(self, tags: str, until: str):
+        """Close the outermost open element with one of the tags that lies within the innermost one of ``until``."""
+        tags, until, found = tags.split(), until.split(), None
+        for k in range(len(self.open) - 1, -1, -1):
+            if self.open[k][0] in until:
+                break
+            if self.open[k][0] in tags:
+                found = k
+        if found is not None:
+            self.leave(found)
+
     def handle_data(self, data):
         self.text.append(data)
 
 
 def page_blocks(html: str | None) -> list[tuple[str, int]]:
     """Blocks of text in page order, each with CONTENT, OPEN or BOILERPLATE."""
-    parser = _Blocks()
-    parser.feed(html or "")
+    parser, html = _Blocks(), html or ""
+    end = html.rfind(">") + 1
+    parser.feed(html[:end])
     parser.close()
+    parser.handle_data(unescape(TAIL.match(html, end)[0]))
     parser.end_block()
-    return parser.blocks
+    main = any(part == CONTENT for _, part in parser.blocks)
+    return [(text, (BOILERPLATE if main else CONTENT) if part == WRAPPED else part) for text, part in parser.blocks]
+
+
+def stretch_ranks(words: np.ndarray, length: int) -> np.ndarray:
+    """For each place, the rank of the ``length`` words from there on: equal stretches have equal ranks.
+
+    The order is that of a suffix array cut at ``length`` words, a power of two,
+    and found by doubling: ranks of short stretches in pairs rank those twice as long.
+    """
+    rank = np.unique(words, return_inverse=True)[1].astype(np.int64)
+    width = 1
+    while width < length:
+        after = np.full(len(rank), -1)
+        after[:-width] = rank[width:]
+        rank = np.unique(rank * (len(rank) + 1) + after + 1, return_inverse=True)[1]
+        width *= 2
+    return rank
 
 
 class _Around:
@@ -133,6 +201,7 @@ class _Around:
         value = np.zeros(len(self.start), np.uint64)
         for k, power in enumerate(powers(REPEATED)):
             value += words.hash[self.start + k] * power
+        self.rank = stretch_ranks(words.hash, REPEATED)[self.start]
         self.key = mix(mix(value) ^ host.to_numpy().view(np.uint64)[self.of]).view(np.int64)
 
     def wording(self) -> np.ndarray:
@@ -157,11 +226,12 @@ def _stretches(batches):
     """From pages to the stretches of each group, once each, with the least and greatest wording of the pages that hold them."""
     for batch in slices(batches, "page_blocks", limit=TOGETHER):
         around = _Around(batch)
-        key, group, wording = around.key, batch.column("page_group").to_numpy()[around.of], around.wording()[around.of]
-        order = np.lexsort((wording, key, group))
-        key, group, wording = key[order], group[order], wording[order]
+        page = around.of
+        group, host, wording = batch.column("page_group").to_numpy()[page], batch.column("page_host").to_numpy()[page], around.wording()[page]
+        order = np.lexsort((wording, around.rank, host, group))
+        key, rank, host, group, wording = (x[order] for x in (around.key, around.rank, host, group, wording))
         new = np.ones(len(key) + 1, bool)
-        new[1:-1] = (key[1:] != key[:-1]) | (group[1:] != group[:-1])
+        new[1:-1] = (rank[1:] != rank[:-1]) | (host[1:] != host[:-1]) | (group[1:] != group[:-1])
         first, last = np.flatnonzero(new[:-1]), np.flatnonzero(new[1:])
         yield pa.RecordBatch.from_arrays([pa.array(x) for x in (group[first], key[first], wording[first], wording[last])],
                                          ["held_in", "stretch", "least", "greatest"])

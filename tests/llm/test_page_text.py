@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
-from geoweave.llm.page_text import main_text
+import time
+
+import numpy as np
+import pytest
+
+from geoweave.llm.page_text import CONTENT, main_text, page_blocks, stretch_ranks
 
 ARTICLE = ("<html><head><title>T</title><script>var t='</p>';</script></head><body><nav><a>Home</a></nav><div class='ad'>Buy</div><article><h1>A &amp; B</h1>"
            "<p><b>One\n two<br>three<p>Four &lt;5&gt;</p><div class='newsletter-signup'>Join</div><section id='comments'><p>First!</p></section></article>"
@@ -40,3 +45,37 @@ def test_repetition_is_found_across_partitions(spark, prose):
     finally:
         spark.conf.unset(merge)
     assert got == {k: (t, len(SHARED.split())) for k, t in enumerate(own)}
+
+
+def articles(html):
+    return "\n".join(t for t, part in page_blocks(html) if part == CONTENT)
+
+
+@pytest.mark.parametrize("html, text", [
+    ("<div class='layout has-sidebar'><article><p>One<p>Two</article></div>", "One\nTwo"),
+    ("<div class='page sidebar'><article>One</article></div>", "One"),
+    ("<div class='sidebar'><article>Teaser</article></div><article>One</article>", "One"),
+    ("<article><p>One<p class='ad'>Buy<p>Two<ul><li class='promo'>Buy<li>Three</ul></article>", "One\nTwo\nThree"),
+    ("<article><div class='article-header'><h1>Title</h1></div><p>One</p><div class='article-footer'>Tags</div></article>", "Title\nOne"),
+    ("<article>One<table><tr><td class='ad'>Buy<td>Two<tr><td>Three</table></article>", "One\nTwo\nThree"),
+    ("<article>One</article><section id='comments'><article>First!</article></section>", "One"),
+    ("<article>A < B &amp; 1 <2", "A < B & 1 <2"),
+    ("<article>One <a href='x", "One"),
+])
+def test_markup_keeps_whole_articles(html, text):
+    assert articles(html) == text
+
+
+def test_broken_tags_take_linear_time():
+    began = time.process_time()
+    assert articles("<article>One</article>" + "<a b=" * 200_000) == "One"
+    assert time.process_time() - began < 2
+
+
+def test_equal_stretches_have_equal_ranks():
+    words = np.random.default_rng(1).integers(0, 2, 300).astype(np.uint64)
+    rank = stretch_ranks(words, 8)[:293]
+    seen = [tuple(words[i:i + 8]) for i in range(293)]
+    order = {s: k for k, s in enumerate(sorted(set(seen)))}
+    assert (np.argsort(np.argsort([order[s] for s in seen], kind="stable")) == np.argsort(np.argsort(rank, kind="stable"))).all()
+    assert len(set(rank)) == len(order)
