@@ -73,8 +73,9 @@ FIRST_NAMES = tuple(names.split() for names in (
     "Αλέξανδρος Ανδρέας Γιάννης Γιώργος Δημήτρης Κώστας Μιχάλης Νίκος Παύλος Πέτρος"))
 _FIRST_NAME = {name: (g, k) for g, names in enumerate(FIRST_NAMES) for k, name in enumerate(names)}
 
+# A name in an address has at most 64 characters; without that bound, long text without blanks would take quadratic time.
 _VALUES = re.compile("|".join((
-    r"(?P<email>[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)",
+    r"(?P<email>[A-Za-z0-9._%+-]{1,64}+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)",
     r"(?P<ip>(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d))",
     r"(?P<access_key>(?<![A-Z0-9])(?:AKIA|ASIA)[A-Z0-9]{16}(?![A-Z0-9]))",
     r"(?P<hex_key>(?<![0-9A-Za-z])(?=[a-f]*[0-9])[0-9a-f]{32,128}(?![0-9A-Za-z]))",
@@ -164,8 +165,19 @@ def surrogate(kind: str, value: str, key: bytes) -> str:
         off = int(digits[-1]) - _check_digit(digits[:-1])
         new = iter(digits[0] + middle + str((_check_digit(digits[0] + middle) + off) % 10))
         return re.sub(r"\d", lambda _: next(new), value)
+    if kind == "phone":
+        # however it is grouped, with or without country code and leading zero, one number has one surrogate
+        lead = re.match(r"(?:\+\d{1,3}(?=[ .(-]))?[^1-9]*", value).end()
+        digits = replace_symbols(re.sub(r"\D", "", value[lead:]), CODE_LETTERS, key)
+        while digits.startswith("0"):
+            # these stand for numbers with one leading zero more
+            digits = replace_symbols(digits, CODE_LETTERS, key)
+        new = iter(digits)
+        return value[:lead] + re.sub(r"\d", lambda _: next(new), value[lead:])
     if kind == "hex_key":
         return replace_symbols(value, HEX_DIGITS, key)
+    if kind == "person" and value.isupper() and len(value) > 1 and value.capitalize().upper() == value:
+        return surrogate(kind, value.capitalize(), key).upper()
     if kind == "person":
         if value in _FIRST_NAME:
             g, k = _FIRST_NAME[value]
