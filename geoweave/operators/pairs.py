@@ -1,9 +1,7 @@
 """All-pairs tables: distances, bearings and connector lines.
 
 These outputs hold every (x, y) pair by definition, so no index can shrink
-them. The smaller side is broadcast only after counting it against a row
-bound, and the job refuses inputs whose product would exceed ``max_pairs``
-rather than silently building an unbounded table.
+them. The second side is broadcast only when its measured size allows it.
 """
 
 from __future__ import annotations
@@ -11,27 +9,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from geoweave.operators.join import DEFAULT_BROADCAST_ROWS
+from geoweave.operators.join import broadcast_if_small
 
-DEFAULT_MAX_PAIRS = 500_000_000
 
-
-def all_pairs(x: DataFrame, y: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-              max_pairs: int = DEFAULT_MAX_PAIRS) -> DataFrame:
+def all_pairs(x: DataFrame, y: DataFrame) -> DataFrame:
     """Every (x row, y row) combination.
 
-    ``y`` is broadcast when counting proves it at most ``max_broadcast_rows``
-    rows; otherwise both sides are split into blocks and the block pairs are
-    joined (a shuffled cartesian product). A product above ``max_pairs`` is
-    refused rather than built.
+    ``y`` is broadcast when its rows and bytes are proven small; otherwise
+    Spark joins the partitions of both sides pairwise.
     """
-    ny = y.count()
-    nx = x.count()
-    if nx * ny > max_pairs:
-        raise ValueError(f"all-pairs table of {nx} x {ny} rows exceeds {max_pairs} pairs")
-    if ny <= max_broadcast_rows:
-        return x.crossJoin(F.broadcast(y))
-    return x.crossJoin(y)
+    return x.crossJoin(broadcast_if_small(y))
 
 
 def nearest_on_edges(es: Column, px: Column, py: Column) -> Column:

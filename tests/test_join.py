@@ -6,7 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from geoweave.operators.join import box_pairs, points_in_polygons
+from geoweave.operators.join import box_pairs, broadcast_if_small, cells, grid_for, points_in_polygons
 from geoweave.sources import codec
 
 
@@ -89,3 +89,70 @@ def test_box_pairs_each_pair_once(spark):
             and p[0] <= q[2] and q[0] <= p[2] and p[1] <= q[3] and q[1] <= p[3]}
     assert len(got) == len(want)
     assert {(r.a, r.b) for r in got} == want
+
+
+def _frames(spark, a, b):
+    return (spark.createDataFrame(a, "a int, ax0 double, ay0 double, ax1 double, ay1 double"),
+            spark.createDataFrame(b, "b int, bx0 double, by0 double, bx1 double, by1 double"))
+
+
+def _meeting(a, b):
+    return sorted((i, j) for i, *p in a for j, *q in b if p[0] <= q[2] and q[0] <= p[2] and p[1] <= q[3] and q[1] <= p[3])
+
+
+A_BOX, B_BOX = ("ax0", "ay0", "ax1", "ay1"), ("bx0", "by0", "bx1", "by1")
+
+
+def test_boxes_of_very_unequal_size_meet_once(spark):
+    rnd = random.Random(11)
+
+    def boxes(n):
+        out = []
+        for k in range(n):
+            side = 10 ** rnd.uniform(-1, 4.5)  # from a tenth of a unit to three times the whole map
+            x, y = rnd.uniform(-5000, 5000), rnd.uniform(-5000, 5000)
+            out.append((k, x, y, x + side, y + side * rnd.random()))
+        return out + [(n, 0.0, 0.0, 0.0, 0.0), (n + 1, 0.0, 0.0, 64.0, 64.0), (n + 2, 64.0, 64.0, 576.0, 576.0)]
+    a, b = boxes(250), boxes(200)
+    adf, bdf = _frames(spark, a, b)
+    for cell in (None, 8.0):
+        got = box_pairs(adf, bdf, cell=cell, lbox=A_BOX, rbox=B_BOX).select("a", "b").collect()
+        assert sorted(map(tuple, got)) == _meeting(a, b)
+    shuffled = box_pairs(bdf, adf, lbox=B_BOX, rbox=A_BOX, broadcast_right=False).select("b", "a").collect()
+    assert sorted(map(tuple, shuffled)) == _meeting(b, a)
+
+
+def test_country_among_parcels_takes_few_cells(spark):
+    parcels = [(k, float(k % 100) * 30, float(k // 100) * 30, float(k % 100) * 30 + 25, float(k // 100) * 30 + 25) for k in range(5000)]
+    country = [(9999, -1e6, -1e6, 1e6, 1e6)]
+    adf, bdf = _frames(spark, country, parcels + country)
+    grid = grid_for(bdf, B_BOX)
+    x0, y0, x1, y1 = (F.col(c) for c in A_BOX)
+    n = adf.select(F.size(cells(x0, y0, x1, y1, grid.size(grid.level(F.greatest(x1 - x0, y1 - y0)))))).first()[0]
+    assert n <= 81
+    assert box_pairs(adf, bdf, lbox=A_BOX, rbox=B_BOX).count() == 5001
+
+
+def test_points_meet_polygons_of_unequal_size(spark):
+    squares = [(k, float(k), 0.0, float(k + 1), 1.0) for k in range(40)] + [(99, -1000.0, -1000.0, 1000.0, 1000.0)]
+    gdf = spark.createDataFrame([(i, _wkt([[(a, b), (c, b), (c, d), (a, d), (a, b)]])) for i, a, b, c, d in squares], "gid int, w string") \
+        .withColumn("geom", codec.from_wkt("w")).drop("w")
+    pdf = spark.createDataFrame([(1, 0.5, 0.5), (2, -900.0, 900.0), (3, 39.5, 0.25), (4, 2000.0, 0.0)], "pid int, x double, y double")
+    got = sorted((r.pid, r.gid) for r in points_in_polygons(pdf, gdf, x="x", y="y").collect())
+    assert got == [(1, 0), (1, 99), (2, 99), (3, 39), (3, 99)]
+
+
+def test_empty_sides_give_no_pairs(spark):
+    adf, bdf = _frames(spark, [(1, 0.0, 0.0, 1.0, 1.0)], [])
+    assert box_pairs(adf, bdf, lbox=A_BOX, rbox=B_BOX).count() == 0
+    assert box_pairs(bdf, adf, lbox=B_BOX, rbox=A_BOX).count() == 0
+
+
+def test_wide_rows_are_not_broadcast(spark):
+    df = spark.range(10).select("id", F.repeat(F.lit("x"), 1000).alias("t"), F.array(F.lit("ab"), F.lit(None)).alias("l"))
+
+    def hinted(d):
+        return "broadcast" in d._jdf.queryExecution().logical().toString().lower()
+    assert hinted(broadcast_if_small(df, max_bytes=10_200))
+    assert not hinted(broadcast_if_small(df, max_bytes=10_000))
+    assert not hinted(broadcast_if_small(df, max_rows=9))
