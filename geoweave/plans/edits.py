@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from geoweave.operators import topology as TP
 from geoweave.plans import tables as tb
+from geoweave.sources.geoparquet import read_with_origin
 
 UPDATABLE = ("land_use", "assessed_value", "geom")
 
@@ -125,3 +126,10 @@ def parcel_edit_unions(spark: SparkSession, folder: str) -> DataFrame:
         TP.overlay(TP.make_valid(F.col("old")), TP.make_valid(F.col("new")), "union"))
     out = j.select("parcel_id", F.col("new").isNotNull().alias("edited"), u.alias("geom"))
     return encode_wkb(out.select("parcel_id", "edited", G.area("geom").alias("union_m2"), "geom"), "geom")
+
+
+def parcel_version_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Snapshot and change feed as stored, in one layer, each row traceable to its file and place there."""
+    log = read_with_origin(spark, tb.path(folder, "land_parcels"), tb.path(folder, "parcel_edits"))
+    return log.select("parcel_id", "cadastral_ref", "land_use", "assessed_value", "area_code_claimed", "valid_from",
+                      "edit_id", "op", "edited_at", "ingested_at", "geom", "filename", "file_row_number")

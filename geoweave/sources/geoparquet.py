@@ -136,3 +136,20 @@ def inventory(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
         .when(entry["crs"].isNull(), F.lit("EPSG:4326"))
     return agg.select("layer", g["primary_column"].alias("geom_col"), crs.alias("crs"),
                       F.array_sort(entry["geometry_types"]).alias("kinds"), "n_rows")
+
+
+def read_with_origin(spark: SparkSession, *paths: str) -> DataFrame:
+    """Parquet files as one table, columns matched by name, each row with its file and place there.
+
+    ``filename`` is the file's path (without a scheme for local files) and
+    ``file_row_number`` the row's position in it as stored, from 0. Columns
+    that a file lacks are NULL in its rows. Both come from the scan itself, so
+    they stay the same when a task is run again.
+    """
+    out = None
+    for path in paths:
+        rows = spark.read.option("mergeSchema", True).parquet(path).select(
+            "*", F.regexp_replace("_metadata.file_path", "^file:(//)?(?=/)", "").alias("filename"),
+            F.col("_metadata.row_index").alias("file_row_number"))
+        out = rows if out is None else out.unionByName(rows, allowMissingColumns=True)
+    return out
