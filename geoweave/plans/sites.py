@@ -7,13 +7,16 @@ from pyspark.sql import functions as F
 
 from geoweave.functions import geodesic, geodesy
 from geoweave.functions import geometry as G
+from geoweave.functions.collections import collection_wkb
 from geoweave.layer import make_geometry, point, tag, vertex
 from geoweave.operators.join import edges, inside_even_odd, on_boundary, points_in_polygons
 from geoweave.operators.near_lines import points_near_lines
 from geoweave.operators.pairs import all_pairs, nearest_on_edges
+from geoweave.operators.spatial import candidate_pairs
 from geoweave.plans import tables as tb
 from geoweave.session import scratch_dir
 from geoweave.sources.codec import encode_wkb
+from geoweave.sources.geoparquet_sink import write_geoparquet
 
 
 MAX_MATRIX_COLUMNS = 5000
@@ -156,3 +159,36 @@ def sites_within_distance_of_roads(spark: SparkSession, folder: str, distance: f
     near = points_near_lines(sites, roads, distance, "site_id", "road_id")
     return near.join(sites.select("site_id", "site_name"), "site_id").join(roads.select("road_id", "road_name"), "road_id") \
         .select("site_id", "road_id", "site_name", "road_name", "distance_m")
+
+
+def site_plans(sites: DataFrame, layers: dict[str, DataFrame], distance: float) -> DataFrame:
+    """Each site's point and every shape within ``distance`` of it, as one geometry collection in WKB.
+
+    ``sites`` is a point layer with site_id and site_name. Each of ``layers``
+    has the columns id and geom, and gives a count ``n_<name>``. Members keep
+    their outlines, in 2D: the point first, then the layers in their order, by id.
+    """
+    def members(df, rank, shape):
+        return encode_wkb(df.select("site_id", "site_name", F.lit(rank).alias("layer"), "id", G.force_2d(shape).alias("shape")), "shape")
+
+    rows = members(sites.withColumn("id", F.lit(0).cast("long")), 0, "geom")
+    for rank, layer in enumerate(layers.values(), 1):
+        rows = rows.unionByName(members(candidate_pairs(sites, layer, "dwithin", distance), rank, "_gy"))
+    counts = [F.count_if(F.col("layer") == rank).alias(f"n_{name}") for rank, name in enumerate(layers, 1)]
+    gathered = F.array_sort(F.collect_list(F.struct("layer", "id", "shape")))
+    return rows.groupBy("site_id", "site_name").agg(*counts, gathered.alias("members")) \
+        .select("site_id", "site_name", *[f"n_{name}" for name in layers], collection_wkb(F.col("members.shape")).alias("geom"))
+
+
+def site_surroundings(spark: SparkSession, folder: str, distance: float = 500.0) -> DataFrame:
+    """Site plans: each site with the road links and parcels within ``distance`` map units, written as a layer."""
+    s = _located(spark, folder)
+    x, y = G.lonlat_to_mercator_xy(F.col("lon"), F.col("lat"))
+    s = tag(s.select("site_id", "site_name", point(x, y).alias("geom")), "geom", tb.WEB_MERCATOR)
+    present = F.col("geom").isNotNull() & ~G.is_empty("geom")
+    roads = tb.roads(spark, folder).where(present).select(F.col("road_id").alias("id"), "geom")
+    parcels = tb.parcels(spark, folder).where(present).select(F.col("parcel_id").alias("id"), "geom")
+    plans = site_plans(s, {"roads": roads, "parcels": parcels}, distance)
+    layer = scratch_dir(spark, "site-surroundings")
+    write_geoparquet(plans, layer, crs=tb.WEB_MERCATOR)
+    return spark.read.schema(plans.schema).parquet(layer)
