@@ -27,6 +27,7 @@ from geoweave.operators.dissolve import dissolve
 from geoweave.operators.join import box_pairs, edges, inside_even_odd, on_boundary
 from geoweave.operators.pairs import all_pairs, nearest_on_edges
 from geoweave.operators.relate import holds, relate
+from geoweave.session import scratch_dir
 
 PREDICATES = ("intersects", "intersects_extent", "within", "contains", "covered_by", "covers", "within_properly",
               "contains_properly", "touches", "overlaps", "crosses", "equals", "disjoint", "dwithin")
@@ -138,19 +139,23 @@ def spatial_filter(x: DataFrame, y: DataFrame, predicate: str = "intersects", di
     return keyed.join(hits, "_k", "left_semi").select(*x.columns).dropDuplicates()
 
 
-def with_row_numbers(df: DataFrame, name: str = "row_id") -> DataFrame:
-    """1-based row numbers without a single-task window: per-partition numbers plus partition offsets.
+def with_row_numbers(df: DataFrame, *order_by: str, name: str = "row_id") -> DataFrame:
+    """Rows numbered from 1 without gaps in the order of the given columns.
 
-    The numbering follows the DataFrame's partitions; checkpoint or write the
-    result before relying on it across jobs.
+    The rows are dealt by ranges of the order and stored with their place, so
+    no task sorts the whole table and every number stays the same when an
+    executor is lost. Ties are ordered by a hash of the row, which also
+    spreads a value that many rows share.
     """
-    p = df.withColumn("_p", F.spark_partition_id()).withColumn("_i", F.monotonically_increasing_id())
-    p = p.withColumn("_r", F.row_number().over(Window.partitionBy("_p").orderBy("_i")))
-    sizes = p.groupBy("_p").agg(F.count("*").alias("_n"))
-    offs = sizes.withColumn("_o", F.coalesce(F.sum("_n").over(Window.orderBy("_p").rowsBetween(
-        Window.unboundedPreceding, -1)), F.lit(0)))
-    return p.join(F.broadcast(offs.select("_p", "_o")), "_p").withColumn(name, F.col("_o") + F.col("_r")) \
-        .drop("_p", "_i", "_r", "_o")
+    scratch_dir(df.sparkSession, "row-numbers")
+    keys = [*order_by, F.xxhash64(*df.columns)]
+    placed = df.repartitionByRange(*keys).sortWithinPartitions(*keys) \
+        .withColumn("_place", F.monotonically_increasing_id()).checkpoint()
+    placed = placed.withColumn("_range", F.shiftright("_place", 33))  # the upper bits number the partition
+    sizes = placed.groupBy("_range").agg(F.count("*").alias("_n"))
+    before = sizes.select("_range", (F.sum("_n").over(Window.orderBy("_range")) - F.col("_n")).alias("_before"))
+    number = F.col("_before") + F.col("_place").bitwiseAND(F.lit((1 << 33) - 1)) + 1
+    return placed.join(F.broadcast(before), "_range").select(*df.columns, number.alias(name))
 
 
 def predicate_pairs(x: DataFrame, y: DataFrame, predicate: str, id_x: str, id_y: str,
@@ -438,6 +443,5 @@ def drop_geometry(df: DataFrame, geom: str | None = None) -> DataFrame:
 
 def materialize(df: DataFrame) -> DataFrame:
     """Run the plan once and keep the result in the session's checkpoint directory (lineage cut)."""
-    from geoweave.session import scratch_dir
     scratch_dir(df.sparkSession, "materialize")
     return df.checkpoint(eager=True)

@@ -169,13 +169,15 @@ def random_points_in_parcel_extent(spark: SparkSession, folder: str, n: int = 10
 # ---------------------------------------------------------------- exports
 
 def write_geojson_lines(df: DataFrame, path: str, geom: str, properties: list[str], crs: str | None,
-                        overwrite: bool = False) -> str:
-    """One GeoJSON Feature per line, properties with JSON nulls; the CRS label goes in ``_crs.json``.
+                        overwrite: bool = False, keep_nulls: bool = True) -> str:
+    """One GeoJSON Feature per line; the CRS label goes in ``_crs.json``.
+
+    NULL properties are written as JSON nulls, or left out without ``keep_nulls``.
 
     Text files are written by the executors (one per task); the label file is
     written once by the driver after the job commits.
     """
-    props = F.to_json(F.struct(*properties), {"ignoreNullFields": "false",
+    props = F.to_json(F.struct(*properties), {"ignoreNullFields": str(not keep_nulls).lower(),
                                               "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"})
     line = F.concat(F.lit('{"type":"Feature","geometry":'), F.coalesce(as_geojson(geom), F.lit("null")),
                     F.lit(',"properties":'), props, F.lit("}"))

@@ -17,6 +17,7 @@ from geoweave.plans import tables as tb
 from geoweave.session import scratch_dir
 from geoweave.sources.codec import as_geojson, as_hexwkb, as_wkt, encode_wkb
 from geoweave.sources.geoparquet_sink import write_geoparquet
+from geoweave.sources.readers import read_geojson
 
 
 def _present(df: DataFrame, g: str = "geom") -> DataFrame:
@@ -278,6 +279,21 @@ def parcel_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return ingest_parcels(spark, folder, f"{base}/layer", f"{base}/quarantine")
 
 
+REGISTRY_TYPES = {"parcel_id": "bigint", "cadastral_ref": "string", "land_use": "string", "assessed_value": "double",
+                  "area_code_claimed": "string", "valid_from": "timestamp_ntz"}
+
+
+def import_parcel_features(spark: SparkSession, path: str) -> DataFrame:
+    """A delivery of parcels as GeoJSON features, as an EPSG:3857 layer.
+
+    Registry columns get their types, and are NULL where no feature has them.
+    Any other property found in the delivery follows as a column of its own.
+    """
+    found = read_geojson(spark, path, crs=tb.WEB_MERCATOR)
+    registry = [(F.col(c) if c in found.columns else F.lit(None)).cast(t).alias(c) for c, t in REGISTRY_TYPES.items()]
+    return found.select(*registry, *[c for c in found.columns if c not in REGISTRY_TYPES])
+
+
 # ---------------------------------------------------------------- SQL (DuckDB) stating the results
 
 PARCEL_VALUE_BY_LAND_USE_SQL = """

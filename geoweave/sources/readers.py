@@ -83,19 +83,25 @@ def from_geojson(col) -> F.Column:
 def read_geojson(spark: SparkSession, path: str, crs: str | None = "EPSG:4326", line_delimited: bool = True) -> DataFrame:
     """Features of GeoJSON files as rows: properties as columns, geometry as ``geom``.
 
-    Line-delimited files (one feature per line) split across tasks; a
-    FeatureCollection file is read whole by one task and exploded.
+    With one feature to a line, alone or inside a FeatureCollection, one
+    large file is read by many tasks. Otherwise (``line_delimited=False``) each
+    FeatureCollection file is read whole by one task. The columns are the
+    properties of all features together, as any of them may have one that the
+    others lack.
     """
     if line_delimited:
-        raw = spark.read.text(path).where(F.length(F.trim("value")) > 0)
-        feats = raw.select(F.col("value").alias("f"))
+        feature = F.regexp_replace("value", r"^\s+|\s*,?\s*$", "")
+        feats = spark.read.text(path).select(feature.alias("f")).where(F.get_json_object("f", "$.type") == "Feature")
+        found = spark.read.json(path).schema  # lines that open or close a collection add no properties
+        schema = found["properties"].dataType if "properties" in found.names else T.StructType()
+        schema = schema if isinstance(schema, T.StructType) else T.StructType()
     else:
         raw = spark.read.option("wholetext", True).text(path)
         feats = raw.select(F.explode(F.from_json(F.get_json_object("value", "$.features"),
                                                  "array<string>")).alias("f"))
+        schema = spark.read.json(feats.select(F.get_json_object("f", "$.properties").alias("p"))
+                                 .where(F.col("p").isNotNull()).rdd.map(lambda r: r["p"])).schema
     props_json = F.get_json_object("f", "$.properties")
-    # the properties of all features together, as any of them may have one that the others lack
-    schema = spark.read.json(feats.select(props_json.alias("p")).where(F.col("p").isNotNull()).rdd.map(lambda r: r["p"])).schema
     geom = from_geojson(F.get_json_object("f", "$.geometry"))
     if not schema.fields:
         out = feats.select(geom.alias("geom"))

@@ -135,3 +135,21 @@ def test_geojson_keeps_properties_of_later_features(spark, tmp_path):
     (tmp_path / "f.json").write_text("\n".join(map(json.dumps, rows)))
     out = readers.read_geojson(spark, str(tmp_path / "f.json"))
     assert out.where("late = 'x'").count() == 1 and out.count() == 301
+
+
+def test_one_large_feature_collection_is_read_by_many_tasks(spark, tmp_path):
+    import json
+    rows = [{"type": "Feature", "properties": {"n": k, "t": "a, b },"}, "geometry": {"type": "Point", "coordinates": [k, 1]}} for k in range(2000)]
+    body = ",\n".join(map(json.dumps, rows))
+    (tmp_path / "f.geojson").write_text('{\n"type": "FeatureCollection",\n"name": "parcels",\n"features": [\n' + body + "\n]\n}\n")
+    before = {k: spark.conf.get(k) for k in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    try:
+        for k in before:
+            spark.conf.set(k, "20000")
+        out = readers.read_geojson(spark, str(tmp_path / "f.geojson"))
+        assert out.columns == ["n", "t", "geom"] and out.rdd.getNumPartitions() > 4
+        got = out.selectExpr("n", "t", "geom.parts[0][0][0].x AS x").collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert sorted(r.n for r in got) == list(range(2000)) and all(r.x == r.n and r.t == "a, b }," for r in got)

@@ -154,3 +154,20 @@ def test_small_shapes_in_very_large_ones(spark):
     tract, parcel = layer("big", f"POLYGON ({square(0, 0, 10000)})"), layer("small", f"POLYGON ({square(9990.005, 200, 10)})")
     assert S.spatial_join(parcel, tract, "covered_by").count() == 0
     assert S.spatial_join(parcel, tract, "overlaps").count() == 1
+
+
+def test_row_numbers_follow_the_order_without_gaps(spark):
+    from pyspark.sql import functions as F
+
+    from geoweave.operators.spatial import with_row_numbers
+    # a third of the rows share one key, some rows are equal, and some keys are missing
+    df = spark.range(3000).select(F.when(F.col("id") % 3 == 0, 7).when(F.col("id") % 50 == 1, None).otherwise(F.col("id") % 900).alias("k"),
+                                  (F.col("id") % 1000).alias("v"))
+    numbered = with_row_numbers(df, "k")
+    got = sorted((r.row_id, r.k) for r in numbered.collect())
+    assert [n for n, _ in got] == list(range(1, 3001))
+    keys = [k for _, k in got]
+    assert keys == sorted(keys, key=lambda k: (k is not None, k or 0))
+    again = {r.row_id: (r.k, r.v) for r in numbered.repartition(5).collect()}
+    assert again == {r.row_id: (r.k, r.v) for r in numbered.collect()}
+    assert with_row_numbers(df.where("false"), "k").count() == 0
