@@ -129,6 +129,32 @@ def area(g: Column | str) -> Column:
     return F.when(g.isNull(), None).when(g["kind"].isin(3, 6), poly).otherwise(F.lit(0.0))
 
 
+def area_within_box(g: Column | str, x0: Column, y0: Column, x1: Column, y1: Column) -> Column:
+    """The area that valid polygons share with an axis-parallel rectangle, without cutting them.
+
+    Each edge adds the strip between itself and the rectangle's lower side;
+    strips of a ring's forward and backward edges cancel outside the ring.
+    """
+    def clamp(v, low, high):
+        return F.least(F.greatest(v, low), high)
+
+    def strip(a, b):
+        slope = (b["y"] - a["y"]) / (b["x"] - a["x"])
+        xa, xb = clamp(a["x"], x0, x1), clamp(b["x"], x0, x1)
+        ends = F.struct((xb - xa).alias("dx"), (a["y"] + (xa - a["x"]) * slope).alias("a"), (a["y"] + (xb - a["x"]) * slope).alias("b"))
+
+        def mean_height(e):
+            ca, cb = clamp(e["a"], y0, y1), clamp(e["b"], y0, y1)
+            sloped = ((cb - ca) * ((ca + cb) / 2 - y0) + (y1 - y0) * (F.greatest(e["b"], y1) - F.greatest(e["a"], y1))) / (e["b"] - e["a"])
+            return e["dx"] * F.when(e["a"] == e["b"], ca - y0).otherwise(sloped)
+        return F.when(xa == xb, 0.0).otherwise(let(ends, mean_height))
+
+    def ring(r, k):
+        inside = F.abs(_sum(_pairs(r, strip)))
+        return F.when(k == 0, inside).otherwise(-inside)
+    return _sum(F.transform(_c(g)["parts"], lambda part: _sum(F.transform(part, ring))))
+
+
 def perimeter(g: Column | str) -> Column:
     """Summed length of all polygon rings; 0 for other kinds."""
     g = _c(g)

@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from geoweave.functions import geometry as G
 from geoweave.operators import topology as TP
-from geoweave.operators.join import box_pairs
+from geoweave.operators.join import box_pairs, cells
 from geoweave.operators.overlay import polygon_pairs
 from geoweave.operators.relate import holds
+from geoweave.operators.spatial import transform
 from geoweave.plans import tables as tb
 from geoweave.sources.codec import encode_wkb
 
@@ -194,3 +195,27 @@ def parcel_tract_sym_differences(spark: SparkSession, folder: str) -> DataFrame:
     return encode_wkb(pairs.select(
         *kept, F.col("rel.a_only").alias("parcel_only_m2"), F.col("rel.b_only").alias("tract_only_m2"),
         (F.col("rel.a_only") + F.col("rel.b_only")).alias("sym_m2"), apart.alias("geom")), "geom")
+
+
+def spread_over_grid(zones: DataFrame, variable: str, cell: float = 1000.0) -> DataFrame:
+    """(cell_x, cell_y, variable): a count of polygon zones spread over square cells by overlapping area.
+
+    A cell's lower left corner is (cell_x, cell_y) times the cell's width.
+    Zones without a count take no part, and a zone without area gives none.
+    Overlaps below 0.005 square units are rounding and left out.
+    """
+    z = G.with_bbox(zones.where(F.col(variable).isNotNull()).select(variable, "geom"), "geom").where(F.col("xmin").isNotNull())
+    z = z.withColumn("whole", G.area("geom")) \
+        .withColumn("c", F.explode(cells(*(F.col(c) for c in ("xmin", "ymin", "xmax", "ymax")), cell)))
+    x, y = F.col("c.cx") * cell, F.col("c.cy") * cell
+    z = z.select(F.col("c.cx").cast("int").alias("cell_x"), F.col("c.cy").cast("int").alias("cell_y"), variable, "whole",
+                 G.area_within_box("geom", x, y, x + cell, y + cell).alias("part"))
+    return z.where(F.col("part") > 0.005).groupBy("cell_x", "cell_y") \
+        .agg(F.sum(F.col(variable) * F.col("part") / F.col("whole")).alias(variable))
+
+
+def population_km_grid(spark: SparkSession, folder: str) -> DataFrame:
+    """Census population on the European one-kilometre grid, with overlaps measured in EPSG:3035."""
+    grid = spread_over_grid(transform(tb.tracts(spark, folder), "EPSG:3035"), "total_pop")
+    code = F.concat(F.lit("1kmN"), F.col("cell_y"), F.lit("E"), F.col("cell_x"))
+    return grid.select(code.alias("cell_code"), "cell_x", "cell_y", "total_pop")
