@@ -152,25 +152,31 @@ def _single_polygons(spark, folder):
     return _present(tb.parcels(spark, folder).select("parcel_id", "geom"))
 
 
-def parcel_outline_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    """Parcels the outline job sets aside: multi-part shapes, with the reason."""
-    p = _single_polygons(spark, folder)
-    return p.where(F.col("geom")["kind"] != 3).select("parcel_id", F.lit("multipolygon").alias("reason"))
+def outline_parcels(spark: SparkSession, folder: str, rejects_path: str, overwrite: bool = False) -> DataFrame:
+    """Boundary linework (all rings) and exterior ring of every single-polygon parcel.
 
-
-def parcel_outlines(spark: SparkSession, folder: str) -> DataFrame:
-    """Boundary linework (all rings) and exterior ring of every single-polygon parcel."""
-    p = _single_polygons(spark, folder).where(F.col("geom")["kind"] == 3)
+    Parcels of several parts have no single exterior: their ids and the reason
+    are written to ``rejects_path``.
+    """
+    present = _single_polygons(spark, folder)
+    single = F.col("geom")["kind"] == 3
+    present.where(~single).select("parcel_id", F.lit("multipolygon").alias("reason")) \
+        .write.mode("overwrite" if overwrite else "errorifexists").parquet(rejects_path)
     rs = F.col("geom")["parts"][0]
     lines = F.transform(rs, lambda r: F.array(r))
     boundary = F.when(F.size(rs) > 1, make_geometry(5, lines)).otherwise(make_geometry(2, lines))
     exterior = make_geometry(2, F.array(F.array(rs[0])))
-    out = p.select("parcel_id", (F.size(rs) - 1).cast("int").alias("n_holes"),
-                   G.perimeter("geom").alias("boundary_m"), G.line_length(rs[0]).alias("exterior_m"),
-                   boundary.alias("boundary"), exterior.alias("exterior"))
+    out = present.where(single).select(
+        "parcel_id", (F.size(rs) - 1).cast("int").alias("n_holes"), G.perimeter("geom").alias("boundary_m"),
+        G.line_length(rs[0]).alias("exterior_m"), boundary.alias("boundary"), exterior.alias("exterior"))
     return encode_wkb(out, "boundary", "exterior")
 
 
+def parcel_outlines(spark: SparkSession, folder: str) -> DataFrame:
+    """Outlines of single-polygon parcels, those of several parts listed as rejected."""
+    return outline_parcels(spark, folder, scratch_dir(spark, "outline-rejects"))
+
+
 def largest_parcels_per_claimed_area(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
     """The ``k`` largest parcels (even-odd region area) per claimed area code, ties by parcel_id.
 

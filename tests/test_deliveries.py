@@ -103,3 +103,17 @@ def test_measures_follow_the_reference_system(spark, tiny):
     exact = areas.admin_area_sizes(spark, tiny).agg(F.sum("area_m2"), F.sum("perimeter_m")).first()
     assert np.allclose([got["admin_areas"]["area_m2"], got["admin_areas"]["perimeter_m"]], list(exact), rtol=1e-12)
     assert got["road_links"]["area_m2"] == 0 < got["road_links"]["length_m"] and got["land_parcels"]["length_m"] == 0
+
+
+def test_outlines_list_parcels_of_several_parts(spark, tiny, tmp_path):
+    import os
+
+    import pyarrow.parquet as pq
+
+    from geoweave.plans import parcels
+    from geoweave.sources.codec import parse_wkb
+    got = {r.parcel_id: r.n_holes for r in parcels.outline_parcels(spark, tiny, str(tmp_path / "rejects")).collect()}
+    shapes = {r["parcel_id"]: parse_wkb(r["geom"]) for r in pq.read_table(os.path.join(tiny, "land_parcels.parquet")).to_pylist()}
+    assert got == {k: len(g[3][0]) - 1 for k, g in shapes.items() if g and g[3] and g[0] == 3}
+    rejects = {r.parcel_id: r.reason for r in spark.read.parquet(str(tmp_path / "rejects")).collect()}
+    assert rejects == {k: "multipolygon" for k, g in shapes.items() if g and g[3] and g[0] == 6} and rejects
