@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 from geoweave.functions import geometry as G
 
 DEFAULT_BROADCAST_ROWS = 2_000_000
-DEFAULT_BROADCAST_BYTES = 128 << 20
+DEFAULT_BROADCAST_BYTES = 24 << 20  # the driver holds a few times as much while it builds the table
 STEP = 8.0
 EDGE = "struct<ax:double, ay:double, bx:double, by:double>"
 
@@ -162,12 +162,17 @@ def value_bytes(value: Column, t: T.DataType) -> Column:
     return F.coalesce(F.octet_length(value).cast("long"), F.lit(0).cast("long"))
 
 
+def is_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> bool:
+    """Whether the summed rows and bytes of ``df`` are within bounds (one small aggregate)."""
+    size = sum((value_bytes(F.col(f"`{f.name}`"), f.dataType) for f in df.schema.fields), F.lit(0).cast("long"))
+    r = df.agg(F.count("*").alias("n"), F.sum(size).alias("b")).first()
+    return r["n"] <= max_rows and (r["b"] or 0) <= max_bytes
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
                        max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
     """Broadcast ``df`` only when its summed rows and bytes prove it small."""
-    size = sum((value_bytes(F.col(f"`{f.name}`"), f.dataType) for f in df.schema.fields), F.lit(0).cast("long"))
-    r = df.agg(F.count("*").alias("n"), F.sum(size).alias("b")).first()
-    return F.broadcast(df) if r["n"] <= max_rows and (r["b"] or 0) <= max_bytes else df
+    return F.broadcast(df) if is_small(df, max_rows, max_bytes) else df
 
 
 def _on_grid(box: tuple[Column, ...], grid: Grid, codes: Column) -> Column:
@@ -176,6 +181,12 @@ def _on_grid(box: tuple[Column, ...], grid: Grid, codes: Column) -> Column:
         cells(*box, grid.size(F.floor(code / 2))), lambda c: F.struct(code.alias("code"), c["cx"].alias("cx"), c["cy"].alias("cy")))))
 
 
+def _tasks(df: DataFrame) -> int:
+    """How many tasks share the exact tests on pairs: the session's shuffle partitions, at least four per core."""
+    spark = df.sparkSession
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * spark.sparkContext.defaultParallelism)
+
+
 def box_pairs(left: DataFrame, right: DataFrame, *, cell: float | None = None,
               lbox=("xmin", "ymin", "xmax", "ymax"), rbox=("xmin", "ymin", "xmax", "ymax"),
               broadcast_right: bool = True, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
@@ -193,26 +204,40 @@ def box_pairs(left: DataFrame, right: DataFrame, *, cell: float | None = None,
     grid = grid_for(right, rbox, cell)
     none = F.array().cast("array<int>")
 
-    own = grid.level(_longer_side(rx0, ry0, rx1, ry1))
-    codes = F.concat(F.transform(F.sequence(own, F.lit(grid.top)), lambda k: k * 2), F.when(own > 0, F.array(own * 2 + 1)).otherwise(none))
-    rsel = right.where(rx0.isNotNull() & ry0.isNotNull()) \
-        .withColumn("_rc", F.explode(_on_grid((rx0, ry0, rx1, ry1), grid, codes)))
-    if broadcast_right:
-        rsel = broadcast_if_small(rsel, max_broadcast_rows)
+    def right_cells(top: int) -> DataFrame:
+        own = grid.level(_longer_side(rx0, ry0, rx1, ry1))
+        even = F.when(own <= top, F.transform(F.sequence(own, F.greatest(own, F.lit(top))), lambda k: k * 2)).otherwise(none)
+        codes = F.concat(even, F.when(own > 0, F.array(own * 2 + 1)).otherwise(none))
+        return right.where(rx0.isNotNull() & ry0.isNotNull()) \
+            .withColumn("_rc", F.explode(_on_grid((rx0, ry0, rx1, ry1), grid, codes)))
 
     # only the part of a left box within the right side's bounds can meet anything
     ex0, ey0, ex1, ey1 = grid.extent
     part = (F.greatest(lx0, F.lit(ex0)), F.greatest(ly0, F.lit(ey0)), F.least(lx1, F.lit(ex1)), F.least(ly1, F.lit(ey1)))
+    lsel = left.where((lx0 <= ex1) & (lx1 >= ex0) & (ly0 <= ey1) & (ly1 >= ey0))
+
+    rsel = right_cells(grid.top)
+    small = broadcast_right and is_small(rsel, max_broadcast_rows)
+    if small:
+        rsel = F.broadcast(rsel)
+    elif grid.top:
+        # in a shuffle, coarse cells that no left box uses would gather the whole right side
+        longest = lsel.agg(F.max(_longer_side(*part))).first()[0]
+        rsel = right_cells(_level_of(longest or 0.0, grid.cell))
+
     own = grid.level(_longer_side(*part))
     codes = F.concat(F.array(own * 2), F.when(own < grid.highest, F.transform(
         F.sequence(own + 1, F.lit(grid.highest)), lambda k: k * 2 + 1)).otherwise(none))
-    lsel = left.where((lx0 <= ex1) & (lx1 >= ex0) & (ly0 <= ey1) & (ly1 >= ey0)) \
-        .withColumn("_lc", F.explode(_on_grid(part, grid, codes)))
+    lsel = lsel.withColumn("_lc", F.explode(_on_grid(part, grid, codes)))
 
     overlap = (lx0 <= rx1) & (rx0 <= lx1) & (ly0 <= ry1) & (ry0 <= ly1)
     size = grid.size(F.floor(F.col("_lc.code") / 2))
     once = (F.floor(F.greatest(lx0, rx0) / size) == F.col("_lc.cx")) & (F.floor(F.greatest(ly0, ry0) / size) == F.col("_lc.cy"))
     same = [F.col(f"_lc.{c}") == F.col(f"_rc.{c}") for c in ("code", "cx", "cy")]
+    if not small:
+        # pairs cost far more time than bytes: keep all partitions, which adaptive execution would merge by their bytes
+        n = _tasks(left)
+        lsel, rsel = (d.repartition(n, *[F.col(f"{c}.{k}") for k in ("code", "cx", "cy")]) for d, c in ((lsel, "_lc"), (rsel, "_rc")))
     return lsel.join(rsel, same[0] & same[1] & same[2] & overlap & once, "inner").drop("_lc", "_rc")
 
 

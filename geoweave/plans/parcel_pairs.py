@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from geoweave.functions import geodesic
 from geoweave.functions import geometry as G
-from geoweave.layer import rectangle
+from geoweave.layer import LINESTRING, make_geometry, rectangle, vertex
 from geoweave.operators import topology as TP
 from geoweave.operators.graph import connected_components
 from geoweave.operators.join import box_pairs
@@ -51,20 +51,27 @@ def parcel_area_pairs(spark: SparkSession, folder: str) -> DataFrame:
     return pairs.select("parcel_id", "area_id", "area_code", "area_name", "land_use", "assessed_value")
 
 
-def _parcel_road_candidates(spark, folder, margin: float) -> DataFrame:
-    """(parcel, road) pairs whose boxes come within ``margin`` of each other."""
-    p = G.with_bbox(_parcels(spark, folder, "cadastral_ref").withColumnRenamed("geom", "pg"), "pg", "p_")
-    r = G.with_bbox(_parsed_roads(spark, folder).withColumnRenamed("geom", "rg"), "rg", "r_")
-    r = r.withColumns({"r_xmin": F.col("r_xmin") - margin, "r_ymin": F.col("r_ymin") - margin,
-                       "r_xmax": F.col("r_xmax") + margin, "r_ymax": F.col("r_ymax") + margin})
-    return box_pairs(p, r, lbox=("p_xmin", "p_ymin", "p_xmax", "p_ymax"),
-                     rbox=("r_xmin", "r_ymin", "r_xmax", "r_ymax"))
+def _near_road_segments(parcels: DataFrame, roads: DataFrame, margin: float) -> DataFrame:
+    """Each parcel with the road segments whose boxes come within ``margin`` of its own, and the ``distance`` to each.
+
+    The least distance to a road is that to its nearest segment, so a long
+    road costs only the segments near a parcel.
+    """
+    ends = F.explode(F.flatten(F.transform(G.rings("geom"), lambda r: G._pairs(r, lambda a, b: F.struct(
+        a["x"].alias("ax"), a["y"].alias("ay"), b["x"].alias("bx"), b["y"].alias("by"))))))
+    s = roads.withColumn("s", ends).select(*[c for c in roads.columns if c != "geom"], "s.*")
+    s = s.withColumns({"r_xmin": F.least("ax", "bx") - margin, "r_ymin": F.least("ay", "by") - margin,
+                       "r_xmax": F.greatest("ax", "bx") + margin, "r_ymax": F.greatest("ay", "by") + margin})
+    c = box_pairs(G.with_bbox(parcels, "geom", "p_"), s, lbox=("p_xmin", "p_ymin", "p_xmax", "p_ymax"),
+                  rbox=("r_xmin", "r_ymin", "r_xmax", "r_ymax"))
+    segment = make_geometry(LINESTRING, F.array(F.array(F.array(vertex(F.col("ax"), F.col("ay")), vertex(F.col("bx"), F.col("by"))))))
+    return c.withColumn("distance", TP.distance(F.col("geom"), segment))
 
 
 def parcels_near_roads(spark: SparkSession, folder: str, distance: float = 25.0) -> DataFrame:
     """Parcels within ``distance`` (planar) of at least one road, with how many roads are that near."""
-    c = _parcel_road_candidates(spark, folder, distance)
-    near = c.where(TP.distance(F.col("pg"), F.col("rg")) <= distance)
+    c = _near_road_segments(_parcels(spark, folder, "cadastral_ref"), _parsed_roads(spark, folder), distance)
+    near = c.where(F.col("distance") <= distance)
     return near.groupBy("parcel_id", "cadastral_ref").agg(F.countDistinct("road_id").alias("n_roads"))
 
 
@@ -75,9 +82,8 @@ def parcels_disjoint_from_some_road(spark: SparkSession, folder: str) -> DataFra
     roads avoids the all-pairs table of the disjoint predicate.
     """
     n_roads = _parsed_roads(spark, folder).agg(F.count("*").alias("n_total"))
-    c = _parcel_road_candidates(spark, folder, 0.0)
-    meets = c.where(TP.distance(F.col("pg"), F.col("rg")) == 0).groupBy("parcel_id") \
-        .agg(F.countDistinct("road_id").alias("n_meet"))
+    c = _near_road_segments(_parcels(spark, folder), _parsed_roads(spark, folder), 0.0)
+    meets = c.where(F.col("distance") == 0).groupBy("parcel_id").agg(F.countDistinct("road_id").alias("n_meet"))
     p = tb.parcels(spark, folder).where(F.col("geom").isNotNull()).select("parcel_id")
     out = p.join(meets, "parcel_id", "left").crossJoin(F.broadcast(n_roads))
     return out.where(F.coalesce("n_meet", F.lit(0)) < F.col("n_total")).select("parcel_id")
@@ -208,8 +214,12 @@ def parcel_road_distances(spark: SparkSession, folder: str, within: float = 100.
 
     The distance table of two non-point layers, limited to pairs whose grown
     boxes meet; the exact distance is the least segment distance, 0 when
-    the shapes touch, cross or nest.
+    the shapes touch, cross or nest. Rows that come twice give their pairs twice.
     """
-    c = _parcel_road_candidates(spark, folder, within)
-    d = c.select("parcel_id", "road_id", TP.distance(F.col("pg"), F.col("rg")).alias("distance"))
-    return d.where(F.col("distance") <= within)
+    def distinct(df, key, prefix):
+        rows = df.groupBy(key, "geom").agg(F.count("*").alias(f"{prefix}_rows"))
+        return rows.withColumn(f"{prefix}_shape", F.xxhash64("geom"))
+    c = _near_road_segments(distinct(_parcels(spark, folder), "parcel_id", "p"), distinct(_parsed_roads(spark, folder), "road_id", "r"), within)
+    d = c.where(F.col("distance") <= within).groupBy("parcel_id", "p_shape", "p_rows", "road_id", "r_shape", "r_rows") \
+        .agg(F.min("distance").alias("distance"))
+    return d.withColumn("_", F.explode(F.sequence(F.lit(1), F.col("p_rows") * F.col("r_rows")))).select("parcel_id", "road_id", "distance")
