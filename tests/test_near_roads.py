@@ -32,3 +32,9 @@ def test_a_long_road_meets_only_the_parcels_near_it(spark, layers):
     assert near.count() < 200  # its box alone would give 141 parcels with all 79 segments
     got = {x.parcel_id: x.n_roads for x in parcel_pairs.parcels_near_roads(spark, "").collect()}
     assert got == {0: 2} | {k: 1 for k in range(1, 40)}
+
+
+def test_distances_are_the_least_over_a_road(spark, layers):
+    got = sorted(tuple(x) for x in parcel_pairs.parcel_road_distances(spark, "", within=30.0).collect())
+    want = [(k, 1, 5.0) for k in range(40)] + [(7, 1, 5.0), (0, 2, 0.0), (0, 3, 25.495097567963924)]
+    assert got == [(a, b, pytest.approx(d)) for a, b, d in sorted(want)]
