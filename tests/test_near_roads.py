@@ -38,3 +38,7 @@ def test_distances_are_the_least_over_a_road(spark, layers):
     got = sorted(tuple(x) for x in parcel_pairs.parcel_road_distances(spark, "", within=30.0).collect())
     want = [(k, 1, 5.0) for k in range(40)] + [(7, 1, 5.0), (0, 2, 0.0), (0, 3, 25.495097567963924)]
     assert got == [(a, b, pytest.approx(d)) for a, b, d in sorted(want)]
+
+
+def test_parcels_apart_from_some_road(spark, layers):
+    assert parcel_pairs.parcels_disjoint_from_some_road(spark, "").count() == 141
