@@ -45,6 +45,7 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
     isolated nodes their own component.
     """
     e = edges.select(F.col(src).alias("u"), F.col(dst).alias("v")).where(F.col("u").isNotNull() & F.col("v").isNotNull())
+    e = _cut(e, 0)  # the steps below read the edges several times; finding them can be most of the work
     nodes = e.select(F.col("u").alias("n")).union(e.select(F.col("v").alias("n"))).distinct()
     cur = e.where(F.col("u") != F.col("v")).select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct()
     last = _digest(cur)

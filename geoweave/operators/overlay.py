@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from geoweave.functions import geometry as G
 from geoweave.operators.join import box_pairs
 from geoweave.operators.relate import holds, relate
-from geoweave.operators.topology import pair_areas
+from geoweave.operators.topology import meets, pair_areas
 
 
 def with_box(df: DataFrame, g: str, prefix: str) -> DataFrame:
@@ -26,7 +26,7 @@ def polygon_pairs(x: DataFrame, y: DataFrame, *, x_geom: str = "geom_x", y_geom:
     """Pairs of polygonal rows whose shapes satisfy ``predicate`` (None keeps all box pairs).
 
     Adds ``im``, the pair's DE-9IM matrix, and ``rel`` = struct<inter, a_only, b_only>,
-    the areas of x∩y, x−y and y−x; Spark computes the areas only where they are
+    the areas of x∩y, x−y and y−x; Spark computes both only where they are
     used. Column names of the two sides must not clash.
     """
     xb = with_box(x.where(F.col(x_geom).isNotNull() & (F.size(F.col(x_geom)["parts"]) > 0)), x_geom, "_x")
@@ -36,5 +36,5 @@ def polygon_pairs(x: DataFrame, y: DataFrame, *, x_geom: str = "geom_x", y_geom:
     pairs = pairs.drop("_xxmin", "_xymin", "_xxmax", "_xymax", "_yxmin", "_yymin", "_yxmax", "_yymax")
     pairs = pairs.withColumn("im", relate(F.col(x_geom), F.col(y_geom)))
     if predicate is not None:
-        pairs = pairs.where(holds(F.col("im"), predicate))
+        pairs = pairs.where(meets(x_geom, y_geom) if predicate == "intersects" else holds(F.col("im"), predicate))
     return pairs.withColumn("rel", pair_areas(x_geom, y_geom))

@@ -100,3 +100,15 @@ def test_rank_chains_long_cycles_and_chains(spark):
         order = group[lo:] + group[:lo]
         want.update({n: (order[0], k) for k, n in enumerate(order)})
     assert got == want
+
+
+def test_components_find_the_edges_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def touched(v):
+        seen.add(1)
+        return v
+    link = F.udf(touched, "long").asNondeterministic()
+    edges = spark.range(10).select(link("id").alias("src"), (F.col("id") + 1).alias("dst"))
+    assert connected_components(edges).where(F.col("component") == 0).count() == 11
+    assert seen.value == 10

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import pytest
 
+from geoweave.operators import topology as TP
+from geoweave.operators.relate import holds, relate
 from geoweave.plans import parcel_pairs
 from geoweave.sources.codec import from_wkt
 
@@ -42,3 +44,13 @@ def test_distances_are_the_least_over_a_road(spark, layers):
 
 def test_parcels_apart_from_some_road(spark, layers):
     assert parcel_pairs.parcels_disjoint_from_some_road(spark, "").count() == 141
+
+
+def test_shapes_meet_as_their_matrix_says(spark):
+    shapes = [_square(0, 0), _square(10, 10), _square(2, 2, 3.0), _square(10.5, 0), "POLYGON ((1 1, 1 1, 1 1, 1 1))",
+              "POLYGON ((0 0, 30 0, 30 30, 0 30, 0 0), (1 1, 29 1, 29 29, 1 29, 1 1))", "POLYGON EMPTY", None]
+    s = spark.createDataFrame([(k, w) for k, w in enumerate(shapes)], "k int, w string").withColumn("g", from_wkt("w"))
+    x, y = s.selectExpr("k a", "g ga"), s.selectExpr("k b", "g gb")
+    pairs = x.crossJoin(y).select("a", "b", TP.meets("ga", "gb").alias("meets"), holds(relate(x["ga"], y["gb"]), "intersects").alias("want"))
+    rows = pairs.collect()
+    assert len(rows) == 64 and [r for r in rows if r.meets != r.want] == []
