@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import numpy as np
 import pytest
 
@@ -35,3 +37,12 @@ def test_concave_ranges_lie_within_convex_ranges(spark, tiny):
     assert {(r.device_id, r.day) for r in conc} == set(conv)
     for r in conc:
         assert r.area_deg2 <= conv[(r.device_id, r.day)] * (1 + 1e-9) + 1e-15
+
+
+def test_a_busy_day_is_triangulated_in_time_that_follows_its_reports():
+    """Comparing every point with every triangle would take minutes here."""
+    pts = np.random.default_rng(5).normal(size=(20_000, 2))
+    start = time.process_time()
+    tris = P.delaunay(pts)
+    assert time.process_time() - start < 30
+    assert len(tris) == pytest.approx(2 * len(pts), rel=0.01)
