@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from geoweave.functions import geometry as G
 from geoweave.operators.join import box_pairs
 from geoweave.operators.relate import holds, relate
-from geoweave.operators.topology import meets, pair_areas
+from geoweave.operators.topology import meets, overlaps, pair_areas
 
 
 def with_box(df: DataFrame, g: str, prefix: str) -> DataFrame:
@@ -36,5 +36,6 @@ def polygon_pairs(x: DataFrame, y: DataFrame, *, x_geom: str = "geom_x", y_geom:
     pairs = pairs.drop("_xxmin", "_xymin", "_xxmax", "_xymax", "_yxmin", "_yymin", "_yxmax", "_yymax")
     pairs = pairs.withColumn("im", relate(F.col(x_geom), F.col(y_geom)))
     if predicate is not None:
-        pairs = pairs.where(meets(x_geom, y_geom) if predicate == "intersects" else holds(F.col("im"), predicate))
+        quick = {"intersects": meets, "overlaps": overlaps}.get(predicate)
+        pairs = pairs.where(quick(x_geom, y_geom) if quick else holds(F.col("im"), predicate))
     return pairs.withColumn("rel", pair_areas(x_geom, y_geom))

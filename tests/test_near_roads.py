@@ -54,3 +54,20 @@ def test_shapes_meet_as_their_matrix_says(spark):
     pairs = x.crossJoin(y).select("a", "b", TP.meets("ga", "gb").alias("meets"), holds(relate(x["ga"], y["gb"]), "intersects").alias("want"))
     rows = pairs.collect()
     assert len(rows) == 64 and [r for r in rows if r.meets != r.want] == []
+
+
+def test_overlaps_and_areas_of_many_pairs_at_once(spark):
+    shapes = [_square(0, 0), _square(5, 5), _square(10, 0), _square(2, 2, 3.0), _square(1e-7, 0), _square(0, 0),
+              "POLYGON ((0 0, 10 10, 10 0, 0 10, 0 0))", "POLYGON ((1 1, 1 1, 1 1, 1 1))", "POLYGON ((0 0, 8 8, 0 0))",
+              "POLYGON ((-5 -5, 30 -5, 30 30, -5 30, -5 -5), (0 0, 10 0, 10 10, 0 10, 0 0))", "POLYGON EMPTY", None]
+    s = spark.createDataFrame([(k, w) for k, w in enumerate(shapes)], "k int, w string").withColumn("g", from_wkt("w")).coalesce(1)
+    x, y = s.selectExpr("k a", "g ga"), s.selectExpr("k b", "g gb")
+    pairs = x.crossJoin(y).select("a", "b", TP.overlaps("ga", "gb").alias("got"), holds(relate(x["ga"], y["gb"]), "overlaps").alias("want"),
+                                  TP.pair_areas("ga", "gb").alias("rel"))
+    rows = pairs.collect()
+    assert len(rows) == 144 and [r for r in rows if r.got != r.want] == []
+    areas = {(r.a, r.b): r.rel and tuple(r.rel) for r in rows}
+    assert areas[0, 1] == pytest.approx((25, 75, 75)) and areas[0, 2] == pytest.approx((0, 100, 100))
+    assert areas[0, 3] == pytest.approx((9, 91, 0)) and areas[0, 5] == pytest.approx((100, 0, 0))
+    assert areas[0, 6] == pytest.approx((50, 50, 0)) and areas[0, 9] == pytest.approx((0, 100, 1125))
+    assert areas[0, 10] == pytest.approx((0, 100, 0)) and areas[0, 11] == (None,) * 3
