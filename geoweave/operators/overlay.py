@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from geoweave.functions import geometry as G
 from geoweave.operators.join import box_pairs
-from geoweave.operators.relate import holds, relate
-from geoweave.operators.topology import meets, overlaps, pair_areas
+from geoweave.operators.relate import holds
+from geoweave.operators.topology import meets, overlaps, pair_areas, relation
 
 
 def with_box(df: DataFrame, g: str, prefix: str) -> DataFrame:
@@ -34,7 +34,7 @@ def polygon_pairs(x: DataFrame, y: DataFrame, *, x_geom: str = "geom_x", y_geom:
     pairs = box_pairs(xb, yb, cell=cell, lbox=("_xxmin", "_xymin", "_xxmax", "_xymax"),
                       rbox=("_yxmin", "_yymin", "_yxmax", "_yymax"), broadcast_right=broadcast_right)
     pairs = pairs.drop("_xxmin", "_xymin", "_xxmax", "_xymax", "_yxmin", "_yymin", "_yxmax", "_yymax")
-    pairs = pairs.withColumn("im", relate(F.col(x_geom), F.col(y_geom)))
+    pairs = pairs.withColumn("im", relation(x_geom, y_geom))
     if predicate is not None:
         quick = {"intersects": meets, "overlaps": overlaps}.get(predicate)
         pairs = pairs.where(quick(x_geom, y_geom) if quick else holds(F.col("im"), predicate))

@@ -63,9 +63,9 @@ def test_overlaps_and_areas_of_many_pairs_at_once(spark):
     s = spark.createDataFrame([(k, w) for k, w in enumerate(shapes)], "k int, w string").withColumn("g", from_wkt("w")).coalesce(1)
     x, y = s.selectExpr("k a", "g ga"), s.selectExpr("k b", "g gb")
     pairs = x.crossJoin(y).select("a", "b", TP.overlaps("ga", "gb").alias("got"), holds(relate(x["ga"], y["gb"]), "overlaps").alias("want"),
-                                  TP.pair_areas("ga", "gb").alias("rel"))
+                                  TP.pair_areas("ga", "gb").alias("rel"), TP.relation("ga", "gb").alias("im"), relate(x["ga"], y["gb"]).alias("exact"))
     rows = pairs.collect()
-    assert len(rows) == 144 and [r for r in rows if r.got != r.want] == []
+    assert len(rows) == 144 and [r for r in rows if r.got != r.want or r.im != r.exact] == []
     areas = {(r.a, r.b): r.rel and tuple(r.rel) for r in rows}
     assert areas[0, 1] == pytest.approx((25, 75, 75)) and areas[0, 2] == pytest.approx((0, 100, 100))
     assert areas[0, 3] == pytest.approx((9, 91, 0)) and areas[0, 5] == pytest.approx((100, 0, 0))
