@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from geoweave.functions import geometry as G
 from geoweave.layer import point, tag
 from geoweave.operators import spatial as S
+from geoweave.operators import topology as TP
 from geoweave.sources.codec import from_wkt
 
 
@@ -171,3 +172,12 @@ def test_row_numbers_follow_the_order_without_gaps(spark):
     again = {r.row_id: (r.k, r.v) for r in numbered.repartition(5).collect()}
     assert again == {r.row_id: (r.k, r.v) for r in numbered.collect()}
     assert with_row_numbers(df.where("false"), "k").count() == 0
+
+
+def test_centre_of_a_small_shape_far_from_the_origin(spark):
+    """A triangle's centre is the mean of its corners, also where coordinates are a million times its size."""
+    corners = [(800000.13, 6000000.57), (800001.13, 6000000.9), (800000.38, 6000001.57)]
+    ring = ", ".join(f"{x} {y}" for x, y in [*corners, corners[0]])
+    r = spark.createDataFrame([(f"POLYGON (({ring}))",)], "w string").select(TP.region(from_wkt("w")).alias("r")).first()["r"]
+    assert r["cx"] == pytest.approx(sum(x for x, _ in corners) / 3, abs=1e-6, rel=0)
+    assert r["cy"] == pytest.approx(sum(y for _, y in corners) / 3, abs=1e-6, rel=0)
