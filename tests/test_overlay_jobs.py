@@ -13,9 +13,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from geoweave.operators import planar as P
+from geoweave.operators import topology as TP
 from geoweave.plans.edits import merge_edits
 from geoweave.plans.tracts import interpolate_areal
-from geoweave.sources.codec import encode_wkb, from_wkt
+from geoweave.sources.codec import encode_wkb, from_wkt, parse_wkt
 from geoweave.sources.geoparquet_sink import write_geoparquet
 
 
@@ -147,3 +148,24 @@ def test_geoparquet_sink_writes_footer_partitions_and_refuses_existing(spark):
         write_geoparquet(encode_wkb(df, "geom"), path)
     write_geoparquet(encode_wkb(df, "geom"), path, crs="EPSG:3857", partition_by=["part"], append=True)
     assert spark.read.parquet(path).count() == 6
+
+
+def test_overlay_of_a_shape_within_another_is_as_built_from_all_edges():
+    """Plain, clockwise, notched and self-crossing shapes inside a square, whichever of the two comes first."""
+    square = "POLYGON ((0 0, 9 0, 9 9, 0 9, 0 0))"
+    inner = ["POLYGON ((1 1, 3 1, 3 3, 1 3, 1 1))", "POLYGON ((1 1, 1 3, 3 3, 3 1, 1 1))", "POLYGON ((1 1, 4 1, 4 4, 3 2, 1 1))",
+             "POLYGON ((1 1, 3 3, 3 1, 1 3, 1 1))", "POLYGON ((1 1, 5 1, 5 5, 1 5, 1 1), (2 2, 3 2, 3 3, 2 2))", "POLYGON ((1 1, 1 1, 2 1, 3 1, 3 3, 1 1))"]
+    for wkt in inner:
+        for a, b in ((wkt, square), (square, wkt)):
+            ga, gb = parse_wkt(a), parse_wkt(b)
+            m = TP._places([(ga, gb)])[0]
+            for op in ("intersection", "sym_difference"):
+                built = P.build([P.edges_of(P.rings_xy(g[3])) for g in (ga, gb)], TP._OPS[op])
+                got = TP._nested(ga, gb, m, op)
+                if got:
+                    assert len(got[3]) == len(built) == 1
+                    area = sum(P.signed_area(r[:, 0:2]) for r in got[3][0])
+                    assert area == pytest.approx(sum(P.signed_area(r) for r in built[0]))
+                    assert [P.signed_area(r[:, 0:2]) > 0 for r in got[3][0]] == [True, False][:len(got[3][0])]
+                else:  # shapes that are no single plain ring are left to the general way
+                    assert wkt in inner[3:5]
