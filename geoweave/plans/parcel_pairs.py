@@ -145,7 +145,7 @@ def parcels_crop_to_region(spark: SparkSession, folder: str, region: str | None
     p = G.with_bbox(_parcels(spark, folder, "land_use")).crossJoin(box)
     p = p.where((F.col("xmin") <= F.col("bx1")) & (F.col("xmax") >= F.col("bx0"))
                 & (F.col("ymin") <= F.col("by1")) & (F.col("ymax") >= F.col("by0")))
-    p = p.where(holds(relate(F.col("geom"), F.col("rect")), "intersects"))
+    p = p.where(TP.meets(F.col("geom"), F.col("rect")))
     p = p.withColumn("rel", TP.pair_areas(F.col("geom"), F.col("rect")))
     full = F.col("rel.inter") + F.col("rel.a_only")
     cut = TP.overlay(F.col("geom"), F.col("rect"), "intersection", keep_contacts=True)
