@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from geoweave.functions import geodesic
 from geoweave.functions import geometry as G
-from geoweave.layer import LINESTRING, make_geometry, rectangle, vertex
+from geoweave.layer import rectangle
 from geoweave.operators import topology as TP
 from geoweave.operators.graph import connected_components
 from geoweave.operators.join import box_pairs
@@ -64,8 +64,7 @@ def _near_road_segments(parcels: DataFrame, roads: DataFrame, margin: float) ->
                        "r_xmax": F.greatest("ax", "bx") + margin, "r_ymax": F.greatest("ay", "by") + margin})
     c = box_pairs(G.with_bbox(parcels, "geom", "p_"), s, lbox=("p_xmin", "p_ymin", "p_xmax", "p_ymax"),
                   rbox=("r_xmin", "r_ymin", "r_xmax", "r_ymax"))
-    segment = make_geometry(LINESTRING, F.array(F.array(F.array(vertex(F.col("ax"), F.col("ay")), vertex(F.col("bx"), F.col("by"))))))
-    return c.withColumn("distance", TP.distance(F.col("geom"), segment))
+    return c.withColumn("distance", TP.distance_to_segment("geom", "ax", "ay", "bx", "by"))
 
 
 def parcels_near_roads(spark: SparkSession, folder: str, distance: float = 25.0) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from geoweave.operators import topology as TP
 from geoweave.operators.relate import holds, relate
@@ -71,3 +72,12 @@ def test_overlaps_and_areas_of_many_pairs_at_once(spark):
     assert areas[0, 3] == pytest.approx((9, 91, 0)) and areas[0, 5] == pytest.approx((100, 0, 0))
     assert areas[0, 6] == pytest.approx((50, 50, 0)) and areas[0, 9] == pytest.approx((0, 100, 1125))
     assert areas[0, 10] == pytest.approx((0, 100, 0)) and areas[0, 11] == (None,) * 3
+
+
+def test_distance_to_a_segment_is_the_distance_to_it_as_a_line(spark):
+    shapes = [_square(0, 0), "POLYGON ((0 0, 9 0, 9 9, 0 9, 0 0), (3 3, 3 6, 6 6, 6 3, 3 3))", "MULTIPOLYGON (((0 0, 4 0, 0 4, 0 0)), ((20 20, 24 20, 20 24, 20 20)))"]
+    segments = [(4.0, 4.0, 5.0, 5.0), (1.0, 1.0, 2.0, 2.0), (30.0, 5.0, 30.0, 40.0), (-5.0, 5.0, 50.0, 5.0), (12.0, 3.0, 12.0, 3.0)]
+    df = spark.createDataFrame([(w, *s) for w in [None, *shapes] for s in segments], "w string, ax double, ay double, bx double, by double")
+    df = df.withColumn("g", from_wkt("w")).withColumn("line", from_wkt(F.format_string("LINESTRING (%s %s, %s %s)", "ax", "ay", "bx", "by")))
+    rows = df.select(TP.distance_to_segment("g", "ax", "ay", "bx", "by").alias("quick"), TP.distance("g", "line").alias("whole")).collect()
+    assert [r.quick for r in rows] == [r.whole for r in rows]
