@@ -169,3 +169,12 @@ def test_overlay_of_a_shape_within_another_is_as_built_from_all_edges():
                     assert [P.signed_area(r[:, 0:2]) > 0 for r in got[3][0]] == [True, False][:len(got[3][0])]
                 else:  # shapes that are no single plain ring are left to the general way
                     assert wkt in inner[3:5]
+def test_only_segments_near_each_other_are_compared():
+    """A corridor's pieces have hundreds of edges, of which few meet."""
+    line = np.column_stack([np.arange(0.0, 1300.0, 100.0), np.zeros(13)])
+    e = np.vstack([P.edges_of([P._disc(x, y, 15.0, 8)]) for x, y in line])
+    i, _ = P._near(e, e)
+    assert len(e) == 416 and len(i) < 20 * len(e)
+    assert len(P._crossings(e, e)[0]) == 2 * len(e)  # each with the next one and the one before
+
+
