@@ -178,3 +178,12 @@ def test_only_segments_near_each_other_are_compared():
     assert len(P._crossings(e, e)[0]) == 2 * len(e)  # each with the next one and the one before
 
 
+def test_circles_of_many_shapes_are_found_together():
+    shapes = [[np.array(r, dtype=float)] for r in (
+        [(0, 0), (40, 0), (40, 10), (0, 10), (0, 0)], [(0, 0), (30, 0), (30, 10), (10, 10), (10, 30), (0, 30), (0, 0)], [(5, 5), (5, 5), (5, 5), (5, 5)])]
+    found = P.inscribed_circles(shapes, np.array([[1.0, 1.0], [np.nan, np.nan], [np.nan, np.nan]]))
+    corner = 10 * math.sqrt(2) / (1 + math.sqrt(2))  # between the two outer sides and the inner corner
+    assert found[:, 2] == pytest.approx([5.0, corner, 0.0], abs=0.04)
+    assert tuple(found[2, 0:2]) == (5.0, 5.0)
+
+
