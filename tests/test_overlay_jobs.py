@@ -169,6 +169,8 @@ def test_overlay_of_a_shape_within_another_is_as_built_from_all_edges():
                     assert [P.signed_area(r[:, 0:2]) > 0 for r in got[3][0]] == [True, False][:len(got[3][0])]
                 else:  # shapes that are no single plain ring are left to the general way
                     assert wkt in inner[3:5]
+
+
 def test_only_segments_near_each_other_are_compared():
     """A corridor's pieces have hundreds of edges, of which few meet."""
     line = np.column_stack([np.arange(0.0, 1300.0, 100.0), np.zeros(13)])
@@ -187,3 +189,11 @@ def test_circles_of_many_shapes_are_found_together():
     assert tuple(found[2, 0:2]) == (5.0, 5.0)
 
 
+def test_an_outline_paired_with_many_shapes_is_checked_once(monkeypatch):
+    zone, known, checked = parse_wkt("POLYGON ((0 0, 100 0, 100 100, 50 60, 0 100, 0 0))"), {}, []
+    contacts = P._ring_self_contacts
+    monkeypatch.setattr(P, "_ring_self_contacts", lambda r: checked.append(len(r)) or contacts(r))
+    for k in range(10):
+        parcel = parse_wkt(f"POLYGON (({k} 1, {k + 1} 1, {k + 1} 2, {k} 2, {k} 1))")
+        assert len(TP._nested(parcel, zone, TP._INSIDE, "sym_difference", known)[3][0]) == 2
+    assert checked.count(6) == 1
